@@ -215,3 +215,83 @@ def _inputs(spark: SparkSession, tables_dir: str) -> mt.UnderwritingInputs:
 def underwriting_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned feature row per insured life (computed, not stored; see the stored variant in ``store``)."""
     return mt.underwriting_model_table(_inputs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def office_month_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import office_month_volume as volume
+    return volume(uw.latest_proposal_versions(_t(spark, tables_dir).proposals))
+
+
+def early_claim_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import early_claim_curve as curve
+    t = _t(spark, tables_dir)
+    return curve(_labels(t), t.policies)
+
+
+def claim_month_diff_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import claim_month_diff_audit as audit
+    t = _t(spark, tables_dir)
+    return audit(t.claims, t.policies)
+
+
+def text_key_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import text_key_collision_audit as audit
+    return audit(_base(_t(spark, tables_dir)))
+
+
+def decision_outcome_claim_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import decision_outcome_claim_rates as rates
+    t = _t(spark, tables_dir)
+    return rates(_base(t), _labels(t), t.decision_outcomes)
+
+
+def agent_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import agent_month_profile as profile
+    t = _t(spark, tables_dir)
+    return profile(_base(t), _labels(t), t.policies)
+
+
+def input_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest validation: rows and non-null counts of every input column, failing on broken promises."""
+    from riskloom.plans.reports import input_null_profile as profile
+    return profile(_t(spark, tables_dir))
+
+
+def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null counts of every model-table column before the final null drop."""
+    from riskloom.plans.reports import null_profile
+    return null_profile(mt.model_features_before_drop(_inputs(spark, tables_dir)))
+
+
+def time_split_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import time_split_label_balance as balance
+    return balance(underwriting_model_table(spark, tables_dir))
+
+
+def uw_decision_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import uw_decision_confusion as confusion
+    return confusion(underwriting_model_table(spark, tables_dir))
+
+
+def score_summary_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of the agent risk score within each early-claim class."""
+    from riskloom.plans.reports import score_summary
+    return score_summary(underwriting_model_table(spark, tables_dir), "label1", "agsale_risk_score")
+
+
+def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import feature_histogram as histogram
+    return histogram(underwriting_model_table(spark, tables_dir))
+
+
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import box_stats as box
+    return box(underwriting_model_table(spark, tables_dir))
+
+
+def score_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.reports import score_quartiles_approx as quartiles
+    return quartiles(underwriting_model_table(spark, tables_dir))

@@ -23,8 +23,7 @@ def group_positions(df: DataFrame, groups: Sequence[str], value: str, tiebreak:
     ``tiebreak`` columns split runs of equal values across ranges, so one very common
     value does not land in a single task.
     """
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()] + \
-            [F.col(t).asc_nulls_first() for t in tiebreak]
+    order = [*groups, value, *tiebreak]
     ranked = exact_positions(df.where(F.col(value).isNotNull()), order).drop("n_rows")
     starts = ranked.groupBy(*groups).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"))
     return (ranked.join(starts, list(groups), "inner")
