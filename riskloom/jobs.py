@@ -295,3 +295,322 @@ def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskloom.plans.reports import score_quartiles_approx as quartiles
     return quartiles(underwriting_model_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- stored model table
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that several steps read, when a checkpoint folder is configured."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def store_model_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
+    """Build the model table, write it as Parquet and as tab-separated text with a header.
+
+    Returns the paths and how many rows the final null drop removed; the counts are
+    observed while the table is written, so the table is computed once.
+    """
+    import os
+
+    from pyspark.sql import Observation
+
+    from riskloom.session import work_dir
+    from riskloom.sources.delimited import write_delimited
+
+    root = work_dir(spark, "underwriting_model_table", out_dir)
+    before = mt.model_features_before_drop(_inputs(spark, tables_dir))
+    seen_before, seen_after = Observation("before_drop"), Observation("after_drop")
+    kept = (before.observe(seen_before, F.count(F.lit(1)).alias("rows"))
+            .na.drop(how="any").observe(seen_after, F.count(F.lit(1)).alias("rows")))
+    parquet_path = os.path.join(root, "parquet")
+    kept.write.mode("overwrite").parquet(parquet_path)
+    stored = spark.read.parquet(parquet_path)
+    tsv_path = os.path.join(root, "tsv")
+    write_delimited(stored, tsv_path)
+    dropped = seen_before.get["rows"] - seen_after.get["rows"]
+    report = spark.createDataFrame([(seen_before.get["rows"], seen_after.get["rows"], dropped)],
+                                   "rows_before_drop bigint, rows_kept bigint, rows_dropped bigint")
+    report.write.mode("overwrite").parquet(os.path.join(root, "null_drop_report"))
+    return {"parquet": parquet_path, "tsv": tsv_path, "rows_dropped": dropped}
+
+
+def stored_underwriting_model_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                                    ) -> DataFrame:
+    """Build, store and export the model table; return the stored rows."""
+    paths = store_model_table(spark, tables_dir, out_dir)
+    return spark.read.parquet(paths["parquet"])
+
+
+def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary position of each categorical model feature, vocabularies from the training window."""
+    from riskloom.plans.modelling import one_hot_positions
+    return one_hot_positions(underwriting_model_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- risk forest
+
+
+def _forest_settings():
+    from riskloom.plans.modelling import ForestSettings
+    return ForestSettings()
+
+
+def model_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Where the forest trained on ``tables_dir`` is saved (one folder per input folder)."""
+    import hashlib
+    import os
+
+    from riskloom.session import work_dir
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    return work_dir(spark, f"risk_forest/{tag}", out_dir)
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _materialised(underwriting_model_table(spark, tables_dir))
+
+
+def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+    """Fit the forest and its encoders on the training window and save them together."""
+    from riskloom.plans import modelling as ml
+    rows = _model_rows(spark, tables_dir)
+    train = ml.training_rows(rows)
+    settings = _forest_settings()
+    model = ml.fit_forest(train, settings)
+    ml.save_model(model, model_dir(spark, tables_dir, out_dir))
+    return model, rows, train, settings
+
+
+def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+    """The saved forest for ``tables_dir``, trained and saved first if there is none."""
+    from riskloom.plans import modelling as ml
+    try:
+        return ml.load_model(model_dir(spark, tables_dir, out_dir))
+    except Exception as exc:
+        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
+                and "Input path" not in str(exc):
+            raise
+    return train_and_save_forest(spark, tables_dir, out_dir)[0]
+
+
+def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the early-claim forest; one row describing the training set and width."""
+    from riskloom.plans import modelling as ml
+    model, _, train, settings = train_and_save_forest(spark, tables_dir)
+    return ml.training_summary(train, model, settings)
+
+
+def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk probability, its complement and the predicted class for each test-window life."""
+    from riskloom.plans import modelling as ml
+    model = saved_forest(spark, tables_dir)
+    return ml.score(model, ml.test_rows(underwriting_model_table(spark, tables_dir)))
+
+
+def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _materialised(forest_batch_scoring(spark, tables_dir))
+
+
+def holdout_decile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gains table of the forest's risk deciles on the out-of-time test window."""
+    ranked = rank_by_position(_scored(spark, tables_dir), "risk_pct", KEY)
+    return decile_report(ranked, label="label1", score="risk_pct")
+
+
+def xpress_candidate_list(spark: SparkSession, tables_dir: str, safest_deciles: int = 3) -> DataFrame:
+    """Test-window lives in the ``safest_deciles`` lowest risk deciles."""
+    ranked = rank_by_position(_scored(spark, tables_dir), "risk_pct", KEY)
+    return ranked.where(F.col("decile") <= safest_deciles).select(*KEY, "risk_pct", "decile")
+
+
+def forest_confusion_matrix(spark: SparkSession, tables_dir: str, label: str = "label1") -> DataFrame:
+    from riskloom.plans.reports import binary_confusion
+    return binary_confusion(_scored(spark, tables_dir), label, "prediction")
+
+
+def forest_prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scored(spark, tables_dir).groupBy("prediction").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def forest_score_summary(spark: SparkSession, tables_dir: str, label: str = "label1") -> DataFrame:
+    """Distribution of the forest's risk score within each true class."""
+    from riskloom.plans.reports import score_summary
+    return score_summary(_scored(spark, tables_dir), label, "risk_pct").withColumnRenamed(label, "label")
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.plans.modelling import feature_importance
+    return feature_importance(spark, saved_forest(spark, tables_dir))
+
+
+def forest_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-fold stratified, unshuffled cross-validated accuracy and F1 on the training window."""
+    from riskloom.plans import modelling as ml
+    train = ml.training_rows(_model_rows(spark, tables_dir))
+    return ml.cross_validate(train, _forest_settings())
+
+
+def model_reload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the test window with the fitted forest and with its saved copy loaded in a new session."""
+    from riskloom.plans import modelling as ml
+    from riskloom.session import fresh_dir
+    model, rows, _, _ = train_and_save_forest(spark, tables_dir)
+    path = fresh_dir(spark, "model_reload_check")
+    ml.save_model(model, path)
+    other = spark.newSession()
+    reloaded = ml.load_model(path, other)
+    test = ml.test_rows(rows)
+    a = ml.score(model, test).select(*KEY, F.col("risk_pct").alias("a"))
+    b = ml.score(reloaded, test).select(*KEY, F.col("risk_pct").alias("b"))
+    return (a.join(b, KEY, "full_outer")
+            .agg(F.count(F.lit(1)).alias("rows_scored"),
+                 F.count_if(~F.col("a").eqNullSafe(F.col("b"))).alias("rows_differing")))
+
+
+# ---------------------------------------------------------------- stored monthly tables
+
+
+def _store(spark: SparkSession, name: str, tables_dir: str, out_dir: str | None) -> str:
+    """Default location of a stored table built from ``tables_dir``."""
+    import hashlib
+    import os
+
+    from riskloom.session import work_dir
+    if out_dir:
+        return out_dir.rstrip("/")
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    return work_dir(spark, f"{name}/{tag}")
+
+
+def coverage_months(coverages: DataFrame) -> tuple[int, int]:
+    """First and last month (yyyyMM) of the coverage change times (small metadata)."""
+    from riskloom.functions.columns import month_key
+    r = coverages.agg(F.min(month_key("datime")).alias("lo"), F.max(month_key("datime")).alias("hi")).first()
+    return int(r["lo"]), int(r["hi"])
+
+
+def coverage_snapshot_as_of(spark: SparkSession, tables_dir: str, month: int | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write the coverage state at the end of ``month`` (default: newest month) as its partition."""
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import overwrite_partitions, read_partitioned
+    t = _t(spark, tables_dir)
+    month = month or coverage_months(t.coverages)[1]
+    path = _store(spark, "coverage_snapshot", tables_dir, out_dir)
+    snap = lapse.coverage_snapshot_as_of(t.coverages, month)
+    overwrite_partitions(snap, path, "snapshot_ym", [month])
+    return read_partitioned(spark, path, snap.schema).where(F.col("snapshot_ym") == month)
+
+
+def product_info_monthly(spark: SparkSession, tables_dir: str, month: int | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the month's snapshot with product alias and marketing type as partition ``snapshot_ym``."""
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import overwrite_partitions, read_partitioned
+    t = _t(spark, tables_dir)
+    month = month or coverage_months(t.coverages)[1]
+    path = _store(spark, "product_info", tables_dir, out_dir)
+    info = lapse.product_info_monthly(lapse.coverage_snapshot_as_of(t.coverages, month), t.product_codes)
+    overwrite_partitions(info, path, "snapshot_ym", [month])
+    cols = [c for c in info.columns]
+    return read_partitioned(spark, path, info.select(*[c for c in cols if c != "snapshot_ym"], "snapshot_ym")
+                            .schema).where(F.col("snapshot_ym") == month).select(*cols)
+
+
+def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | None = None,
+                           last: int | None = None, out_dir: str | None = None,
+                           run_id: str | None = None) -> DataFrame:
+    """Store coverage changes by month for ``first..last``; a rerun replaces only those months.
+
+    With ``run_id`` a stopped run resumes from its first unfinished month.
+    """
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import month_range, read_partitioned, run_by_parts
+    t = _t(spark, tables_dir)
+    lo, hi = coverage_months(t.coverages) if first is None or last is None else (first, last)
+    months = month_range(lo, hi)
+    path = _store(spark, "monthly_change_extract", tables_dir, out_dir)
+    build = lambda chunk: lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk))
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id)
+    schema = lapse.monthly_change_extract(t.coverages, lo, hi).schema
+    return read_partitioned(spark, path, schema).where(F.col("ym").isin(months))
+
+
+def rider_history_monthly(spark: SparkSession, tables_dir: str, first: int | None = None,
+                          last: int | None = None, out_dir: str | None = None,
+                          run_id: str | None = None) -> DataFrame:
+    """Store per-policy monthly rider counts and sums insured by month for ``first..last``."""
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import month_range, read_partitioned, run_by_parts
+    t = _t(spark, tables_dir)
+    lo, hi = coverage_months(t.coverages) if first is None or last is None else (first, last)
+    months = month_range(lo, hi)
+    path = _store(spark, "rider_history_monthly", tables_dir, out_dir)
+
+    def build(chunk):
+        return lapse.rider_history_monthly(lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk)))
+
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id)
+    out = lapse.rider_history_monthly(lapse.monthly_change_extract(t.coverages, lo, hi))
+    stored_schema = out.select(*[c for c in out.columns if c != "ym"], "ym").schema
+    return read_partitioned(spark, path, stored_schema).where(F.col("ym").isin(months)).select(*out.columns)
+
+
+def lapse_month_backfill(spark: SparkSession, tables_dir: str, first: int | None = None,
+                         last: int | None = None, as_of: int | None = None, out_dir: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    """Backfill lapse features for ``first..last`` with ``as_of`` in place of the clock.
+
+    Writes the snapshot and product information for ``as_of`` and the monthly change
+    extracts and rider histories for each month of the range, each under ``out_dir``;
+    months outside the range are untouched. Returns the rider history of the range.
+    """
+    import os
+    t = _t(spark, tables_dir)
+    lo, hi = coverage_months(t.coverages)
+    first, last = first or lo, last or hi
+    as_of = as_of or last
+    root = _store(spark, "lapse_backfill", tables_dir, out_dir)
+    coverage_snapshot_as_of(spark, tables_dir, as_of, os.path.join(root, "coverage_snapshot"))
+    product_info_monthly(spark, tables_dir, as_of, os.path.join(root, "product_info"))
+    monthly_change_extract(spark, tables_dir, first, last, os.path.join(root, "monthly_change_extract"),
+                           run_id)
+    return rider_history_monthly(spark, tables_dir, first, last, os.path.join(root, "rider_history"), run_id)
+
+
+def agent_month_claim_files(spark: SparkSession, tables_dir: str, months: list[int] | None = None,
+                            out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Store agent-month claim counts one partition per event month, replacing only processed months."""
+    from riskloom.operators.reuse import reuse
+    from riskloom.sources.partitions import read_partitioned, run_by_parts
+    t = _t(spark, tables_dir)
+    claims = reuse(uw.agent_month_claims(_base(t), _labels(t)))
+    if months is None:
+        months = sorted(r["ym"] for r in claims.select("ym").distinct().collect())
+    path = _store(spark, "agent_month_claims", tables_dir, out_dir)
+    run_by_parts(spark, path, "ym", months, lambda chunk: claims, run_id=run_id)
+    schema = claims.select("agent_code", "claims", "ym").schema
+    return read_partitioned(spark, path, schema).select("agent_code", "ym", "claims")
+
+
+def incremental_model_table_refresh(spark: SparkSession, tables_dir: str, months: list[int] | None = None,
+                                    store: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Replace the stored model-table rows of ``months`` with freshly computed rows.
+
+    Months are processed in chunks and recorded as finished, so with a ``run_id`` a
+    stopped run resumes; months not listed keep their stored rows. The default store is
+    a new, empty table, so listing every month rebuilds the whole model table.
+    """
+    from riskloom.operators.reuse import reuse
+    from riskloom.session import fresh_dir
+    from riskloom.sources.partitions import read_partitioned, run_by_parts
+    fresh = reuse(underwriting_model_table(spark, tables_dir))
+    if months is None:
+        months = sorted(r["ym"] for r in fresh.select("ym").distinct().collect())
+    path = store or fresh_dir(spark, "model_table_store")
+    run_by_parts(spark, path, "ym", months, lambda chunk: fresh, run_id=run_id)
+    cols = fresh.columns
+    schema = fresh.select(*[c for c in cols if c != "ym"], "ym").schema
+    return read_partitioned(spark, path, schema).select(*cols)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import integer_text
+from riskloom.operators.reuse import reuse
 from riskloom.plans import lapse
 from riskloom.plans import underwriting as uw
 
@@ -51,9 +52,9 @@ class UnderwritingInputs:
 
 def raw_features(inp: UnderwritingInputs) -> DataFrame:
     """Every model-table feature per kept life, before cleaning (nulls as the features give them)."""
-    base = uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants)
-    labels = uw.claim_labels(inp.claims, inp.policies)
-    covers = uw.component_rows(base, inp.components, inp.product_codes)
+    base = reuse(uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants))
+    labels = reuse(uw.claim_labels(inp.claims, inp.policies))
+    covers = reuse(uw.component_rows(base, inp.components, inp.product_codes))
     client = (uw.client_claim_labels(labels).select(F.col("la_num").alias("client_code"), "label1"))
     curve = uw.factor_curve_extension(inp.term_factors)
     flat = uw.factor_alias_expansion(inp.product_codes)

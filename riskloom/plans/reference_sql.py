@@ -567,3 +567,27 @@ REFERENCE_SQL: dict[str, str] = {
     "decision_outcome_claim_rates": DECISION_OUTCOME_CLAIM_RATES_SQL,
     "agent_month_profile": AGENT_MONTH_PROFILE_SQL,
 }
+
+# Default-parameter forms: the newest month of change times, and the whole span of months.
+LATEST_MONTH_CTE = """
+newest AS (SELECT max(year(datime) * 100 + month(datime)) AS m FROM coverages)"""
+
+COVERAGE_SNAPSHOT_NEWEST_SQL = f"""WITH {LATEST_MONTH_CTE}, {SNAPSHOT_ALL_CTE}
+SELECT s.*, CAST(n.m AS INTEGER) AS snapshot_ym FROM snapshot s, newest n"""
+
+PRODUCT_INFO_NEWEST_SQL = f"""WITH {LATEST_MONTH_CTE}, {SNAPSHOT_ALL_CTE}
+SELECT s.*, CAST(n.m AS INTEGER) AS snapshot_ym, p.alias AS product_code, p.component_type
+FROM snapshot s CROSS JOIN newest n LEFT JOIN product_codes p ON p.code = s.crtable"""
+
+MONTHLY_CHANGE_EXTRACT_ALL_SQL = monthly_change_extract_sql(0, 999999)
+
+RIDER_HISTORY_MONTHLY_ALL_SQL = rider_history_monthly_sql(0, 999999)
+
+REFERENCE_SQL.update({
+    "coverage_snapshot_as_of": COVERAGE_SNAPSHOT_NEWEST_SQL,
+    "product_info_monthly": PRODUCT_INFO_NEWEST_SQL,
+    "monthly_change_extract": MONTHLY_CHANGE_EXTRACT_ALL_SQL,
+    "rider_history_monthly": RIDER_HISTORY_MONTHLY_ALL_SQL,
+    "lapse_month_backfill": RIDER_HISTORY_MONTHLY_ALL_SQL,
+    "agent_month_claim_files": AGENT_MONTH_CLAIMS_SQL,
+})

@@ -60,13 +60,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return fallback.rstrip("/")
 
 
+def storage_root(spark: SparkSession) -> str:
+    """Shared folder for stored outputs: the checkpoint folder, else the SQL warehouse folder."""
+    try:
+        return checkpoint_root(spark)
+    except ValueError:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        return root[len("file:"):].rstrip("/") if root.startswith("file:") else root.rstrip("/")
+
+
 def work_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Folder for a job's stored output: ``out_dir`` if given, else under the checkpoint root."""
+    """Folder for a job's stored output: ``out_dir`` if given, else under the shared storage root."""
     if out_dir:
         return out_dir.rstrip("/")
-    return os.path.join(checkpoint_root(spark), "riskloom", name)
+    return os.path.join(storage_root(spark), "riskloom", name)
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, never used folder under the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), "riskloom", "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, never used folder under the shared storage root for one run of a job."""
+    return os.path.join(storage_root(spark), "riskloom", "runs", f"{name}-{uuid.uuid4().hex[:12]}")
