@@ -614,3 +614,33 @@ def incremental_model_table_refresh(spark: SparkSession, tables_dir: str, months
     cols = fresh.columns
     schema = fresh.select(*[c for c in cols if c != "ym"], "ym").schema
     return read_partitioned(spark, path, schema).select(*cols)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    return _store(spark, "streams", tables_dir, out_dir)
+
+
+def coverage_snapshot_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current state of every coverage, kept from the coverage-change stream (restartable)."""
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming.features import coverage_state_stream
+    return coverage_state_stream(spark, table_path(tables_dir, "coverages"),
+                                 _stream_root(spark, tables_dir, out_dir))
+
+
+def answer_features_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Questionnaire features per answered life, kept from the answer stream (restartable)."""
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming.features import answer_features_stream as features
+    return features(spark, table_path(tables_dir, "answers"), _stream_root(spark, tables_dir, out_dir))
+
+
+def client_label_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Client early-claim labels, kept from the claim stream against the static policies (restartable)."""
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming.features import client_label_stream as labels
+    return labels(spark, table_path(tables_dir, "claims"), _t(spark, tables_dir).policies,
+                  _stream_root(spark, tables_dir, out_dir))

@@ -591,3 +591,32 @@ REFERENCE_SQL.update({
     "lapse_month_backfill": RIDER_HISTORY_MONTHLY_ALL_SQL,
     "agent_month_claim_files": AGENT_MONTH_CLAIMS_SQL,
 })
+
+COVERAGE_SNAPSHOT_STREAM_SQL = f"WITH {SNAPSHOT_ALL_CTE}\nSELECT * FROM snapshot"
+REFERENCE_SQL["coverage_snapshot_stream"] = COVERAGE_SNAPSHOT_STREAM_SQL
+REFERENCE_SQL["client_label_stream"] = CLIENT_CLAIM_LABELS_SQL
+
+ALL_ANSWERS_CTE = ANSWERS_CTE.replace(
+    """life_answers AS (
+  SELECT a.* FROM answers a
+  JOIN base b ON b.proposal_number = a.proposal_number AND b.life_seq = a.client_id
+)""", "life_answers AS (SELECT * FROM answers)")
+
+ANSWER_FEATURES_STREAM_SQL = f"""WITH {ALL_ANSWERS_CTE},
+answered AS (SELECT DISTINCT proposal_number, client_id FROM answers)
+SELECT k.proposal_number, k.client_id,
+  CASE WHEN regexp_full_match(d.answer, '\\s*[+-]?[0-9]+\\s*')
+       THEN TRY_CAST(trim(d.answer, ' \t\n\r') AS BIGINT) END
+  * CASE m.answer WHEN '1-2' THEN 1.5 WHEN '3-4' THEN 3.5 WHEN '5-6' THEN 5.5
+                  WHEN '7-10' THEN 8.5 WHEN '>10' THEN 20.0 END AS daily_alcohol_consumption,
+  t.question_code AS l12m_smoked,
+  CASE WHEN t.client_id IS NOT NULL THEN c.answer END AS avg_daily_cig,
+  CAST(CASE WHEN g.client_id IS NOT NULL THEN 0 ELSE COALESCE(i.n, 0) END AS BIGINT) AS impairments_count
+FROM answered k
+LEFT JOIN days d ON d.proposal_number = k.proposal_number AND d.client_id = k.client_id
+LEFT JOIN amounts m ON m.proposal_number = k.proposal_number AND m.client_id = k.client_id
+LEFT JOIN tobacco t ON t.proposal_number = k.proposal_number AND t.client_id = k.client_id
+LEFT JOIN cigarettes c ON c.proposal_number = k.proposal_number AND c.client_id = k.client_id
+LEFT JOIN impairments i ON i.proposal_number = k.proposal_number AND i.client_id = k.client_id
+LEFT JOIN group2 g ON g.proposal_number = k.proposal_number AND g.client_id = k.client_id"""
+REFERENCE_SQL["answer_features_stream"] = ANSWER_FEATURES_STREAM_SQL
