@@ -34,8 +34,9 @@ class ForestSettings:
     """Forest settings: 300 trees, at least 5 training rows per leaf, unweighted."""
     num_trees: int = 300
     min_rows_per_leaf: int = 5
-    max_depth: int = 10
+    max_depth: int = 8
     max_bins: int = 32
+    max_memory_mb: int = 1024
     seed: int = 20170101
     feature_subset: str = "sqrt"
 
@@ -70,7 +71,8 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
     forest = RandomForestClassifier(
         labelCol=LABEL, featuresCol="features", numTrees=settings.num_trees,
         minInstancesPerNode=settings.min_rows_per_leaf, maxDepth=settings.max_depth,
-        maxBins=settings.max_bins, featureSubsetStrategy=settings.feature_subset, seed=settings.seed)
+        maxBins=settings.max_bins, featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
+        maxMemoryInMB=settings.max_memory_mb)
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
