@@ -116,3 +116,10 @@ def test_input_profile_fails_on_a_broken_promise(spark, scratch):
     out = {(r["table_name"], r["column_name"]): r["non_null"] for r in input_null_profile(tables).collect()}
     assert out[("claims", "claimstatus")] == 1 and out[("claims", "claimtype")] == 0
     assert F is not None
+
+
+def test_month_predicates_are_half_open():
+    from riskloom.sources.jdbc import month_predicates
+    preds = month_predicates(201912, 202001)
+    assert preds == ["DATIME >= TIMESTAMP '2019-12-01 00:00:00' AND DATIME < TIMESTAMP '2020-01-01 00:00:00'",
+                     "DATIME >= TIMESTAMP '2020-01-01 00:00:00' AND DATIME < TIMESTAMP '2020-02-01 00:00:00'"]
