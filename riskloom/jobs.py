@@ -532,7 +532,10 @@ def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | No
     lo, hi = coverage_months(t.coverages) if first is None or last is None else (first, last)
     months = month_range(lo, hi)
     path = _store(spark, "monthly_change_extract", tables_dir, out_dir)
-    build = lambda chunk: lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk))
+
+    def build(chunk):
+        return lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk))
+
     run_by_parts(spark, path, "ym", months, build, run_id=run_id)
     schema = lapse.monthly_change_extract(t.coverages, lo, hi).schema
     return read_partitioned(spark, path, schema).where(F.col("ym").isin(months))

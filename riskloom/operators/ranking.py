@@ -55,6 +55,9 @@ def bucket_of(df: DataFrame, cols: Sequence[str], bounds: list[tuple]) -> Column
     return tree(0, len(bounds))
 
 
+MAX_RANGES = 1024
+
+
 def exact_positions(df: DataFrame, order: Sequence[str], num_partitions: int | None = None,
                     position: str = "position", total: str = "n_rows") -> DataFrame:
     """Add the 0-based position of every row under ascending ``order`` (nulls first) and the row count.
@@ -67,7 +70,9 @@ def exact_positions(df: DataFrame, order: Sequence[str], num_partitions: int | N
     folder configured, the input is checkpointed first so its plan runs once.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges are sorted per task; the cap keeps the bucketing expression small while
+    # a range still holds only a sliver of the rows.
+    n = min(num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     order = list(order)
     if spark.sparkContext.getCheckpointDir():
         # The sample and the numbering both read the input: materialise it once in the

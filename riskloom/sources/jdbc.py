@@ -38,6 +38,19 @@ def read_snapshot(spark: SparkSession, url: str, table: str, properties: dict[st
                            numPartitions=partitions, properties=properties)
 
 
+def snapshot_extract(spark: SparkSession, url: str, table: str, as_of: int, properties: dict[str, str],
+                     out_path: str, **partitioning) -> None:
+    """Store the full snapshot stamped with the month before ``as_of`` as partition ``snapshot_ym``."""
+    from pyspark.sql import functions as F
+
+    from riskloom.sources.partitions import overwrite_partitions
+
+    y, m = divmod(as_of, 100)
+    stamp = (y - 1) * 100 + 12 if m == 1 else y * 100 + m - 1
+    rows = read_snapshot(spark, url, table, properties, **partitioning)
+    overwrite_partitions(rows.withColumn("snapshot_ym", F.lit(stamp)), out_path, "snapshot_ym", [stamp])
+
+
 def extract_to_files(spark: SparkSession, url: str, table: str, first: int, last: int,
                      properties: dict[str, str], out_path: str, run_id: str | None = None) -> None:
     """Pull each month of changes and store it as partition ``ym``; reruns replace only those months."""

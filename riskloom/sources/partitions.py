@@ -115,3 +115,23 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def read_months(spark: SparkSession, path: str, schema: T.StructType, first: int, last: int,
+                part_col: str = "ym") -> DataFrame:
+    """Rows of months ``first..last`` of a month-partitioned table; only those folders are listed."""
+    return read_partitioned(spark, path, schema).where(F.col(part_col).between(first, last))
+
+
+def read_latest_partition(spark: SparkSession, path: str, schema: T.StructType,
+                          part_col: str = "snapshot_ym") -> DataFrame:
+    """Rows of the newest partition (for example the latest monthly snapshot).
+
+    The newest value is found from the partition column alone, which Spark answers
+    from the folder names, then used as a literal filter so only that folder is read.
+    """
+    table = read_partitioned(spark, path, schema)
+    newest = table.agg(F.max(part_col).alias("m")).first()["m"]
+    if newest is None:
+        return table
+    return table.where(F.col(part_col) == F.lit(newest))

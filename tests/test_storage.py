@@ -123,3 +123,14 @@ def test_month_predicates_are_half_open():
     preds = month_predicates(201912, 202001)
     assert preds == ["DATIME >= TIMESTAMP '2019-12-01 00:00:00' AND DATIME < TIMESTAMP '2020-01-01 00:00:00'",
                      "DATIME >= TIMESTAMP '2020-01-01 00:00:00' AND DATIME < TIMESTAMP '2020-02-01 00:00:00'"]
+
+
+def test_latest_partition_and_month_reads(spark, scratch):
+    from riskloom.sources.partitions import overwrite_partitions, read_latest_partition, read_months
+    path = os.path.join(scratch, "snap")
+    df = spark.createDataFrame([(1, 201901), (2, 201902), (3, 201903)], "v bigint, snapshot_ym int")
+    overwrite_partitions(df, path, "snapshot_ym", [201901, 201902, 201903])
+    schema = df.schema
+    assert [r["v"] for r in read_latest_partition(spark, path, schema).collect()] == [3]
+    got = sorted(r["v"] for r in read_months(spark, path, schema, 201902, 201903, "snapshot_ym").collect())
+    assert got == [2, 3]
