@@ -373,26 +373,40 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Fit the forest and its encoders on the training window and save them together."""
+    """Fit the forest and its encoders on the training window and save them together.
+
+    The test-window rows of the same model table are saved beside the model, so every
+    report scored from this model reads exactly the rows it was meant for.
+    """
+    import os
+
     from riskloom.plans import modelling as ml
     rows = _model_rows(spark, tables_dir)
     train = ml.training_rows(rows)
     settings = _forest_settings()
     model = ml.fit_forest(train, settings)
-    ml.save_model(model, model_dir(spark, tables_dir, out_dir))
+    folder = model_dir(spark, tables_dir, out_dir)
+    ml.save_model(model, os.path.join(folder, "model"))
+    ml.test_rows(rows).write.mode("overwrite").parquet(os.path.join(folder, "test_rows"))
     return model, rows, train, settings
 
 
 def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """The saved forest for ``tables_dir``, trained and saved first if there is none."""
+    """The saved forest for ``tables_dir`` and its test-window rows, trained and saved first if absent."""
+    import os
+
     from riskloom.plans import modelling as ml
+    folder = model_dir(spark, tables_dir, out_dir)
     try:
-        return ml.load_model(model_dir(spark, tables_dir, out_dir))
+        model = ml.load_model(os.path.join(folder, "model"))
+        test = spark.read.parquet(os.path.join(folder, "test_rows"))
+        return model, test
     except Exception as exc:
         if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
                 and "Input path" not in str(exc):
             raise
-    return train_and_save_forest(spark, tables_dir, out_dir)[0]
+    model, rows, _, _ = train_and_save_forest(spark, tables_dir, out_dir)
+    return model, spark.read.parquet(os.path.join(folder, "test_rows"))
 
 
 def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,8 +419,8 @@ def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk probability, its complement and the predicted class for each test-window life."""
     from riskloom.plans import modelling as ml
-    model = saved_forest(spark, tables_dir)
-    return ml.score(model, ml.test_rows(underwriting_model_table(spark, tables_dir)))
+    model, test = saved_forest(spark, tables_dir)
+    return ml.score(model, test)
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,7 +456,7 @@ def forest_score_summary(spark: SparkSession, tables_dir: str, label: str = "lab
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskloom.plans.modelling import feature_importance
-    return feature_importance(spark, saved_forest(spark, tables_dir))
+    return feature_importance(spark, saved_forest(spark, tables_dir)[0])
 
 
 def forest_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

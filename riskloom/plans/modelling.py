@@ -77,7 +77,17 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    rows = with_category_text(train).withColumn(LABEL, F.col(LABEL).cast("double"))
+    """Fit encoders and forest on ``train``.
+
+    The rows are hash-partitioned on the entity key over the cluster's parallelism
+    first: the forest makes many passes over its input, and a small, coalesced input
+    would otherwise train on one core. Hashing on the key also makes the partitioning,
+    and so the bagging, independent of the input's order.
+    """
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    keys = [k for k in KEY if k in train.columns]
+    spread = train.repartition(parallelism, *keys) if keys else train.repartition(parallelism)
+    rows = with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double"))
     # A copy drops the training summary, which holds the session and cannot be shipped
     # to executors when the fitted model scores.
     return forest_pipeline(settings).fit(rows).copy()
