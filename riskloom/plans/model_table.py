@@ -61,7 +61,10 @@ def raw_features(inp: UnderwritingInputs) -> DataFrame:
     baskets = lapse.client_coverage_baskets(inp.coverages)
 
     kept = base.join(uw.body_build(base), KEY, "inner")
+    # Every feature is a narrow frame keyed on the life, so the wide row is shuffled
+    # once on that key and keeps its partitioning through the whole chain of joins.
     feats = [
+        base.select(*KEY, "client_code").join(client, "client_code", "inner").select(*KEY, "label1"),
         uw.total_sum_assured(base, inp.components),
         uw.life_answer_features(base, inp.answers),
         uw.product_mix_flag(base, covers).select(*KEY, "ds_ps_ismedci"),
@@ -71,7 +74,7 @@ def raw_features(inp: UnderwritingInputs) -> DataFrame:
         uw.product_basket_risk(base, covers, labels, baskets).select(*KEY, "productline_risk_score"),
         uw.occupation_risk(base, labels, inp.client_jobs).select(*KEY, "job_historical_riskscore"),
     ]
-    j = kept.join(client, "client_code", "left")
+    j = kept
     for f in feats:
         j = j.join(f, KEY, "left")
     return j
