@@ -301,10 +301,14 @@ def score_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _materialised(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that several steps read, when a checkpoint folder is configured."""
+    """Materialise a frame that several steps read.
+
+    Checkpointed into the shared folder when one is configured (lineage cut); else
+    kept in memory and on disk for the rest of the session, recomputed if lost.
+    """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
 
 
 def store_model_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:

@@ -87,10 +87,14 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
     parallelism = train.sparkSession.sparkContext.defaultParallelism
     keys = [k for k in KEY if k in train.columns]
     spread = train.repartition(parallelism, *keys) if keys else train.repartition(parallelism)
-    rows = with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double"))
-    # A copy drops the training summary, which holds the session and cannot be shipped
-    # to executors when the fitted model scores.
-    return forest_pipeline(settings).fit(rows).copy()
+    # Indexers, encoders and the forest each read the input; keep it for the fit only.
+    rows = with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double")).persist()
+    try:
+        # A copy drops the training summary, which holds the session and cannot be
+        # shipped to executors when the fitted model scores.
+        return forest_pipeline(settings).fit(rows).copy()
+    finally:
+        rows.unpersist()
 
 
 def vocabularies(model: PipelineModel) -> dict[str, list[str]]:
@@ -188,15 +192,32 @@ def stratified_folds(train: DataFrame, folds: int = 10, order: Sequence[str] = (
     return ranked.withColumn("fold", fold.cast("int")).drop("_idx", "_n")
 
 
-def cross_validate(train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = 10
-                   ) -> DataFrame:
-    """Per fold: rows, positives, accuracy and positive-class F1 of a forest fitted on the other folds."""
+def cross_validate(train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = 10,
+                   parallel_fits: int = 4) -> DataFrame:
+    """Per fold: rows, positives, accuracy and positive-class F1 of a forest fitted on the other folds.
+
+    Up to ``parallel_fits`` fold fits run as concurrent Spark jobs, as MLlib's own
+    cross-validator does with its ``parallelism`` setting; each fit is distributed.
+    """
     spark = train.sparkSession
     assigned = stratified_folds(train, folds)
     if spark.sparkContext.getCheckpointDir():
         assigned = assigned.checkpoint(eager=True)
-    results = []
-    for k in range(1, folds + 1):
+    else:
+        assigned = assigned.persist()
+    try:
+        results = _fold_metrics(assigned, settings, folds, parallel_fits)
+    finally:
+        assigned.unpersist()
+    return spark.createDataFrame(results, "fold int, test_rows bigint, test_positives bigint, "
+                                          "accuracy double, f1 double")
+
+
+def _fold_metrics(assigned: DataFrame, settings: ForestSettings, folds: int, parallel_fits: int
+                  ) -> list[tuple]:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(k: int) -> tuple:
         model = fit_forest(assigned.where(F.col("fold") != k), settings)
         pred = score(model, assigned.where(F.col("fold") == k))
         m = pred.agg(
@@ -207,7 +228,8 @@ def cross_validate(train: DataFrame, settings: ForestSettings = ForestSettings()
             F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 0)).alias("fn")).first()
         n = m["test_rows"]
         denom = 2 * m["tp"] + m["fp"] + m["fn"]
-        results.append((k, n, m["test_positives"], (m["correct"] / n) if n else 0.0,
-                        (2 * m["tp"] / denom) if denom else 0.0))
-    return spark.createDataFrame(results, "fold int, test_rows bigint, test_positives bigint, "
-                                          "accuracy double, f1 double")
+        return (k, n, m["test_positives"], (m["correct"] / n) if n else 0.0,
+                (2 * m["tp"] / denom) if denom else 0.0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        return list(pool.map(one, range(1, folds + 1)))
