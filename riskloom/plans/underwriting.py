@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import (digits_value, elapsed_average_months, flag, integer_text,
                                         month_key, whole_days, zero_pad)
 from riskloom.operators.history import monthly_totals, prior_totals
+from riskloom.operators.joins import left_join_on_key
 from riskloom.operators.latest import latest_per_key
 
 KEY = ["proposal_number", "life_seq"]
@@ -93,7 +94,7 @@ def owner_flag(applicants: DataFrame, proposals: DataFrame) -> DataFrame:
          .withColumn("in_owner", F.coalesce("in_owner", F.lit(0))))
     by_client = (a.where(F.col("client_code").isNotNull()).groupBy("client_code")
                  .agg(F.max("in_owner").alias("client_owner")))
-    return (a.join(by_client, "client_code", "left")
+    return (left_join_on_key(a, by_client, "client_code")
             .withColumn("is_po", F.greatest("in_owner", F.coalesce("client_owner", F.lit(0))).cast("int"))
             .drop("in_owner", "client_owner"))
 
@@ -429,7 +430,7 @@ def early_claimants(labels: DataFrame) -> DataFrame:
 def underwriting_flags(base: DataFrame, labels: DataFrame) -> DataFrame:
     """``earlyclaim``: the client had a claim 0..24 months after issue; ``uwrisk``: risky manual decision."""
     early = early_claimants(labels).withColumn("_early", F.lit(1))
-    return (base.select(*KEY, "client_code", "uw_decision").join(early, "client_code", "left")
+    return (left_join_on_key(base.select(*KEY, "client_code", "uw_decision"), early, "client_code")
             .select(*KEY, F.coalesce("_early", F.lit(0)).cast("int").alias("earlyclaim"),
                     flag(F.col("uw_decision").isin(*RISKY_UW_DECISIONS)).alias("uwrisk")))
 
@@ -455,7 +456,7 @@ def attach_labels(base: DataFrame, labels: DataFrame, outcomes: DataFrame, cover
     """Client claim labels, latest decision-engine outcome, underwriting flags and product mix per life."""
     client = client_claim_labels(labels).drop("claim_rows").withColumnRenamed("la_num", "client_code")
     b = base.select(*KEY, "client_code")
-    j = (b.join(client, "client_code", "left")
+    j = (left_join_on_key(b, client, "client_code")
          .join(latest_decision_outcome(outcomes), KEY, "left")
          .join(underwriting_flags(base, labels), KEY, "left")
          .join(product_mix_flag(base, covers), KEY, "left"))
@@ -499,9 +500,8 @@ def occupation_risk(base: DataFrame, labels: DataFrame, client_jobs: DataFrame)
     """Sum of label1 of same-occupation claims in strictly earlier months; null without any."""
     occ = client_occupations(client_jobs)
     claims = claim_occupations(labels, occ)
-    lives = (base.select(*KEY, "client_code", "ym")
-             .join(occ.select(F.col("client_number").alias("client_code"), F.col("occupation").alias("_occ")),
-                   "client_code", "left")
+    jobs_by_client = occ.select(F.col("client_number").alias("client_code"), F.col("occupation").alias("_occ"))
+    lives = (left_join_on_key(base.select(*KEY, "client_code", "ym"), jobs_by_client, "client_code")
              .withColumn("occupation", F.coalesce("_occ", F.lit("0"))).drop("_occ"))
     prior = prior_label_score(lives.select("occupation", "ym"), claims, "occupation")
     return (lives.join(prior, ["occupation", "ym"], "left")

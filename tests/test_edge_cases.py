@@ -279,3 +279,14 @@ def test_later_claims_do_not_change_prior_scores(spark):
     a = uw.prior_label_score(lives, claims, "occupation").where(F.col("ym") == 201903).first()
     b = uw.prior_label_score(lives, more, "occupation").where(F.col("ym") == 201903).first()
     assert a["prior_label1_sum"] == b["prior_label1_sum"] == 1
+
+
+def test_null_keys_bypass_the_join_and_keep_their_rows(spark):
+    from riskloom.operators.joins import left_join_on_key
+    # A third of the rows carry no key.
+    left = spark.createDataFrame([(i, None if i % 3 == 0 else i % 5) for i in range(30)], "id bigint, k bigint")
+    right = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    out = {r["id"]: r["v"] for r in left_join_on_key(left, right, "k").collect()}
+    assert len(out) == 30
+    assert all(out[i] is None for i in range(0, 30, 3))
+    assert out[1] == "a" and out[2] == "b" and out[4] is None
