@@ -36,7 +36,7 @@ class ForestSettings:
     min_rows_per_leaf: int = 5
     max_depth: int = 8
     max_bins: int = 32
-    max_memory_mb: int = 1024
+    max_memory_mb: int = 256
     seed: int = 20170101
     feature_subset: str = "sqrt"
 
