@@ -133,7 +133,6 @@ def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
 
 def training_summary(train: DataFrame, model: PipelineModel, settings: ForestSettings) -> DataFrame:
     """One row: training rows, positives, trees and assembled feature count."""
-    spark = train.sparkSession
     width = len(NUMERIC) + sum(len(v) for v in vocabularies(model).values())
     counts = train.agg(F.count(F.lit(1)).alias("train_rows"),
                        F.count_if(F.col(LABEL) == 1).alias("train_positives"))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from riskloom import jobs
 from riskloom.sources.delimited import read_delimited, write_delimited
 from riskloom.sources.partitions import finished_parts, month_range, read_partitioned, run_by_parts
@@ -115,7 +113,6 @@ def test_input_profile_fails_on_a_broken_promise(spark, scratch):
     tables["claims"] = frame(spark, "claims", [{"polno": 1, "claimstatus": "P", "faceamount": 1.0}])
     out = {(r["table_name"], r["column_name"]): r["non_null"] for r in input_null_profile(tables).collect()}
     assert out[("claims", "claimstatus")] == 1 and out[("claims", "claimtype")] == 0
-    assert F is not None
 
 
 def test_month_predicates_are_half_open():
