@@ -620,3 +620,18 @@ LEFT JOIN cigarettes c ON c.proposal_number = k.proposal_number AND c.client_id
 LEFT JOIN impairments i ON i.proposal_number = k.proposal_number AND i.client_id = k.client_id
 LEFT JOIN group2 g ON g.proposal_number = k.proposal_number AND g.client_id = k.client_id"""
 REFERENCE_SQL["answer_features_stream"] = ANSWER_FEATURES_STREAM_SQL
+
+
+def _input_null_profile_sql() -> str:
+    from riskloom.sources.schemas import SCHEMAS
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for field in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS rows, "
+                         f"count({field.name}) AS non_null FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows and non-null counts of every declared column of every input table.
+INPUT_NULL_PROFILE_SQL = _input_null_profile_sql()
+REFERENCE_SQL["input_null_profile"] = INPUT_NULL_PROFILE_SQL
