@@ -104,3 +104,94 @@ def test_model_table_is_its_features_cleaned(spark, small_tables):
             assert np.allclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-6), c
         else:
             assert (a.astype(str) == b.astype(str)).all(), c
+
+
+def _model(spark, tables):
+    return _pd(jobs.underwriting_model_table(spark, tables))
+
+
+def _quantile(values, p):
+    v = sorted(values)
+    pos = p * (len(v) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return v[lo] + (v[hi] - v[lo]) * (pos - lo)
+
+
+def test_score_summary_matches_pandas(spark, small_tables):
+    m = _model(spark, small_tables)
+    got = _pd(jobs.score_summary_by_label(spark, small_tables)).set_index("label1")
+    for label, g in m.groupby("label1"):
+        v = g["agsale_risk_score"].astype(float).tolist()
+        row = got.loc[label]
+        assert row["rows"] == len(v)
+        assert math.isclose(row["mean"], float(np.mean(v)), rel_tol=1e-9)
+        if len(v) >= 2:
+            assert math.isclose(row["std"], float(np.std(v, ddof=1)), rel_tol=1e-9, abs_tol=1e-12)
+        for name, p in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+            assert math.isclose(row[name], _quantile(v, p), rel_tol=1e-9, abs_tol=1e-12)
+        assert row["min"] == min(v) and row["max"] == max(v)
+
+
+def test_histogram_matches_pandas(spark, small_tables):
+    v = [x for x in _model(spark, small_tables)["agsale_risk_score"].astype(float) if x < 100]
+    got = _pd(jobs.feature_histogram(spark, small_tables)).sort_values("bin")
+    lo, hi = min(v), max(v)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / 10
+    want = [0] * 10
+    for x in v:
+        k = next(k for k in range(10, 0, -1) if x >= lo + (k - 1) * w)
+        want[k - 1] += 1
+    assert got["rows"].tolist() == want
+    assert np.allclose(got["lower"], [lo + k * w for k in range(10)])
+
+
+def test_box_stats_match_pandas(spark, small_tables):
+    m = _model(spark, small_tables)
+    got = {(r.slice, r.label1): r for r in _pd(jobs.box_stats(spark, small_tables)).itertuples(index=False)}
+    m["slice"] = np.where(m["agsale_risk_score"] <= 30, "le30",
+                          np.where(m["agsale_risk_score"] > 100, "gt100", None))
+    groups = m[m["slice"].notna()].groupby(["slice", "label1"])
+    assert set(got) == set(groups.groups)
+    for key, g in groups:
+        v = g["agsale_risk_score"].astype(float).tolist()
+        q1, med, q3 = (_quantile(v, p) for p in (0.25, 0.5, 0.75))
+        iqr = q3 - q1
+        wl = min(x for x in v if x >= q1 - 1.5 * iqr)
+        wh = max(x for x in v if x <= q3 + 1.5 * iqr)
+        r = got[key]
+        assert (r.rows, r.whisker_low, r.whisker_high) == (len(v), wl, wh)
+        assert math.isclose(r.q1, q1) and math.isclose(r.median, med) and math.isclose(r.q3, q3)
+        assert r.outliers == sum(1 for x in v if x < wl or x > wh)
+
+
+def test_one_hot_positions_match_pandas(spark, small_tables):
+    m = _model(spark, small_tables)
+    got = _pd(jobs.one_hot_encoding(spark, small_tables))
+    train = m[(m["proposal_date"] >= "2017-01-01") & (m["proposal_date"] < "2019-01-01")]
+    assert len(got) == 5 * len(m)
+    for feature in ("frequence", "is_po", "gender", "married_status", "ym"):
+        vocab = sorted(set(train[feature].astype(str)), key=lambda s: s.encode())
+        part = got[got["feature"] == feature]
+        assert (part["vocabulary_size"] == len(vocab)).all()
+        for r in part.itertuples(index=False):
+            want = vocab.index(r.value_text) if r.value_text in vocab else None
+            assert (r.position if not pd.isna(r.position) else None) == want
+
+
+def test_time_split_and_decision_confusion_match_pandas(spark, small_tables):
+    m = _model(spark, small_tables)
+    split = np.where((m["proposal_date"] >= "2017-01-01") & (m["proposal_date"] < "2019-01-01"), "train",
+                     np.where((m["proposal_date"] >= "2019-01-01") & (m["proposal_date"] < "2019-06-01"),
+                              "test", "other"))
+    got = _pd(jobs.time_split_label_balance(spark, small_tables)).set_index("split")
+    for name in set(split):
+        rows = m[split == name]
+        assert got.loc[name, "rows"] == len(rows) and got.loc[name, "positives"] == (rows["label1"] == 1).sum()
+    risky = m["uw_decision"].isin(["CA", "PP", "PP1", "PP2", "PP3", "DC", "DC1", "ME/IS"]).astype(int)
+    conf = {(r.label, r.prediction): r for r in _pd(jobs.uw_decision_confusion(spark, small_tables))
+            .itertuples(index=False)}
+    assert len(conf) == 4
+    for (lab, pred), r in conf.items():
+        assert r.count == ((m["label1"] == lab) & (risky == pred)).sum()
