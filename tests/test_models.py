@@ -87,3 +87,39 @@ def test_cross_validation_metrics_lie_in_range(spark, small_tables):
     assert [r["fold"] for r in cv] == [1, 2, 3]
     assert sum(r["test_rows"] for r in cv) == train.count()
     assert all(0 <= r["accuracy"] <= 1 and 0 <= r["f1"] <= 1 for r in cv)
+
+
+def test_forest_reports_hold_their_invariants(spark, small_tables):
+    import math
+    scored = jobs.forest_batch_scoring(spark, small_tables).toPandas()
+    n, positives = len(scored), int((scored["label1"] == 1).sum())
+    assert n >= 11
+    assert ((scored["risk_pct"] + scored["nonrisk_pct"] - 1).abs() < 1e-9).all()
+    report = jobs.holdout_decile_report(spark, small_tables).toPandas().sort_values("decile")
+    assert report["decile"].tolist() == list(range(1, 11))
+    edges = [math.floor(k * (n - 1) / 10) for k in range(11)]
+    sizes = [edges[1] + 1] + [edges[k] - edges[k - 1] for k in range(2, 11)]
+    assert report["total"].tolist() == sizes
+    assert int(report["n_pos"].sum()) == positives
+    assert (report["proba_min"] <= report["proba_max"]).all()
+    assert (report["proba_max"].to_numpy()[:-1] <= report["proba_min"].to_numpy()[1:]).all()
+    listed = jobs.xpress_candidate_list(spark, small_tables).toPandas()
+    assert len(listed) == sum(sizes[:3])
+    unlisted = scored[~scored.set_index(ml.KEY).index.isin(listed.set_index(ml.KEY).index)]
+    assert listed["risk_pct"].max() <= unlisted["risk_pct"].min()
+    conf = jobs.forest_confusion_matrix(spark, small_tables).toPandas()
+    assert len(conf) == 4 and int(conf["count"].sum()) == n
+    counts = jobs.forest_prediction_counts(spark, small_tables).toPandas()
+    assert int(counts["rows"].sum()) == n
+    summary = jobs.forest_score_summary(spark, small_tables).toPandas().set_index("label")
+    for label, g in scored.groupby("label1"):
+        v = sorted(g["risk_pct"])
+        pos = 0.5 * (len(v) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        assert math.isclose(summary.loc[label, "median"], v[lo] + (v[hi] - v[lo]) * (pos - lo), rel_tol=1e-12)
+        assert summary.loc[label, "rows"] == len(v)
+        assert summary.loc[label, "min"] <= summary.loc[label, "q25"] <= summary.loc[label, "median"] \
+            <= summary.loc[label, "q75"] <= summary.loc[label, "max"]
+    top = jobs.forest_feature_importance(spark, small_tables).toPandas()
+    assert top["rank"].tolist() == list(range(1, 21)) and (top["importance"] >= 0).all()
+    assert top["importance"].is_monotonic_decreasing
