@@ -290,3 +290,24 @@ def test_null_keys_bypass_the_join_and_keep_their_rows(spark):
     assert len(out) == 30
     assert all(out[i] is None for i in range(0, 30, 3))
     assert out[1] == "a" and out[2] == "b" and out[4] is None
+
+
+def test_hot_key_keeps_exact_results(spark):
+    from riskloom.operators.latest import latest_per_key
+    # Key 0 holds a third of all rows; the latest row per key must still be exact.
+    rows = [(0 if i % 3 == 0 else i % 50, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint").repartition(16)
+    got = {r["k"]: r["v"] for r in latest_per_key(df, ["k"], [F.col("v").desc()]).collect()}
+    want = {}
+    for k, v in rows:
+        want[k] = max(v, want.get(k, -1))
+    assert got == want
+
+
+def test_hot_answer_key_keeps_every_locator(spark):
+    # One life answers most of the questionnaire rows; its counts must stay whole.
+    rows = [{"question_locator": f"Medical.ImpairmentsGroup1[{i % 40}].type", "answer": str(i),
+             "created_date": ts(f"2019-01-{1 + i % 28:02d} 00:00:00")} for i in range(2000)]
+    rows += [{"client_id": 2, "question_locator": "Medical.ImpairmentsGroup1[0].type", "answer": "x"}]
+    out = {r["client_id"]: r["impairments_count"] for r in uw.answer_features(_answers(spark, rows)).collect()}
+    assert out == {1: 40, 2: 1}
