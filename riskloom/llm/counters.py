@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +16,13 @@ COUNTERS = "block int, counters binary"
 
 def counter_rows(counts: np.ndarray) -> list[pa.Array]:
     """``block`` and ``counters`` of a table of counts: blocks of zeros are left out, the others
-    are in the narrowest type that holds them, whose width is their first byte."""
+    are in the narrowest type that holds them, whose width is their first byte, and compressed."""
     blocks, data = [], []
     for i, block in enumerate(counts.reshape(-1, BLOCK)):
         if block.any():
             kind = np.min_scalar_type(int(block.max()))
             blocks.append(i)
-            data.append(bytes([kind.itemsize]) + block.astype(kind).tobytes())
+            data.append(bytes([kind.itemsize]) + zlib.compress(block.astype(kind).tobytes(), 1))
     return [pa.array(blocks, pa.int32()), pa.array(data, pa.binary())]
 
 
@@ -32,7 +33,7 @@ def summed(rows: DataFrame, length: int) -> np.ndarray:
         for batch in batches:
             for block, data in zip(batch.column("block").to_pylist(), batch.column("counters")):
                 data = data.as_py()
-                sums[block] = sums.get(block, 0) + np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
                                          names=["block", "counters"])
     total = np.zeros((length // BLOCK, BLOCK), np.int64)

@@ -25,7 +25,7 @@ from riskloom.llm.counters import COUNTERS, counter_rows, summed
 from riskloom.llm.shingles import shingle_sets
 
 #: Shingle frequencies are kept by so many leading bits of the hash.
-SLOT_BITS = 20
+SLOT_BITS = 22
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -91,31 +91,65 @@ def survey(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, np.ndarray]
 
 
 def shared_prefixes(docs: DataFrame, text: str, frequency: np.ndarray, percent: int) -> DataFrame:
-    """``shingle``, ``node``, ``n``, ``place`` for the rare shingles that several documents may share.
+    """``shingle``, ``node``, ``n``, ``place``, ``early`` for the rare shingles that several distinct sets share.
 
     A set of n shingles that is similar to another shares at least ``percent`` of its own, so one
-    of its first n - ceil(percent * n / 100) + 1 is shared, in any common order.
+    of its first n - ceil(percent * n / 100) + 1 is shared, in any common order. The shingles are
+    counted first, alone; a table of bits then keeps most that occur once from being sent again.
     """
-    known = docs.sparkSession.sparkContext.broadcast(frequency)
+    context = docs.sparkSession.sparkContext
+    order = context.broadcast(frequency.astype(np.min_scalar_type(int(frequency.max()))))
 
-    def prefix(node: int, hashes: np.ndarray) -> dict:
+    def early(n: int, count: int) -> np.ndarray:
+        # Of two similar sets, the first shared shingle stands in this part of at least one.
+        return np.arange(count) <= n * (100 - percent) / (100 + percent)
+
+    def first_of(hashes: np.ndarray) -> np.ndarray:
         n = len(hashes)
-        count = n + percent * -n // 100 + 1
-        rank = (known.value[slots(hashes)].astype(np.uint64) << np.uint64(34)) | (hashes >> np.uint64(30))
-        first = hashes[np.argsort(rank, kind="stable")[:count]]
-        return {"shingle": first.view(np.int64), "node": np.full(count, node), "n": np.full(count, n), "place": np.arange(count)}
+        rank = (order.value[slots(hashes)].astype(np.uint64) << np.uint64(34)) | (hashes >> np.uint64(30))
+        return hashes[np.argsort(rank, kind="stable")[:n + percent * -n // 100 + 1]]
+
+    def alone(_: int, hashes: np.ndarray) -> dict:
+        first = first_of(hashes)
+        return {"shingle": first.view(np.int64), "early": early(len(hashes), len(first))}
+    counted = over_texts(docs, text, alone, "shingle long, early boolean", {"shingle": pa.int64(), "early": pa.bool_()}) \
+        .groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
+    shared = durable(counted.where("sets > 1 and early").select("shingle"))
+    bits = context.broadcast(np.packbits(summed(shared.mapInArrow(mark_slots, COUNTERS), 1 << SLOT_BITS) > 0))
+
+    def posting(node: int, hashes: np.ndarray) -> dict | None:
+        first = first_of(hashes)
+        slot = other_slots(first)
+        place = np.flatnonzero(bits.value[slot >> 3] >> (7 - slot % 8).astype(np.uint8) & 1)
+        return {"shingle": first[place].view(np.int64), "node": np.full(len(place), node), "n": np.full(len(place), len(hashes)), "place": place, "early": early(len(hashes), len(first))[place]}
 
-    longs = dict.fromkeys(("shingle", "node", "n", "place"), pa.int64())
-    prefixes = over_texts(docs, text, prefix, "shingle long, node long, n long, place long", longs)
-    shared = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
-    return durable(prefixes.join(shared, "shingle").distinct())
+    types = dict.fromkeys(("shingle", "node", "n", "place"), pa.int64()) | {"early": pa.bool_()}
+    postings = durable(over_texts(docs, text, posting, "shingle long, node long, n long, place long, early boolean", types).join(shared, "shingle").distinct())
+    several = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("shingle")
+    return durable(postings.join(several, "shingle"))
+
+
+def other_slots(hashes: np.ndarray) -> np.ndarray:
+    """Slots that do not follow the order of the hashes' leading bits."""
+    return slots(hashes * np.uint64(0x9FB21C651E98DF25))
+
+
+def mark_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counters that are 1 where a shingle of the task falls."""
+    marks = np.zeros(1 << SLOT_BITS, np.uint8)
+    for batch in batches:
+        marks[other_slots(batch.column(0).to_numpy().view(np.uint64))] = 1
+    yield pa.RecordBatch.from_arrays(counter_rows(marks), names=["block", "counters"])
 
 
 def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for two postings of one shingle, named by their column prefixes."""
+    """Length and positional filter for two postings of one shingle, named by their column prefixes.
+
+    The positions are judged as if no earlier shingle were shared. That holds for the first one
+    that a pair shares, so a similar pair passes there.
+    """
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m))
 
 
 def overlap(a: np.ndarray, b: np.ndarray, least: float) -> int:
@@ -127,6 +161,21 @@ def overlap(a: np.ndarray, b: np.ndarray, least: float) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
+def whole_sets(docs: DataFrame, key: str, text: str, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``set`` (its sorted hashes) for the distinct ``nodes``, and for a few others.
+
+    One document stands for each node. A table of hashed keys, which never has more than 2^20
+    rows, drops most others where they are read; only those it lets through are hashed again.
+    """
+    def slot(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(1 << 20)).alias("slot")
+    wanted = documents.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")).select(slot("key")).distinct()
+    near = docs.select(F.col(text).alias("text"), slot(key)).join(F.broadcast(wanted), "slot", "left_semi")
+    sets = over_texts(near, "text", lambda node, hashes: {"node": np.array([node]), "set": [hashes.tobytes()]},
+                      "node long, set binary", {"node": pa.int64(), "set": pa.binary()})
+    return durable(sets)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose whole sets are similar enough."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,41 +201,35 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     """
     ship_package(docs.sparkSession)
     documents, frequency = survey(docs, key, text)
-    postings = shared_prefixes(docs, text, frequency, percent)
-
-    posting = F.struct("node", "n", "place")
-    pivots = postings.groupBy("shingle").agg(F.min(posting).alias("p"), F.max("node").alias("last")).where("p.node != last").drop("last")
-    met = durable(postings.join(pivots, "shingle").select("shingle", posting.alias("q"), "p"))
-    wanted = met.select(F.col("q.node").alias("node")).distinct()
 
-    # The sets of documents that met another one; a fixed table of bits drops most others early.
-    bits = summed(wanted.mapInArrow(count_nodes, COUNTERS), 1 << SLOT_BITS) > 0
-    known = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        pairs = durable(pairs)
+        return verified(pairs, whole_sets(docs, key, text, documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), percent)
 
-    def whole_set(node: int, hashes: np.ndarray) -> dict | None:
-        slot = int(slots(np.array([node + (1 << 63)], np.uint64))[0])
-        return {"node": np.array([node]), "set": [hashes.tobytes()]} if known.value[slot >> 3] >> (7 - slot % 8) & 1 else None
-    sets = over_texts(docs, text, whole_set, "node long, set binary", {"node": pa.int64(), "set": pa.binary()})
-    sets = durable(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+    postings = shared_prefixes(docs, text, frequency, percent)
 
+    posting = F.struct("node", "n", "place")
+    pivots = postings.where("early").groupBy("shingle").agg(F.min(posting).alias("p"))
+    met = postings.select("shingle", posting.alias("q")).join(pivots, "shingle")
     tried = met.where((F.col("q.node") != F.col("p.node")) & may_be_similar("q", "p", percent)) \
         .select(F.col("q.node").alias("a"), F.col("p.node").alias("b")).distinct()
-    links = verified(tried, sets, percent)
-    groups = durable(connect(links))
+    links = similar_pairs(tried)
+    groups = connect(links)
 
     # What still lies in different groups though it shares a rare shingle. The largest group at a
     # shingle is not paired within itself: one side of each pair is from another group.
-    placed = durable(met.withColumn("node", F.col("q.node")).join(groups, "node", "left")
-                     .select("shingle", "q", F.coalesce("root", "node").alias("root")))
+    placed = postings.join(groups, "node", "left").select("shingle", "early", posting.alias("q"), F.coalesce("root", "node").alias("root"))
     sizes = placed.groupBy("shingle", "root").count()
     main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = durable(placed.join(main, "shingle"))
-    others = open_.where("root != main").select("shingle", F.col("q").alias("o"), F.col("root").alias("other"))
-    rest = (open_.join(others, "shingle").where((F.col("root") != F.col("other")) & may_be_similar("q", "o", percent))
+    open_ = durable(placed.join(main.drop("groups"), "shingle"))
+    others = open_.where("root != main").select("shingle", F.col("q").alias("o"), F.col("root").alias("other"), F.col("early").alias("other_early"))
+    apart = (F.col("root") != F.col("other")) & may_be_similar("q", "o", percent)
+    rest = (open_.where("early").join(others, "shingle").where(apart)
+            .union(open_.where("not early").join(others.where("other_early"), "shingle").where(apart))
             .select(F.least("q.node", "o.node").alias("a"), F.greatest("q.node", "o.node").alias("b")).distinct())
-    more = verified(rest, sets, percent)
+    more = similar_pairs(rest.join(tried.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")), ["a", "b"], "left_anti"))
     if not more.isEmpty():
-        groups = durable(connect(links.union(more)))
+        groups = connect(links.union(more))
 
     linked = documents.where("n > 0").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = linked.groupBy("root").agg(F.min("key").alias("component_id"))
@@ -194,11 +237,3 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     return linked.join(smallest, "root").select("key", "n", "component_id").union(alone) \
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id")
 
-
-def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters of the slots that a task's nodes fall into."""
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for batch in batches:
-        nodes = batch.column(0).to_numpy()
-        np.add.at(counts, slots(nodes.view(np.uint64) ^ np.uint64(1 << 63)), 1)
-    yield pa.RecordBatch.from_arrays(counter_rows(counts), names=["block", "counters"])
