@@ -321,10 +321,11 @@ def store_model_table(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     from pyspark.sql import Observation
 
-    from riskloom.session import work_dir
+    from riskloom.session import fresh_dir
     from riskloom.sources.delimited import write_delimited
 
-    root = work_dir(spark, "underwriting_model_table", out_dir)
+    # Without a folder of its own a run would replace what the result of an earlier one reads.
+    root = out_dir or fresh_dir(spark, "underwriting_model_table")
     before = mt.model_features_before_drop(_inputs(spark, tables_dir))
     seen_before, seen_after = Observation("before_drop"), Observation("after_drop")
     kept = (before.observe(seen_before, F.count(F.lit(1)).alias("rows"))
@@ -377,11 +378,7 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Fit the forest and its encoders on the training window and save them together.
-
-    The test-window rows of the same model table are saved beside the model, so every
-    report scored from this model reads exactly the rows it was meant for.
-    """
+    """Fit the forest and its encoders on the training window and save them together."""
     import os
 
     from riskloom.plans import modelling as ml
@@ -391,26 +388,25 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | N
     model = ml.fit_forest(train, settings)
     folder = model_dir(spark, tables_dir, out_dir)
     ml.save_model(model, os.path.join(folder, "model"))
-    ml.test_rows(rows).write.mode("overwrite").parquet(os.path.join(folder, "test_rows"))
     return model, rows, train, settings
 
 
 def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """The saved forest for ``tables_dir`` and its test-window rows, trained and saved first if absent."""
+    """The saved forest for ``tables_dir``, trained and saved first if absent, and the test-window rows
+    of the tables as they are now."""
     import os
 
     from riskloom.plans import modelling as ml
     folder = model_dir(spark, tables_dir, out_dir)
     try:
         model = ml.load_model(os.path.join(folder, "model"))
-        test = spark.read.parquet(os.path.join(folder, "test_rows"))
-        return model, test
     except Exception as exc:
         if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
                 and "Input path" not in str(exc):
             raise
-    model, rows, _, _ = train_and_save_forest(spark, tables_dir, out_dir)
-    return model, spark.read.parquet(os.path.join(folder, "test_rows"))
+        model, rows, _, _ = train_and_save_forest(spark, tables_dir, out_dir)
+        return model, ml.test_rows(rows)
+    return model, ml.test_rows(_model_rows(spark, tables_dir))
 
 
 def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,6 +533,14 @@ def product_info_monthly(spark: SparkSession, tables_dir: str, month: int | None
                             .schema).where(F.col("snapshot_ym") == month).select(*cols)
 
 
+def _month_bounds(coverages: DataFrame, first: int | None, last: int | None) -> tuple[int, int]:
+    """The given months; a bound that is left out is that of the data."""
+    if first is not None and last is not None:
+        return first, last
+    lo, hi = coverage_months(coverages)
+    return (lo if first is None else first), (hi if last is None else last)
+
+
 def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | None = None,
                            last: int | None = None, out_dir: str | None = None,
                            run_id: str | None = None) -> DataFrame:
@@ -547,7 +551,7 @@ def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | No
     from riskloom.plans import lapse
     from riskloom.sources.partitions import month_range, read_partitioned, run_by_parts
     t = _t(spark, tables_dir)
-    lo, hi = coverage_months(t.coverages) if first is None or last is None else (first, last)
+    lo, hi = _month_bounds(t.coverages, first, last)
     months = month_range(lo, hi)
     path = _store(spark, "monthly_change_extract", tables_dir, out_dir)
 
@@ -566,7 +570,7 @@ def rider_history_monthly(spark: SparkSession, tables_dir: str, first: int | Non
     from riskloom.plans import lapse
     from riskloom.sources.partitions import month_range, read_partitioned, run_by_parts
     t = _t(spark, tables_dir)
-    lo, hi = coverage_months(t.coverages) if first is None or last is None else (first, last)
+    lo, hi = _month_bounds(t.coverages, first, last)
     months = month_range(lo, hi)
     path = _store(spark, "rider_history_monthly", tables_dir, out_dir)
 

@@ -7,91 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _sort_key(row: tuple) -> tuple:
-    # Ascending with nulls first, as the ranking window orders.
-    return tuple((0, 0) if v is None else (1, v) for v in row)
-
-
-def sample_bounds(df: DataFrame, cols: Sequence[str], buckets: int, sample_rows: int | None = None
-                  ) -> list[tuple]:
-    """Up to ``buckets - 1`` ascending boundary tuples of ``cols`` from a random sample.
-
-    The sample is a bounded top-k on a random number (one pass, no count needed); only
-    the boundaries, small metadata, reach the driver.
-    """
-    k = sample_rows or max(2000, 50 * buckets)
-    sample = [tuple(r) for r in df.select(*cols).orderBy(F.rand(7)).limit(k).collect()]
-    sample.sort(key=_sort_key)
-    if not sample or buckets <= 1:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, (len(sample) * i) // buckets)]
-        if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
-            bounds.append(b)
-    return bounds
-
-
-def bucket_of(df: DataFrame, cols: Sequence[str], bounds: list[tuple]) -> Column:
-    """Index of the range holding each row: the number of boundaries at or below its tuple.
-
-    A balanced tree of struct comparisons against literal boundaries, so a row costs
-    log2(ranges) comparisons and the bucket depends only on the row's own values.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-    def lit_tuple(b: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (c, v) in enumerate(zip(cols, b))])
-
-    def tree(lo: int, hi: int) -> Column:
-        # Rows here are at or above bounds[lo - 1] and below bounds[hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < lit_tuple(bounds[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-MAX_RANGES = 1024
+from riskloom.operators.reuse import reuse
+from riskloom.session import ensure_checkpoint_dir, storage_root
 
 
 def exact_positions(df: DataFrame, order: Sequence[str], num_partitions: int | None = None,
                     position: str = "position", total: str = "n_rows") -> DataFrame:
     """Add the 0-based position of every row under ascending ``order`` (nulls first) and the row count.
 
-    Rows are cut into ranges at sampled boundaries of the full ordering tuple, so one
-    very common score is still split across ranges by the tiebreak columns. Each range
-    is numbered by a window; per-range counts, one row per range, become offsets and
-    are broadcast (their size is the number of ranges, not of rows). ``order`` must be
-    total (end with unique key columns) for positions to be exact. With a checkpoint
-    folder configured, the input is checkpointed first so its plan runs once.
+    Spark range-partitions and sorts the rows by the full ordering tuple, so one very common
+    score is still split by the tiebreak columns. The sorted rows are checkpointed once, with
+    their partition and place in it; the partitions' row counts then become offsets and are
+    broadcast (one row per partition). ``order`` must be total (end with unique key columns)
+    for positions to be exact.
     """
-    spark = df.sparkSession
-    # Ranges are sorted per task; the cap keeps the bucketing expression small while
-    # a range still holds only a sliver of the rows.
-    n = min(num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    order = list(order)
-    if spark.sparkContext.getCheckpointDir():
-        # The sample and the numbering both read the input: materialise it once in the
-        # shared checkpoint folder instead of computing its plan twice.
-        df = df.checkpoint(eager=True)
-    bounds = sample_bounds(df, order, n)
-    b = df.withColumn("_range", bucket_of(df, order, bounds))
-    counts = b.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # Ranges are cut anew whenever the plan runs, so the rows must be kept before they are counted.
+    ensure_checkpoint_dir(df.sparkSession, storage_root(df.sparkSession))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # The id holds the partition in its upper bits and counts the partition's rows in the lower 33.
+    placed = reuse(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     everything = Window.partitionBy(F.lit(0))
     earlier = everything.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_range",
         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_size").over(everything).alias(total))
-    within = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = b.withColumn("_local", F.row_number().over(within) - 1)
-    return (numbered.join(F.broadcast(offsets), "_range")
-            .withColumn(position, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(position, F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_range", "_id", "_offset"))
 
 
 def position_decile(position: str | Column = "position", total: str | Column = "n_rows",

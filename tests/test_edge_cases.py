@@ -311,3 +311,18 @@ def test_hot_answer_key_keeps_every_locator(spark):
     rows += [{"client_id": 2, "question_locator": "Medical.ImpairmentsGroup1[0].type", "answer": "x"}]
     out = {r["client_id"]: r["impairments_count"] for r in uw.answer_features(_answers(spark, rows)).collect()}
     assert out == {1: 40, 2: 1}
+
+
+def test_positions_from_many_partitions_with_a_hot_score(spark):
+    from riskloom.operators.ranking import exact_positions
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, if(id % 5 < 4, 7, id)) as score").repartition(80)
+    ranked = exact_positions(rows, ["score", "id"], 64).collect()
+    want = sorted(ranked, key=lambda r: (r["score"] is not None, r["score"] or 0, r["id"]))
+    assert [r["position"] for r in want] == list(range(3000)) and {r["n_rows"] for r in ranked} == {3000}
+
+
+def test_one_month_bound_is_enough(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+    from riskloom import jobs
+    found = jobs.monthly_change_extract(spark, small_tables, first=201901, out_dir=scratch)
+    assert found.agg(F.min("ym")).first()[0] >= 201901
