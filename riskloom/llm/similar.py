@@ -38,6 +38,20 @@ def signature(hashes: np.ndarray) -> int:
     return (mixed & (1 << 64) - 1) - (1 << 63)
 
 
+#: A set's outline has so many 64-bit parts.
+OUTLINE = 8
+
+
+def outline(hashes: np.ndarray) -> np.ndarray:
+    """Bits that tell which of 512 classes of hashes hold an odd number of the set's.
+
+    Every hash that only one of two sets holds flips one bit, so the sets differ in at least as
+    many hashes as their outlines in bits.
+    """
+    odd = np.bincount((hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(55)).astype(np.int64), minlength=64 * OUTLINE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def over_texts(docs: DataFrame, text: str, rows_of: Callable[[int, np.ndarray], dict[str, np.ndarray | list] | None],
                schema: str, types: dict[str, pa.DataType]) -> DataFrame:
     """Rows that ``rows_of`` makes of each distinct shingle set that a task meets."""
@@ -65,29 +79,30 @@ def over_texts(docs: DataFrame, text: str, rows_of: Callable[[int, np.ndarray],
 
 
 def survey(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, np.ndarray]:
-    """Every document's ``node`` (signature of its set) and ``n`` (its size), and the shingles' frequencies."""
+    """Every document's ``node`` (signature of its set), ``n`` (its size) and ``outline``, and the shingles' frequencies."""
     kind = docs.schema[key].dataType
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind_ = np.zeros(1 << SLOT_BITS, np.int64), None
         for batch in batches:
             kind_ = batch.column(0).type
-            nodes, sizes = [], []
+            nodes, sizes, outlines = [], [], []
             for hashes in shingle_sets(batch.column(1)):
                 np.add.at(counts, slots(hashes), 1)
                 nodes.append(signature(hashes) if len(hashes) else None)
                 sizes.append(len(hashes))
+                outlines.append(outline(hashes))
             rest = [None] * len(nodes)
-            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()),
+            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "outline": pa.array(outlines, pa.list_(pa.int64())),
                                               "block": pa.array(rest, pa.int32()), "counters": pa.array(rest, pa.binary())})
         blocks, counters = counter_rows(counts)
         if len(blocks):
             rest = [None] * len(blocks)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(rest, kind_), "node": pa.array(rest, pa.int64()), "n": pa.array(rest, pa.int64()),
+            yield pa.RecordBatch.from_pydict({"key": pa.array(rest, kind_), "node": pa.array(rest, pa.int64()), "n": pa.array(rest, pa.int64()), "outline": pa.array(rest, pa.list_(pa.int64())),
                                               "block": blocks, "counters": counters})
     found = durable(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-                    .mapInArrow(work, f"key {kind.simpleString()}, node long, n long, block int, counters binary"))
-    return found.where("n is not null").select("key", "node", "n"), summed(found.where("block is not null"), 1 << SLOT_BITS)
+                    .mapInArrow(work, f"key {kind.simpleString()}, node long, n long, outline array<long>, block int, counters binary"))
+    return found.where("n is not null").select("key", "node", "n", "outline"), summed(found.where("block is not null"), 1 << SLOT_BITS)
 
 
 def shared_prefixes(docs: DataFrame, text: str, frequency: np.ndarray, percent: int) -> DataFrame:
@@ -152,6 +167,15 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m))
 
 
+def alike_in_outline(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) without those whose outlines alone show too many different shingles."""
+    nodes = documents.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("outline").alias("outline"))
+    first, second = (nodes.select(F.col("node").alias(c), F.struct("n", "outline").alias(f"of_{c}")) for c in "ab")
+    different = sum(F.bit_count(F.col("of_a.outline")[i].bitwiseXOR(F.col("of_b.outline")[i])) for i in range(OUTLINE))
+    return (pairs.join(first, "a").join(second, "b")
+            .where((100 + percent) * different <= (100 - percent) * (F.col("of_a.n") + F.col("of_b.n"))).select("a", "b"))
+
+
 def overlap(a: np.ndarray, b: np.ndarray, least: float) -> int:
     """Hashes that two sorted sets share, or 0 once their halves show that these are too few."""
     middle = a[len(a) // 2]
@@ -173,7 +197,7 @@ def whole_sets(docs: DataFrame, key: str, text: str, documents: DataFrame, nodes
     near = docs.select(F.col(text).alias("text"), slot(key)).join(F.broadcast(wanted), "slot", "left_semi")
     sets = over_texts(near, "text", lambda node, hashes: {"node": np.array([node]), "set": [hashes.tobytes()]},
                       "node long, set binary", {"node": pa.int64(), "set": pa.binary()})
-    return durable(sets)
+    return durable(sets.dropDuplicates(["node"]))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -203,12 +227,13 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     documents, frequency = survey(docs, key, text)
 
     def similar_pairs(pairs: DataFrame) -> DataFrame:
-        pairs = durable(pairs)
+        pairs = durable(alike_in_outline(pairs, documents, percent))
         return verified(pairs, whole_sets(docs, key, text, documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), percent)
 
     postings = shared_prefixes(docs, text, frequency, percent)
 
-    posting = F.struct("node", "n", "place")
+    # All are compared with the set that has the fewest rarer shingles: of near copies, the least edited.
+    posting = F.struct("place", "node", "n")
     pivots = postings.where("early").groupBy("shingle").agg(F.min(posting).alias("p"))
     met = postings.select("shingle", posting.alias("q")).join(pivots, "shingle")
     tried = met.where((F.col("q.node") != F.col("p.node")) & may_be_similar("q", "p", percent)) \
