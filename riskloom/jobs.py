@@ -297,6 +297,30 @@ def score_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quartiles(underwriting_model_table(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- decision engines
+
+
+def legacy_decision_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old decision engine's result per life, with standard, refer and decline flags."""
+    from riskloom.plans import decisions
+    return decisions.legacy_decision_outcomes(_t(spark, tables_dir).legacy_decisions)
+
+
+def medical_request_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each insured life has a medical examination request that is not inactive."""
+    from riskloom.plans import decisions
+    t = _t(spark, tables_dir)
+    return decisions.medical_request_flag(_base(t), t.medical_requests)
+
+
+def decision_engine_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the old and the new decision engine disagree, and which of them early claims bear out."""
+    from riskloom.plans import decisions
+    t = _t(spark, tables_dir)
+    return decisions.decision_engine_migration(_base(t), decisions.legacy_decision_outcomes(t.legacy_decisions),
+                                               t.decision_outcomes, _labels(t), t.medical_requests)
+
+
 # ---------------------------------------------------------------- stored model table
 
 

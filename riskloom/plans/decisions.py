@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import flag, zero_pad
 from riskloom.operators.latest import latest_per_key
+from riskloom.plans import underwriting as uw
 
 # Express decision codes of the legacy policy system that mark a rated or excluded case.
 LEGACY_RATED_CODES = ("RAT", "EAL", "RHS", "REX", "RER", "RCI")
@@ -69,3 +70,24 @@ def medical_request_flag(base: DataFrame, requests: DataFrame) -> DataFrame:
               .select("la_info_id").distinct().withColumn("_active", F.lit(1)))
     return (base.select("proposal_number", "life_seq", "la_info_id").join(active, "la_info_id", "left")
             .select("proposal_number", "life_seq", F.coalesce("_active", F.lit(0)).cast("int").alias("me_requested")))
+
+
+def decision_engine_migration(base: DataFrame, old: DataFrame, outcomes: DataFrame, labels: DataFrame,
+                              requests: DataFrame) -> DataFrame:
+    """Lives that both decision engines judged, by what each decided, with their early claims.
+
+    ``old`` holds the legacy outcomes of :func:`legacy_decision_outcomes`. A life counts once,
+    however many records either engine has of it; lives without claims count as claim-free.
+    """
+    flags = {name: f"old_{name}" for name in LEGACY_OUTCOME_WORDS}
+    judged = (old.groupBy(F.col("proposal_num").alias("proposal_number"), "life_seq")
+              .agg(*[F.max(f"old_decisionengine_{name}").alias(column) for name, column in flags.items()]))
+    client = uw.client_claim_labels(labels).select(F.col("la_num").alias("client_code"), "label1")
+    lives = (base.select(*uw.KEY, "client_code").join(judged, uw.KEY, "inner")
+             .join(uw.latest_decision_outcome(outcomes), uw.KEY, "inner")
+             .join(medical_request_flag(base, requests), uw.KEY, "inner")
+             .join(client, "client_code", "left"))
+    return (lives.groupBy(*flags.values(), "p3_decision")
+            .agg(F.count(F.lit(1)).alias("lives"), F.count_if(F.col("me_requested") == 1).alias("me_requested"),
+                 F.count_if(F.col("label1") == 1).alias("positives"))
+            .withColumn("positive_rate", F.col("positives") / F.col("lives")))

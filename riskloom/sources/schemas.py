@@ -76,9 +76,10 @@ FILLED: dict[str, tuple[str, ...]] = {
 
 INPUT_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Legacy decision-engine extracts, medical requests and legacy policy decisions.
-# They are optional inputs: the jobs that use them take them as DataFrames.
-LEGACY_DECISION_SCHEMA = _schema(
-    ("proposal_num", L), ("underwriten_date", TS), ("decision_code", S), ("decision_data", S))
-LEGACY_POLICY_DECISION_SCHEMA = _schema(("datime", TS), ("xpressdcs", S))
-MEDICAL_REQUEST_SCHEMA = _schema(("la_info_id", L), ("status", S), ("me_it_date", TS))
+# Extracts that only the decision jobs read; the other jobs run without them.
+DECISION_SCHEMAS: dict[str, T.StructType] = {
+    "legacy_decisions": _schema(
+        ("proposal_num", L), ("underwriten_date", TS), ("decision_code", S), ("decision_data", S),
+        *[(f"client_num{life}", S) for life in range(1, 6)]),
+    "medical_requests": _schema(("la_info_id", L), ("status", S), ("me_it_date", TS)),
+}

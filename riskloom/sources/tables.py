@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.schemas import DECISION_SCHEMAS, SCHEMAS
+
+READABLE = SCHEMAS | DECISION_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,7 +18,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema(READABLE[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:
@@ -28,7 +30,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in READABLE:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
