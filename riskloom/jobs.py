@@ -212,6 +212,12 @@ def _inputs(spark: SparkSession, tables_dir: str) -> mt.UnderwritingInputs:
     return mt.UnderwritingInputs.from_tables(_t(spark, tables_dir))
 
 
+def _inputs_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes when a file of the underwriting tables does."""
+    from riskloom.sources.tables import fingerprint
+    return fingerprint(spark, tables_dir, mt.UnderwritingInputs.__dataclass_fields__)
+
+
 def underwriting_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned feature row per insured life (computed, not stored; see the stored variant in ``store``)."""
     return mt.underwriting_model_table(_inputs(spark, tables_dir))
@@ -373,6 +379,15 @@ def stored_underwriting_model_table(spark: SparkSession, tables_dir: str, out_di
     return spark.read.parquet(paths["parquet"])
 
 
+def model_table_from_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model table read back from its tab-separated export, with each row's window (train, test or other)."""
+    from riskloom.plans.reports import split_name
+    from riskloom.sources.delimited import read_delimited
+    paths = store_model_table(spark, tables_dir, out_dir)
+    rows = read_delimited(spark, paths["tsv"], spark.read.parquet(paths["parquet"]).schema)
+    return rows.withColumn("split", split_name())
+
+
 def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary position of each categorical model feature, vocabularies from the training window."""
     from riskloom.plans.modelling import one_hot_positions
@@ -388,13 +403,13 @@ def _forest_settings():
 
 
 def model_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Where the forest trained on ``tables_dir`` is saved (one folder per input folder)."""
+    """Where the forest trained on the present files of ``tables_dir`` is saved; other files, another folder."""
     import hashlib
     import os
 
     from riskloom.session import work_dir
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    return work_dir(spark, f"risk_forest/{tag}", out_dir)
+    tag = hashlib.sha1(_inputs_state(spark, tables_dir).encode()).hexdigest()[:16]
+    return os.path.join(work_dir(spark, "risk_forest", out_dir), tag)
 
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,8 +431,8 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """The saved forest for ``tables_dir``, trained and saved first if absent, and the test-window rows
-    of the tables as they are now."""
+    """The saved forest for ``tables_dir``, trained and saved first if absent or if the tables have
+    changed since, and the model table's rows."""
     import os
 
     from riskloom.plans import modelling as ml
@@ -429,8 +444,8 @@ def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                 and "Input path" not in str(exc):
             raise
         model, rows, _, _ = train_and_save_forest(spark, tables_dir, out_dir)
-        return model, ml.test_rows(rows)
-    return model, ml.test_rows(_model_rows(spark, tables_dir))
+        return model, rows
+    return model, _model_rows(spark, tables_dir)
 
 
 def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,8 +458,8 @@ def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk probability, its complement and the predicted class for each test-window life."""
     from riskloom.plans import modelling as ml
-    model, test = saved_forest(spark, tables_dir)
-    return ml.score(model, test)
+    model, rows = saved_forest(spark, tables_dir)
+    return ml.score(model, ml.test_rows(rows))
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,6 +472,30 @@ def holdout_decile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decile_report(ranked, label="label1", score="risk_pct")
 
 
+def score_current_applicants(spark: SparkSession, tables_dir: str, since: str = "2019-06-01") -> DataFrame:
+    """Early-claim risk of every life proposed at or after ``since``, and the decile of the holdout report it falls in.
+
+    Lives without a model-table row stay, without a score. The test window's deciles are the
+    scale, so a life's decile does not depend on who is scored with it.
+    """
+    from riskloom.plans import modelling as ml
+    model, rows = saved_forest(spark, tables_dir)
+    tested = rank_by_position(_materialised(ml.score(model, ml.test_rows(rows))), "risk_pct", KEY)
+    edges = decile_report(tested, label="label1", score="risk_pct").select("decile", "proba_min").collect()
+    current = F.col("proposal_date") >= F.lit(since).cast("timestamp_ntz")
+    scored = ml.score(model, rows.where(current)).select(*KEY, "risk_pct")
+    reached = [F.when(F.col("risk_pct") >= e["proba_min"], e["decile"]) for e in edges]
+    return (_base(_t(spark, tables_dir)).where(current).select(*KEY, "proposal_date").join(scored, KEY, "left")
+            .select(*KEY, "proposal_date", F.col("risk_pct").isNotNull().cast("int").alias("scorable"), "risk_pct",
+                    F.when(F.col("risk_pct").isNotNull(), F.greatest(F.lit(1), *reached)).alias("decile")))
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model feature has moved from the training window, per proposal month."""
+    from riskloom.plans.drift import feature_drift_report as report
+    return report(_materialised(underwriting_model_table(spark, tables_dir)))
+
+
 def xpress_candidate_list(spark: SparkSession, tables_dir: str, safest_deciles: int = 3) -> DataFrame:
     """Test-window lives in the ``safest_deciles`` lowest risk deciles."""
     ranked = rank_by_position(_scored(spark, tables_dir), "risk_pct", KEY)
@@ -522,6 +561,18 @@ def _store(spark: SparkSession, name: str, tables_dir: str, out_dir: str | None)
     return work_dir(spark, f"{name}/{tag}")
 
 
+def _files_state(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Changes when a file of the named tables does; a stopped run resumes only on the same files."""
+    from riskloom.sources.tables import fingerprint
+    return fingerprint(spark, tables_dir, names)
+
+
+def _proposal_months(t: Tables) -> list[int]:
+    """Months (yyyyMM) in which proposals were made."""
+    from riskloom.functions.columns import month_key
+    return sorted(r["ym"] for r in t.proposals.select(month_key("proposal_date").alias("ym")).distinct().collect())
+
+
 def coverage_months(coverages: DataFrame) -> tuple[int, int]:
     """First and last month (yyyyMM) of the coverage change times (small metadata)."""
     from riskloom.functions.columns import month_key
@@ -543,14 +594,18 @@ def coverage_snapshot_as_of(spark: SparkSession, tables_dir: str, month: int | N
 
 
 def product_info_monthly(spark: SparkSession, tables_dir: str, month: int | None = None,
-                         out_dir: str | None = None) -> DataFrame:
-    """Write the month's snapshot with product alias and marketing type as partition ``snapshot_ym``."""
+                         out_dir: str | None = None, snapshot: DataFrame | None = None) -> DataFrame:
+    """Write the month's snapshot with product alias and marketing type as partition ``snapshot_ym``.
+
+    ``snapshot`` may be the month's stored one; else it is computed.
+    """
     from riskloom.plans import lapse
     from riskloom.sources.partitions import overwrite_partitions, read_partitioned
     t = _t(spark, tables_dir)
     month = month or coverage_months(t.coverages)[1]
     path = _store(spark, "product_info", tables_dir, out_dir)
-    info = lapse.product_info_monthly(lapse.coverage_snapshot_as_of(t.coverages, month), t.product_codes)
+    snapshot = snapshot or lapse.coverage_snapshot_as_of(t.coverages, month)
+    info = lapse.product_info_monthly(snapshot, t.product_codes)
     overwrite_partitions(info, path, "snapshot_ym", [month])
     cols = [c for c in info.columns]
     return read_partitioned(spark, path, info.select(*[c for c in cols if c != "snapshot_ym"], "snapshot_ym")
@@ -570,7 +625,7 @@ def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | No
                            run_id: str | None = None) -> DataFrame:
     """Store coverage changes by month for ``first..last``; a rerun replaces only those months.
 
-    With ``run_id`` a stopped run resumes from its first unfinished month.
+    A stopped run resumes from its first unfinished month if the tables are still the same.
     """
     from riskloom.plans import lapse
     from riskloom.sources.partitions import month_range, read_partitioned, run_by_parts
@@ -582,7 +637,7 @@ def monthly_change_extract(spark: SparkSession, tables_dir: str, first: int | No
     def build(chunk):
         return lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk))
 
-    run_by_parts(spark, path, "ym", months, build, run_id=run_id)
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id, inputs=_files_state(spark, tables_dir, "coverages"))
     schema = lapse.monthly_change_extract(t.coverages, lo, hi).schema
     return read_partitioned(spark, path, schema).where(F.col("ym").isin(months))
 
@@ -601,7 +656,7 @@ def rider_history_monthly(spark: SparkSession, tables_dir: str, first: int | Non
     def build(chunk):
         return lapse.rider_history_monthly(lapse.monthly_change_extract(t.coverages, min(chunk), max(chunk)))
 
-    run_by_parts(spark, path, "ym", months, build, run_id=run_id)
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id, inputs=_files_state(spark, tables_dir, "coverages"))
     out = lapse.rider_history_monthly(lapse.monthly_change_extract(t.coverages, lo, hi))
     stored_schema = out.select(*[c for c in out.columns if c != "ym"], "ym").schema
     return read_partitioned(spark, path, stored_schema).where(F.col("ym").isin(months)).select(*out.columns)
@@ -622,25 +677,53 @@ def lapse_month_backfill(spark: SparkSession, tables_dir: str, first: int | None
     first, last = first or lo, last or hi
     as_of = as_of or last
     root = _store(spark, "lapse_backfill", tables_dir, out_dir)
-    coverage_snapshot_as_of(spark, tables_dir, as_of, os.path.join(root, "coverage_snapshot"))
-    product_info_monthly(spark, tables_dir, as_of, os.path.join(root, "product_info"))
+    snapshot = coverage_snapshot_as_of(spark, tables_dir, as_of, os.path.join(root, "coverage_snapshot"))
+    product_info_monthly(spark, tables_dir, as_of, os.path.join(root, "product_info"), snapshot)
     monthly_change_extract(spark, tables_dir, first, last, os.path.join(root, "monthly_change_extract"),
                            run_id)
     return rider_history_monthly(spark, tables_dir, first, last, os.path.join(root, "rider_history"), run_id)
 
 
+def lapse_training_panel(spark: SparkSession, tables_dir: str, first: int | None = None, last: int | None = None,
+                         horizon: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Store, by month, each policy in force with its riders, cover and age, and whether it lapses within ``horizon`` months.
+
+    Months without changes, and those too recent for their outcome to be known, are left out.
+    """
+    from riskloom.functions.columns import month_key
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import read_partitioned, run_by_parts
+    t = _t(spark, tables_dir)
+    present = sorted(r["ym"] for r in t.coverages.select(month_key("datime").alias("ym")).distinct().collect())
+    months = [m for m in present if lapse.month_number(m) + horizon <= lapse.month_number(present[-1])
+              and (first is None or m >= first) and (last is None or m <= last)]
+    path = _store(spark, f"lapse_training_panel_{horizon}", tables_dir, out_dir)
+
+    def build(chunk):
+        return lapse.lapse_training_panel(t.coverages, t.policies, chunk, horizon)
+
+    run_by_parts(spark, path, "ym", months, build, parts_per_job=60, inputs=_files_state(spark, tables_dir, "coverages", "policies"))
+    out = lapse.lapse_training_panel(t.coverages, t.policies, [200001], horizon)
+    stored_schema = out.select(*[c for c in out.columns if c != "ym"], "ym").schema
+    return read_partitioned(spark, path, stored_schema).where(F.col("ym").isin(months)).select(*out.columns)
+
+
 def agent_month_claim_files(spark: SparkSession, tables_dir: str, months: list[int] | None = None,
                             out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Store agent-month claim counts one partition per event month, replacing only processed months."""
-    from riskloom.operators.reuse import reuse
+    from riskloom.functions.columns import month_key
     from riskloom.sources.partitions import read_partitioned, run_by_parts
     t = _t(spark, tables_dir)
-    claims = reuse(uw.agent_month_claims(_base(t), _labels(t)))
-    if months is None:
-        months = sorted(r["ym"] for r in claims.select("ym").distinct().collect())
-    path = _store(spark, "agent_month_claims", tables_dir, out_dir)
-    run_by_parts(spark, path, "ym", months, lambda chunk: claims, run_id=run_id)
-    schema = claims.select("agent_code", "claims", "ym").schema
+    months = _proposal_months(t) if months is None else months
+    state = _files_state(spark, tables_dir, "proposals", "lives", "applicants", "claims", "policies")
+    path = _store(spark, f"agent_month_claims/{state}", tables_dir, out_dir)
+
+    def build(chunk):
+        return uw.agent_month_claims(_base(t).where(F.col("ym").isin(chunk)), _labels(t).where(month_key("eventdate").isin(chunk)))
+
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id, parts_per_job=60,
+                 inputs=state)
+    schema = build([]).select("agent_code", "claims", "ym").schema
     return read_partitioned(spark, path, schema).select("agent_code", "ym", "claims")
 
 
@@ -648,21 +731,19 @@ def incremental_model_table_refresh(spark: SparkSession, tables_dir: str, months
                                     store: str | None = None, run_id: str | None = None) -> DataFrame:
     """Replace the stored model-table rows of ``months`` with freshly computed rows.
 
-    Months are processed in chunks and recorded as finished, so with a ``run_id`` a
-    stopped run resumes; months not listed keep their stored rows. The default store is
-    a new, empty table, so listing every month rebuilds the whole model table.
+    Only lives proposed in these months get features. Months are processed in chunks and
+    recorded as finished, so a stopped run resumes; months not listed keep their stored rows.
+    The default store belongs to the present input files; without ``months`` all are replaced.
     """
-    from riskloom.operators.reuse import reuse
-    from riskloom.session import fresh_dir
     from riskloom.sources.partitions import read_partitioned, run_by_parts
-    fresh = reuse(underwriting_model_table(spark, tables_dir))
-    if months is None:
-        months = sorted(r["ym"] for r in fresh.select("ym").distinct().collect())
-    path = store or fresh_dir(spark, "model_table_store")
-    run_by_parts(spark, path, "ym", months, lambda chunk: fresh, run_id=run_id)
-    cols = fresh.columns
-    schema = fresh.select(*[c for c in cols if c != "ym"], "ym").schema
-    return read_partitioned(spark, path, schema).select(*cols)
+    inputs = _inputs(spark, tables_dir)
+    months = _proposal_months(_t(spark, tables_dir)) if months is None else months
+    state = _inputs_state(spark, tables_dir)
+    path = _store(spark, f"model_table_store/{state}", tables_dir, store)
+    run_by_parts(spark, path, "ym", months, lambda chunk: mt.underwriting_model_table(inputs, chunk), run_id=run_id,
+                 parts_per_job=60, inputs=state)
+    schema = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in mt.MODEL_TYPES.items())).schema
+    return read_partitioned(spark, path, schema).select(*mt.MODEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams

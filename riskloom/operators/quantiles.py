@@ -23,11 +23,8 @@ def group_positions(df: DataFrame, groups: Sequence[str], value: str, tiebreak:
     ``tiebreak`` columns split runs of equal values across ranges, so one very common
     value does not land in a single task.
     """
-    order = [*groups, value, *tiebreak]
-    ranked = exact_positions(df.where(F.col(value).isNotNull()), order).drop("n_rows")
-    starts = ranked.groupBy(*groups).agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    return (ranked.join(starts, list(groups), "inner")
-            .withColumn("_idx", F.col("position") - F.col("_start")).drop("_start", "position"))
+    return exact_positions(df.where(F.col(value).isNotNull()), [value, *tiebreak], position="_idx", total="_n",
+                           groups=groups)
 
 
 def quantile_aggs(value: str, probs: dict[str, float]) -> list:

@@ -11,33 +11,44 @@ from riskloom.operators.reuse import reuse
 from riskloom.session import ensure_checkpoint_dir, storage_root
 
 
+def placed_in_ranges(df: DataFrame, order: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort the rows by ``order`` and keep them, with ``_range`` and their ``_id``, which
+    counts up within the range.
+
+    Ranges are cut anew whenever a plan runs, so the rows are checkpointed before they are counted.
+    """
+    ensure_checkpoint_dir(df.sparkSession, storage_root(df.sparkSession))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # The id holds the partition in its upper bits and counts the partition's rows in the lower 33.
+    return reuse(ranged.withColumn("_id", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_id", 33))
+
+
 def exact_positions(df: DataFrame, order: Sequence[str], num_partitions: int | None = None,
-                    position: str = "position", total: str = "n_rows") -> DataFrame:
+                    position: str = "position", total: str = "n_rows", groups: Sequence[str] = ()) -> DataFrame:
     """Add the 0-based position of every row under ascending ``order`` (nulls first) and the row count.
 
+    With ``groups``, both are those within the row's group; rows with a null group are dropped.
+
     Spark range-partitions and sorts the rows by the full ordering tuple, so one very common
     score is still split by the tiebreak columns. The sorted rows are checkpointed once, with
     their partition and place in it; the partitions' row counts then become offsets and are
     broadcast (one row per partition). ``order`` must be total (end with unique key columns)
     for positions to be exact.
     """
-    # Ranges are cut anew whenever the plan runs, so the rows must be kept before they are counted.
-    ensure_checkpoint_dir(df.sparkSession, storage_root(df.sparkSession))
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    # The id holds the partition in its upper bits and counts the partition's rows in the lower 33.
-    placed = reuse(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_range", F.shiftright("_id", 33))
-    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    everything = Window.partitionBy(F.lit(0))
+    placed = placed_in_ranges(df, [*groups, *order], num_partitions)
+    # A group's rows in a range follow each other.
+    counts = placed.groupBy("_range", *groups).agg(F.count(F.lit(1)).alias("_size"), F.min("_id").alias("_first"))
+    everything = Window.partitionBy(*(groups or [F.lit(0)]))
     earlier = everything.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_range",
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        "_range", *groups,
+        (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
         F.sum("_size").over(everything).alias(total))
-    return (placed.join(F.broadcast(offsets), "_range")
-            .withColumn(position, F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    # One row per range is small whatever the data; how many groups there are is for Spark to check.
+    return (placed.join(offsets if groups else F.broadcast(offsets), ["_range", *groups])
+            .withColumn(position, F.col("_offset") + F.col("_id"))
             .drop("_range", "_id", "_offset"))
 
 

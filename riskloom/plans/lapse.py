@@ -6,7 +6,7 @@ the months it runs (see :mod:`riskloom.sources.partitions`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import month_key
@@ -90,3 +90,44 @@ def product_info_monthly(snapshot: DataFrame, product_codes: DataFrame) -> DataF
                                  "component_type")
     return snapshot.join(codes, "crtable", "left").select(
         *COVERAGE_COLUMNS, "snapshot_ym", "product_code", "component_type")
+
+
+def month_number(ym: int) -> int:
+    """Months since year 0, for counting with yyyyMM months."""
+    return ym // 100 * 12 + ym % 100 - 1
+
+
+def lapse_training_panel(coverages: DataFrame, policies: DataFrame, months: list[int], horizon: int = 3) -> DataFrame:
+    """Every policy in force at the end of each of ``months``: riders, cover, age, and if it has lapsed ``horizon`` months on.
+
+    A cover's state lasts from the month of a change to that of the next. These spans are computed
+    once for all months; each is then counted in the months it covers, and in those whose outcome
+    it decides.
+    """
+    number = F.year("datime") * 12 + F.month("datime") - 1
+    asked = F.array(*[F.lit(month_number(m)) for m in months])
+    end = month_number(max(months)) + horizon + 1
+    upto = coverages.where(F.col("datime") < month_start_literal(end // 12 * 100 + end % 12 + 1))
+    changes = latest_per_key(upto.select(*COVERAGE_COLUMNS, number.alias("since")), [*COVERAGE_KEY, "since"], change_order())
+    following = F.lead("since").over(Window.partitionBy(*COVERAGE_KEY).orderBy("since"))
+    spans = changes.withColumn("until", F.coalesce(following, F.lit(end)))
+
+    main = (F.col("life") == 1) & (F.col("coverage") == 1)
+    now = F.filter(asked, lambda m: (m >= F.col("since")) & (m < F.col("until")))
+    decided = F.filter(asked, lambda m: main & (F.col("statcode") == "LA") & (m + horizon >= F.col("since")) & (m + horizon < F.col("until")))
+    counted = F.concat(F.transform(now, lambda m: F.struct(m.alias("month"), F.lit(False).alias("outcome"))),
+                       F.transform(decided, lambda m: F.struct(m.alias("month"), F.lit(True).alias("outcome"))))
+    rows = spans.select("policyid", "statcode", "sumins", "rider_flag", main.alias("main"), rider_type().alias("type"),
+                        F.explode(counted).alias("at")).select("*", "at.*")
+    state, in_force = ~F.col("outcome"), F.col("statcode") == "IF"
+    families = [F.coalesce(F.sum(F.when(state & (F.col("type") == family), F.col("rider_flag"))), F.lit(0)).cast("bigint").alias(family)
+                for family in RIDER_FAMILY_COLUMNS]
+    held = rows.groupBy("policyid", "month").agg(
+        F.max(state & F.col("main") & in_force).alias("in_force"), *families,
+        F.coalesce(F.sum(F.when(state & in_force, F.col("sumins"))), F.lit(0.0)).alias("sumins"),
+        F.max(F.col("outcome").cast("int")).alias("lapsed")).where("in_force")
+    issued = policies.select("policyid", (F.year("issue_date") * 12 + F.month("issue_date") - 1).alias("issued"))
+    ym = F.floor(F.col("month") / 12) * 100 + F.col("month") % 12 + 1
+    return held.join(issued, "policyid", "left").select(
+        ym.cast("int").alias("ym"), "policyid", *RIDER_FAMILY_COLUMNS, "sumins",
+        (F.col("month") - F.col("issued")).cast("int").alias("policy_months"), "lapsed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,15 @@ from riskloom.plans import underwriting as uw
 
 KEY = uw.KEY
 
-MODEL_COLUMNS = [
-    "proposal_number", "life_seq", "proposal_date", "uw_decision", "label1", "frequence",
-    "total_premium", "ape", "height", "weight", "average_income", "gender", "married_status",
-    "is_po", "ym", "total_sa", "daily_alcohol_consumption", "l12m_smoked", "avg_daily_cig",
-    "impairments_count", "attended_age", "bmi", "ds_ps_ismedci", "agsale_pol_bad",
-    "agsale_risk_score", "manually_uab", "productline_risk_score", "job_historical_riskscore"]
+MODEL_TYPES = {
+    "proposal_number": "bigint", "life_seq": "bigint", "proposal_date": "timestamp_ntz", "uw_decision": "string",
+    "label1": "int", "frequence": "int", "total_premium": "double", "ape": "double", "height": "double",
+    "weight": "double", "average_income": "double", "gender": "string", "married_status": "string", "is_po": "int",
+    "ym": "int", "total_sa": "double", "daily_alcohol_consumption": "double", "l12m_smoked": "int",
+    "avg_daily_cig": "int", "impairments_count": "bigint", "attended_age": "bigint", "bmi": "double",
+    "ds_ps_ismedci": "int", "agsale_pol_bad": "double", "agsale_risk_score": "bigint", "manually_uab": "double",
+    "productline_risk_score": "bigint", "job_historical_riskscore": "bigint"}
+MODEL_COLUMNS = list(MODEL_TYPES)
 
 # Marital status texts that mean the status is not known.
 UNKNOWN_MARITAL = ("", " ", "U", "DD")
@@ -50,9 +54,13 @@ class UnderwritingInputs:
         return cls(**{name: tables[name] for name in cls.__dataclass_fields__})
 
 
-def raw_features(inp: UnderwritingInputs) -> DataFrame:
-    """Every model-table feature per kept life, before cleaning (nulls as the features give them)."""
-    base = reuse(uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants))
+def raw_features(inp: UnderwritingInputs, months: Sequence[int] | None = None) -> DataFrame:
+    """Every model-table feature per kept life, before cleaning (nulls as the features give them).
+
+    With ``months`` (yyyyMM) only lives proposed then get features; the histories behind them stay whole.
+    """
+    base = uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants)
+    base = reuse(base if months is None else base.where(F.col("ym").isin(list(months))))
     labels = reuse(uw.claim_labels(inp.claims, inp.policies))
     covers = reuse(uw.component_rows(base, inp.components, inp.product_codes))
     client = (uw.client_claim_labels(labels).select(F.col("la_num").alias("client_code"), "label1"))
@@ -100,10 +108,10 @@ def clean_features(raw: DataFrame) -> DataFrame:
     return cleaned.na.fill(fills).select(*MODEL_COLUMNS)
 
 
-def model_features_before_drop(inp: UnderwritingInputs) -> DataFrame:
-    return clean_features(raw_features(inp))
+def model_features_before_drop(inp: UnderwritingInputs, months: Sequence[int] | None = None) -> DataFrame:
+    return clean_features(raw_features(inp, months))
 
 
-def underwriting_model_table(inp: UnderwritingInputs) -> DataFrame:
+def underwriting_model_table(inp: UnderwritingInputs, months: Sequence[int] | None = None) -> DataFrame:
     """One cleaned feature row per insured life; rows still holding a null are dropped."""
-    return model_features_before_drop(inp).na.drop(how="any")
+    return model_features_before_drop(inp, months).na.drop(how="any")

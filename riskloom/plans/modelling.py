@@ -157,22 +157,24 @@ def feature_importance(spark: SparkSession, model: PipelineModel, top: int = 20)
 
 def one_hot_positions(model_table: DataFrame, window: tuple[str, str] = TRAIN_WINDOW) -> DataFrame:
     """Per (row, categorical feature): the text value, its vocabulary position (null if unseen)
-    and the vocabulary size, vocabularies learned from the training window in byte order."""
-    long = with_category_text(model_table).select(
-        *KEY, "proposal_date",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}_text").alias("value_text"))
-                            for c in CATEGORICAL])).alias("kv")).select(*KEY, "proposal_date", "kv.*")
-    vocab = (long.where(in_window("proposal_date", window) & F.col("value_text").isNotNull())
-             .select("feature", "value_text").distinct())
-    per_feature = Window.partitionBy("feature")
-    vocab = vocab.select("feature", "value_text",
-                         (F.row_number().over(per_feature.orderBy("value_text")) - 1).cast("int").alias("position"),
-                         F.count(F.lit(1)).over(per_feature).cast("int").alias("vocabulary_size"))
-    sizes = vocab.select("feature", "vocabulary_size").distinct()
-    return (long.join(vocab.drop("vocabulary_size"), ["feature", "value_text"], "left")
-            .join(sizes, "feature", "left")
-            .select(*KEY, "feature", "value_text", "position",
-                    F.coalesce("vocabulary_size", F.lit(0)).cast("int").alias("vocabulary_size")))
+    and the vocabulary size, vocabularies learned from the training window in byte order.
+
+    A vocabulary has one entry per column of the encoded model, so it is held as a literal map and
+    the rows are not shuffled.
+    """
+    def entries(rows: DataFrame, about) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}_text").alias("value_text"), *about(c)) for c in CATEGORICAL]
+        return with_category_text(rows).select(*KEY, F.explode(F.array(*pairs)).alias("kv")).select(*KEY, "kv.*")
+
+    seen = entries(training_rows(model_table, window), lambda c: []).where("value_text is not null")
+    words: dict[str, list[str]] = {c: [] for c in CATEGORICAL}
+    for row in seen.select("feature", "value_text").distinct().orderBy("feature", "value_text").collect():
+        words[row["feature"]].append(row["value_text"])
+
+    def place(c: str) -> list:
+        known = F.create_map(*[F.lit(x) for i, word in enumerate(words[c]) for x in (word, i)]).cast("map<string,int>")
+        return [F.try_element_at(known, F.col(f"{c}_text")).alias("position"), F.lit(len(words[c])).alias("vocabulary_size")]
+    return entries(model_table, place)
 
 
 # ---------------------------------------------------------------- cross-validation

@@ -184,14 +184,15 @@ def box_stats(model: DataFrame, value: str = "agsale_risk_score", low: float = 3
     ranked = group_positions(rows, ["slice", "label1"], "v", KEY)
     quart = ranked.groupBy("slice", "label1").agg(
         F.count(F.lit(1)).alias("rows"), *quantile_aggs("v", {"q1": 0.25, "median": 0.5, "q3": 0.75}))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
+    # Two slices by two labels: these tables have four rows, and no group's rows need to meet for the joins.
+    quart = F.broadcast(quart.withColumn("iqr", F.col("q3") - F.col("q1")))
     j = rows.join(quart, ["slice", "label1"], "inner")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = j.groupBy("slice", "label1").agg(
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_high"))
-    k = j.join(whiskers, ["slice", "label1"], "inner")
+    k = j.join(F.broadcast(whiskers), ["slice", "label1"], "inner")
     outliers = k.groupBy("slice", "label1").agg(
         F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers"))
     return (quart.join(whiskers, ["slice", "label1"]).join(outliers, ["slice", "label1"])

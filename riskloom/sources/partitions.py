@@ -10,6 +10,7 @@ same table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterable, Sequence
 
@@ -58,6 +59,12 @@ def finished_parts(spark: SparkSession, path: str, run_id: str) -> set[str]:
     return {r["part"] for r in rows}
 
 
+def open_run(spark: SparkSession, path: str, job: str) -> str:
+    """The run of ``job`` that was stopped, or else a new one."""
+    runs = finished_parts(spark, path, job)
+    return f"{job}/{len(runs)}"
+
+
 def record_finished(spark: SparkSession, path: str, run_id: str, parts: Iterable[str]) -> None:
     rows = [(run_id, str(p)) for p in parts]
     if rows:
@@ -78,6 +85,8 @@ def overwrite_partitions(df: DataFrame, path: str, part_col: str, parts: Sequenc
     chunk = df.where(F.col(part_col).isin(parts))
     seen = Observation(f"parts_{part_col}")
     chunk = chunk.observe(seen, F.collect_set(F.col(part_col)).alias("parts"))
+    # Each part is gathered into few files; Spark splits a part that is large.
+    chunk = chunk.hint("rebalance", F.col(part_col))
     (chunk.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(part_col).parquet(path))
     written = set(seen.get.get("parts") or [])
@@ -91,13 +100,18 @@ def overwrite_partitions(df: DataFrame, path: str, part_col: str, parts: Sequenc
 
 def run_by_parts(spark: SparkSession, path: str, part_col: str, parts: Sequence,
                  build: Callable[[list], DataFrame], run_id: str | None = None,
-                 parts_per_job: int = 12, data_schema: T.StructType | None = None) -> None:
+                 parts_per_job: int = 12, data_schema: T.StructType | None = None, inputs: str | None = None) -> None:
     """Write ``build(chunk)`` for ``parts`` in chunks, recording each finished chunk.
 
     With a ``run_id`` that already finished some chunks (a stopped run resumed), those
-    are skipped; without one every chunk is written. Either way the table ends as one
-    clean run would leave it.
+    are skipped. Without one, ``inputs`` may tell which state of the input tables is read:
+    a stopped run over the same parts and inputs is then resumed, and after a completed one
+    everything is written anew. Either way the table ends as one clean run would leave it.
     """
+    job = None
+    if run_id is None and inputs is not None:
+        job = hashlib.sha256(repr((list(parts), inputs)).encode()).hexdigest()
+        run_id = open_run(spark, path, job)
     done = finished_parts(spark, path, run_id) if run_id else set()
     todo = [p for p in parts if str(p) not in done]
     for i in range(0, len(todo), parts_per_job):
@@ -105,6 +119,8 @@ def run_by_parts(spark: SparkSession, path: str, part_col: str, parts: Sequence,
         overwrite_partitions(build(chunk), path, part_col, chunk, data_schema)
         if run_id:
             record_finished(spark, path, run_id, chunk)
+    if job:
+        record_finished(spark, path, job, [run_id])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.latest import latest_per_key
+from riskloom.sources.tables import file_list
 
 BATCH_COLUMN = "batch"
 
@@ -38,6 +40,30 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def state_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
+    """Folders for the stored keys and the checkpoint of a stream from ``source``.
+
+    The files that a stream has read are remembered. New ones only add to it; if one was replaced
+    or removed, its records can't be taken out of the state again, so a new state is begun.
+    """
+    log = os.path.join(root, "sources")
+    present = file_list(spark, source)
+    known = spark.createDataFrame([], T.StructType([*present.schema.fields, T.StructField("generation", T.LongType())]))
+    try:
+        known = spark.read.schema(known.schema).parquet(log)
+    except AnalysisException as exc:  # nothing was read before
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    generation = known.agg(F.max("generation")).first()[0] or 0
+    known = known.where(F.col("generation") == generation).drop("generation")
+    if not known.join(present, present.columns, "left_anti").isEmpty():
+        generation += 1
+        known = known.limit(0)
+    added = present.join(known, present.columns, "left_anti").withColumn("generation", F.lit(generation).cast("long"))
+    added.write.mode("append").parquet(log)
+    return os.path.join(root, f"state-{generation}"), os.path.join(root, f"checkpoint-{generation}")
+
+
 def run_keyed_aggregation(updates: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                           store: str, checkpoint: str) -> None:
     """Run the stream to the end of the available input, keeping ``aggs`` per key.

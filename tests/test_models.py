@@ -123,3 +123,35 @@ def test_forest_reports_hold_their_invariants(spark, small_tables):
     top = jobs.forest_feature_importance(spark, small_tables).toPandas()
     assert top["rank"].tolist() == list(range(1, 21)) and (top["importance"] >= 0).all()
     assert top["importance"].is_monotonic_decreasing
+
+
+def test_scores_follow_the_tables(spark, small_tables, scratch):
+    import shutil
+
+    import pytest
+    folder = os.path.join(scratch, "tables")
+    shutil.copytree(small_tables, folder, copy_function=shutil.copyfile)
+    first = jobs.forest_batch_scoring(spark, folder).count()
+    path = os.path.join(folder, "proposals.parquet")
+    spark.read.parquet(path).where("proposal_id % 3 > 0").coalesce(1).write.parquet(os.path.join(scratch, "fewer"))
+    part = next(n for n in os.listdir(os.path.join(scratch, "fewer")) if n.endswith(".parquet"))
+    shutil.copyfile(os.path.join(scratch, "fewer", part), path)
+    table = jobs.underwriting_model_table(spark, folder)
+    assert jobs.forest_batch_scoring(spark, folder).count() == ml.test_rows(table).count() < first
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.forest_batch_scoring(spark, os.path.join(scratch, "missing"))
+
+
+def test_current_applicants_are_placed_on_the_holdout_scale(spark, small_tables):
+    rows = jobs.score_current_applicants(spark, small_tables).toPandas()
+    base = jobs.proposal_life_base(spark, small_tables).where("proposal_date >= '2019-06-01'")
+    assert len(rows) == base.count() and not rows.duplicated(ml.KEY).any()
+    edges = {r["decile"]: r["proba_min"] for r in jobs.holdout_decile_report(spark, small_tables).collect()}
+    for r in rows.itertuples():
+        if r.scorable:
+            assert r.decile == max([1, *(d for d, least in edges.items() if least <= r.risk_pct)])
+        else:
+            assert r.risk_pct != r.risk_pct and r.decile != r.decile
+    later = jobs.score_current_applicants(spark, small_tables, "2019-09-01").toPandas()
+    both = later.merge(rows, on=ml.KEY)
+    assert len(both) == len(later) and both["risk_pct_x"].equals(both["risk_pct_y"])

@@ -131,3 +131,73 @@ def test_latest_partition_and_month_reads(spark, scratch):
     assert [r["v"] for r in read_latest_partition(spark, path, schema).collect()] == [3]
     got = sorted(r["v"] for r in read_months(spark, path, schema, 201902, 201903, "snapshot_ym").collect())
     assert got == [2, 3]
+
+
+def test_text_export_gives_back_every_value(spark, scratch):
+    import datetime as dt
+    # Made-up values that text formats tend to lose.
+    texts = [None, "", " ", "\\N", "\\", "\\\\n", "a\tb", "line\nbreak\r\n", '"quoted"', "'", "null", "Bắc Ninh ", "\0", "#x", ","]
+    numbers = [None, 0.1 + 0.2, -0.0, 1e300, float("inf"), 5e-324]
+    rows = [(i, t, numbers[i % len(numbers)], dt.datetime(2019, 1, 1, 0, 0, 0, i)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, text string, x double, at timestamp_ntz")
+    path = os.path.join(scratch, "tsv")
+    write_delimited(df, path)
+    assert sorted(read_delimited(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def test_exported_model_table_reads_back_unchanged(spark, small_tables, scratch):
+    back = jobs.model_table_from_export(spark, small_tables, scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "parquet"))
+    assert back.drop("split").schema == stored.schema
+    assert sorted(back.drop("split").collect()) == sorted(stored.collect())
+    assert {r["split"] for r in back.select("split").distinct().collect()} <= {"train", "test", "other"}
+
+
+def test_stopped_run_resumes_and_completed_run_starts_over(spark, scratch):
+    import pytest
+    path = os.path.join(scratch, "t")
+    rows = _rows(spark, [(1, 201901), (2, 201902), (3, 201903)])
+    months, calls = [201901, 201902, 201903], []
+
+    def build(chunk):
+        calls.append(chunk[0])
+        if calls == [201901, 201902]:
+            raise RuntimeError("stopped")
+        return rows
+    with pytest.raises(RuntimeError):
+        run_by_parts(spark, path, "ym", months, build, parts_per_job=1, inputs="a")
+    for _ in range(2):
+        run_by_parts(spark, path, "ym", months, build, parts_per_job=1, inputs="a")
+    assert calls == [201901, 201902, 201902, 201903, 201901, 201902, 201903]
+    assert _stored(spark, path) == [(201901, 1), (201902, 2), (201903, 3)]
+
+
+def test_lapse_panel_matches_snapshots(spark, small_tables, scratch):
+    from riskloom.plans import lapse
+    from riskloom.sources.tables import Tables
+    t = Tables(spark, small_tables)
+    panel = jobs.lapse_training_panel(spark, small_tables, out_dir=scratch).toPandas()
+    assert not panel.duplicated(["ym", "policyid"]).any()
+    issued = {r["policyid"]: r["issue_date"] for r in t.policies.collect()}
+    months = sorted(panel["ym"].unique())
+    for ym in (months[0], months[len(months) // 2], months[-1]):
+        later = lapse.month_number(int(ym)) + 3
+        now = lapse.coverage_snapshot_as_of(t.coverages, int(ym)).collect()
+        then = {r["policyid"]: r["statcode"] for r in lapse.coverage_snapshot_as_of(t.coverages, later // 12 * 100 + later % 12 + 1).collect()
+                if r["life"] == r["coverage"] == 1}
+        want = {}
+        for r in now:
+            if r["life"] == r["coverage"] == 1 and r["statcode"] == "IF":
+                date = issued.get(r["policyid"])
+                age = None if date is None else (int(ym) // 100 - date.year) * 12 + int(ym) % 100 - date.month
+                want[r["policyid"]] = [0, 0, 0, 0, 0.0, age, int(then.get(r["policyid"]) == "LA")]
+        for r in now:
+            if r["policyid"] in want:
+                family = lapse.RIDER_FAMILIES.get(r["crtable"])
+                if family:
+                    want[r["policyid"]][lapse.RIDER_FAMILY_COLUMNS.index(family)] += r["rider_flag"]
+                if r["statcode"] == "IF":
+                    want[r["policyid"]][4] += r["sumins"] or 0.0
+        got = {r.policyid: [r.accident_r, r.ci_r, r.health_r, r.term_r, r.sumins, None if r.policy_months != r.policy_months else r.policy_months, r.lapsed]
+               for r in panel[panel["ym"] == ym].itertuples()}
+        assert got == want

@@ -78,3 +78,14 @@ def test_client_label_stream_resumes_without_double_counting(spark, small_tables
     again = client_label_stream(spark, flat, t.policies, root)
     want = jobs.client_claim_labels(spark, small_tables)
     assert sorted(out.collect()) == sorted(want.collect()) == sorted(again.collect())
+
+
+def test_replaced_file_starts_the_state_anew(spark, small_tables, scratch):
+    claims = Tables(spark, small_tables).claims
+    source, root = os.path.join(scratch, "claims"), os.path.join(scratch, "state")
+    policies = Tables(spark, small_tables).policies
+    claims.where("polno % 2 = 0").coalesce(1).write.parquet(source)
+    client_label_stream(spark, source, policies, root)
+    claims.coalesce(1).write.mode("overwrite").parquet(source)
+    out = client_label_stream(spark, source, policies, root)
+    assert sorted(out.collect()) == sorted(jobs.client_claim_labels(spark, small_tables).collect())
