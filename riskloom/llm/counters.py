@@ -14,6 +14,14 @@ BLOCK = 1 << 14
 COUNTERS = "block int, counters binary"
 
 
+def packed(block: np.ndarray, kind: np.dtype) -> bytes:
+    return bytes([kind.itemsize]) + zlib.compress(block.astype(kind).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data[1:]), f"u{data[0]}")
+
+
 def counter_rows(counts: np.ndarray) -> list[pa.Array]:
     """``block`` and ``counters`` of a table of counts: blocks of zeros are left out, the others
     are in the narrowest type that holds them, whose width is their first byte, and compressed."""
@@ -22,21 +30,24 @@ def counter_rows(counts: np.ndarray) -> list[pa.Array]:
         if block.any():
             kind = np.min_scalar_type(int(block.max()))
             blocks.append(i)
-            data.append(bytes([kind.itemsize]) + zlib.compress(block.astype(kind).tobytes(), 1))
+            data.append(packed(block, kind))
     return [pa.array(blocks, pa.int32()), pa.array(data, pa.binary())]
 
 
 def summed(rows: DataFrame, length: int) -> np.ndarray:
-    """Sum of the tables in ``rows`` (block, counters), ``length`` counters whatever was counted."""
+    """Sum of the tables in ``rows`` (block, counters), ``length`` counters whatever was counted.
+
+    The sums reach the driver packed and are held in the narrowest type for all of them.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, data in zip(batch.column("block").to_pylist(), batch.column("counters")):
-                data = data.as_py()
-                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                sums[block] = sums.get(block, 0) + unpacked(data.as_py()).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([packed(x, np.min_scalar_type(int(x.max()))) for x in sums.values()], pa.binary())],
                                          names=["block", "counters"])
-    total = np.zeros((length // BLOCK, BLOCK), np.int64)
-    for row in rows.select("block", "counters").repartition("block").mapInArrow(add, COUNTERS).collect():
-        total[row["block"]] = np.frombuffer(row["counters"], np.int64)
+    found = rows.select("block", "counters").repartition("block").mapInArrow(add, COUNTERS).collect()
+    total = np.zeros((length // BLOCK, BLOCK), f"u{max((row['counters'][0] for row in found), default=1)}")
+    for row in found:
+        total[row["block"]] = unpacked(row["counters"])
     return total.ravel()

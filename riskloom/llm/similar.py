@@ -113,7 +113,7 @@ def shared_prefixes(docs: DataFrame, text: str, frequency: np.ndarray, percent:
     counted first, alone; a table of bits then keeps most that occur once from being sent again.
     """
     context = docs.sparkSession.sparkContext
-    order = context.broadcast(frequency.astype(np.min_scalar_type(int(frequency.max()))))
+    order = context.broadcast(frequency)
 
     def early(n: int, count: int) -> np.ndarray:
         # Of two similar sets, the first shared shingle stands in this part of at least one.

@@ -75,7 +75,7 @@ def telling_sequences(sample: DataFrame, most: int) -> np.ndarray:
             for toxic, codes in zip(batch.column(1).to_pylist(), sequence_codes(batch.column(0))):
                 counts[int(toxic == 1)][np.unique(codes)] += 1
         yield pa.RecordBatch.from_arrays(counter_rows(counts.ravel()), names=["block", "counters"])
-    clean, toxic = summed(sample.select("text", "toxic").mapInArrow(count, COUNTERS), max(2 * size, BLOCK)).reshape(2, size)
+    clean, toxic = summed(sample.select("text", "toxic").mapInArrow(count, COUNTERS), max(2 * size, BLOCK)).astype(np.int64).reshape(2, size)
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     p, q = (toxic + 0.5) / (totals.get(1, 0) + 1), (clean + 0.5) / (totals.get(0, 0) + 1)
     # Difference of the two shares in units of its standard error.
