@@ -40,8 +40,11 @@ DISGUISE = re.compile(
     rf"|(?P<digit>\b(?:{_DIGIT})\b(?:[\s-](?=(?:{_DIGIT})\b))?)"
     r"|(?P<letter>[Ͱ-ӿԀ-ԯ！-～])", re.IGNORECASE)
 
-FOREIGN = re.compile("[Ͱ-ӿԀ-ԯ！-～]")
-DOT = re.compile(r"\bdot\b")
+# Where case is ignored, İ and ı also match an i, and ſ an s.
+FOREIGN = re.compile("[İıſͰ-ӿԀ-ԯ！-～]")
+# Patterns that begin with a fixed word are the fastest to look for.
+DIGIT_WORDS = {w: re.compile(rf"{w}(?<!\w{w})\b") for w in DIGITS}
+SIGN = re.compile(r"[\[({<]\s?at|\bdot\b")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -71,11 +74,11 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def may_be_disguised(text: str) -> bool:
-    """Whether ``text`` holds anything that :data:`DISGUISE` rewrites; cheaper than looking for it."""
+    """False only if :data:`DISGUISE` rewrites nothing in ``text``; cheaper than looking for it."""
     lower = text.lower()
     return (not text.isascii() and bool(FOREIGN.search(text))
-            or "dot" in lower and bool(DOT.search(lower))
-            or not DIGITS.keys().isdisjoint(lower.replace("-", " ").split()))
+            or any(w in lower and word.search(lower) for w, word in DIGIT_WORDS.items())
+            or bool(SIGN.search(lower)))
 
 
 def reveal(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | None:
@@ -88,7 +91,7 @@ def reveal(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | Non
             if new is None:
                 continue
         else:
-            new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or DIGITS[re.match("[a-z]+", piece.lower())[0]]
+            new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or next(d for w, d in DIGITS.items() if re.match(w, piece, re.IGNORECASE))
         out += [text[at:m.start()], new]
         length += m.start() - at
         # Rewritten pieces keep their source span; the text after one is copied again.

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.pii import find_spans, passes_luhn, personal_data, plain_spans
+from riskloom.llm.pii import find_spans, may_be_disguised, passes_luhn, personal_data, plain_spans, reveal
 from riskloom.llm.token_counts import PieceCounter, count_tokens, read_pieces
 from riskloom.llm.urls import RuleIndex, judge_urls, site_rule, split_url, word_rule
 
@@ -35,6 +35,10 @@ def test_plain_finds_equal_the_patterns(text):
 
 @pytest.mark.parametrize("text, kind, found", [  # made-up identifiers
     ("write to bob (at) mail dot example dot com today", "email", "bob (at) mail dot example dot com"),
+    ("write to bob (at) example.com today", "email", "bob (at) example.com"),
+    ("write to bob [at] example.com today", "email", "bob [at] example.com"),
+    ("host one.two.three.four is down", "ip", "one.two.three.four"),
+    ("host (fıve).two.three.four, fıve.two.three.four", "ip", "fıve.two.three.four"),
     ("write to bоb@exаmple.com today", "email", "bоb@exаmple.com"),
     ("call plus one five five five zero one zero zero two two now", "phone", "plus one five five five zero one zero zero two two"),
     ("４111 1111 1111 1111", "card", "４111 1111 1111 1111"),
@@ -43,6 +47,12 @@ def test_disguised_finds_map_back_to_the_source(text, kind, found):
     assert [(k, text[s:e], d) for k, s, e, d in find_spans(text)] == [(kind, found, True)]
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(["a", " ", "(", "]", "<", "at", "AT", "dot", "Dot", "one", "ſix", "NİNE", "plus", "-", ".", "о", "４", "é", "\n"]), max_size=8).map("".join))
+def test_every_disguise_is_looked_for(text):
+    assert may_be_disguised(text) or reveal(text) is None
+
+
 def test_neutral_texts_hold_nothing():
     for text in ("We met at noon. One of two dots.", "look at example.com", "Привет, как дела", None, "", "1" * 100_000, "a" * 100_000):
         assert find_spans(text) == []
