@@ -112,8 +112,8 @@ def reveal(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | Non
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All identifiers as (kind, start, end, disguised), by kind, then start; a null text has none.
 
-    Positions are in code points, the end exclusive. A disguised one that overlaps a plain one
-    of its kind is left out.
+    Positions are in code points, the end exclusive. A disguised one is left out only if a
+    plain one of its kind covers it wholly; one that reaches further is given beside the plain one.
     """
     if not text:
         return []
@@ -123,7 +123,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     if revealed:
         for kind, *span in plain_spans(revealed[0]):
             start, end = revealed[1](*span)
-            if not any(k == kind and s < end and start < e for k, s, e in plain):
+            if not any(k == kind and s <= start and end <= e for k, s, e in plain):
                 found.append((kind, start, end, True))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -47,6 +47,16 @@ def test_disguised_finds_map_back_to_the_source(text, kind, found):
     assert [(k, text[s:e], d) for k, s, e, d in find_spans(text)] == [(kind, found, True)]
 
 
+@pytest.mark.parametrize("text, plain", [  # made-up addresses
+    ("jоhn@example.com", "hn@example.com"), ("john dot smith@example.com", "smith@example.com"),
+    ("bob@mail.example dot com", "bob@mail.example"),
+])
+def test_a_disguise_that_reaches_beyond_a_plain_find_is_kept(text, plain):
+    found = [(f"see {text} now"[s:e], d) for _, s, e, d in find_spans(f"see {text} now")]
+    assert sorted(found) == sorted([(plain, False), (text, True)])
+    assert [d for *_, d in find_spans("see bob@example.com or (at) noon")] == [False]
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(["a", " ", "(", "]", "<", "at", "AT", "dot", "Dot", "one", "ſix", "NİNE", "plus", "-", ".", "о", "４", "é", "\n"]), max_size=8).map("".join))
 def test_every_disguise_is_looked_for(text):
