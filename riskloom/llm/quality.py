@@ -1,9 +1,10 @@
 """Rule-based quality filtering whose cutoffs come with a guarantee on good documents.
 
 Each rule compares one figure of a text with a cutoff. Cutoffs are chosen on labelled
-documents, separately for each language: a cutoff is allowed if the exact binomial upper bound
-on the share of good documents it rejects stays within the rule's part of the tolerated rate.
-The confidence is divided by the number of tests, so all chosen cutoffs hold at once.
+documents, separately for each language: cutoffs are allowed if the exact binomial upper bound
+on the share of good documents they reject stays within the tolerated rate. They are tested
+together, in a fixed order from lax to strict. Each test's rejections contain those of the one
+before, so the first cutoffs that lose too much end the order, and one test's risk covers it all.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ CUTOFFS = {
     "long_words": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0),
     "upper_ratio": (0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9),
 }
+#: Part of the risk that is kept for testing each rule by itself, which helps where one rule
+#: loses too many good documents for a joint test.
+ALONE = 0.15
 #: Languages with cutoffs of their own; all others share one set.
 LANGUAGES = ("de", "en", "es", "fr")
 
@@ -113,25 +117,59 @@ def choose_cutoffs(figures: DataFrame, labels: DataFrame, *, key: str = "doc_id"
     """One row per stratum: ``stratum`` and ``cutoffs``, a map from rule to cutoff.
 
     With a chance of at least 1 - ``risk``, no stratum loses more than the share ``tolerated``
-    of its good documents to all rules together. Of the allowed cutoffs a rule takes the one
-    that rejects the most labelled bad documents, less the good ones, and the laxest of those.
-    A rule for which the labels prove no cutoff, or reject nothing bad, is left out; documents
+    of its good documents to all rules together. With the defaults that takes 236 good labelled
+    documents in a stratum, if none of them is lost. Of the allowed cutoffs those are taken that
+    reject the most labelled bad documents, less the good ones, and the laxest of those. A
+    stratum for which the labels prove no cutoffs, or reject nothing bad, is left out; documents
     whose label is null do not count.
     """
     cutoffs = cutoffs or CUTOFFS
-    rate, tests = tolerated / len(cutoffs), (len(LANGUAGES) + 1) * sum(map(len, cutoffs.values()))
+    # All cutoffs from lax to strict, the rules in turn. A step is a place in this order.
+    order = sorted((place / len(values), rule, float(c)) for rule, values in cutoffs.items()
+                   for place, c in enumerate(sorted(values, reverse=True)))
+    steps_of = {rule: [i for i, (_, r, _) in enumerate(order) if r == rule] for rule in cutoffs}
     marked = labels.select(F.col(key).alias("key"), F.col(good).alias("good")).where("good is not null")
     rows = figures.where(~F.col("base_failed")).join(marked, "key")
-    tried = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(float(c)).alias("cutoff"), (value > c).alias("rejected"))
-                      for rule, value in ratios().items() for c in cutoffs.get(rule, ())])
-    counts = (rows.select("stratum", "good", F.explode(tried).alias("t")).groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.count_if(F.col("good") == 1).alias("n"),
-                   F.count_if((F.col("good") == 1) & F.col("t.rejected")).alias("lost"),
-                   F.count_if((F.col("good") != 1) & F.col("t.rejected")).alias("caught")))
-    possible = counts.where((F.col("lost") < F.col("n") * rate) & (F.col("caught") > F.col("lost")))
-    proven = possible.where(log_binomial_cdf(F.col("n"), F.col("lost"), rate) <= math.log(risk / tests))
-    best = proven.groupBy("stratum", "rule").agg(F.max(F.struct(F.col("caught") - F.col("lost"), "cutoff"))["cutoff"].alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    value = ratios()
+    hits = F.array_compact(F.array(*[F.when(value[rule] > c, F.lit(i)) for i, (_, rule, c) in enumerate(order)]))
+    # Documents that the same steps reject are counted together: however many labels there are,
+    # a stratum has only so many combinations.
+    seen = (rows.select("stratum", (F.col("good") == 1).alias("good"), hits.alias("hits")).groupBy("stratum", "good", "hits")
+            .agg(F.count("*").alias("n")).groupBy("stratum")
+            .agg(F.collect_list(F.struct("good", "hits", "n")).alias("seen"), F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("n")))
+
+    def outcome(tried: Column) -> Column:
+        """The steps ``tried`` with the good documents they lose and ``gain``, the bad ones they reject less those."""
+        return bound(tried, tally)
+
+    def tally(steps: Column) -> Column:
+        def add(total: Column, group: Column) -> Column:
+            n = F.when(F.arrays_overlap(group["hits"], steps), group["n"]).otherwise(F.lit(0).cast("long"))
+            return F.struct((total["lost"] + F.when(group["good"], n).otherwise(F.lit(0).cast("long"))).alias("lost"),
+                            (total["gain"] + F.when(group["good"], -n).otherwise(n)).alias("gain"))
+        none = F.lit(0).cast("long")
+        return bound(F.aggregate("seen", F.struct(none.alias("lost"), none.alias("gain")), add),
+                     lambda t: F.struct(t["gain"].alias("gain"), (-F.array_max(steps)).alias("laxness"), t["lost"].alias("lost"), steps.alias("steps")))
+
+    def best(tried: Column, rate: float, level: float) -> Column:
+        """The most useful of the outcomes ``tried`` that lose at most ``rate``; null if there is none."""
+        return F.array_max(F.filter(tried, lambda t: (t["gain"] > 0) & (t["lost"] < F.col("n") * rate)
+                                    & (log_binomial_cdf(F.col("n"), t["lost"], rate) <= math.log(level))))
+    level = risk / (len(LANGUAGES) + 1)
+    # Steps that reject no further bad document are passed over. Only bad documents decide on
+    # that, so the tests on the good ones keep their guarantee.
+    useful = F.array_compact(F.array_distinct(F.transform(F.filter("seen", lambda g: ~g["good"]), lambda g: F.array_min(g["hits"]))))
+    together = F.transform("useful", lambda i: outcome(F.filter("useful", lambda h: h <= i)))
+    alone = F.array(*[best(F.transform(F.array(*map(F.lit, steps)), lambda i: outcome(F.array(i))), tolerated / len(cutoffs),
+                           level * ALONE / len(cutoffs))["steps"] for steps in steps_of.values()])
+    found = (seen.withColumn("useful", useful)
+             .select("*", best(together, tolerated, level * (1 - ALONE)).alias("together"), F.flatten(F.array_compact(alone)).alias("alone"))
+             .select("stratum", F.array_max(F.array("together", F.when(F.size("alone") > 0, outcome(F.col("alone")))))["steps"].alias("steps")))
+    strictest = F.array(*[F.struct(F.lit(rule).alias("rule"), F.get(
+        F.array(*[F.lit(c) for *_, c in order]), F.array_max(F.array_intersect("steps", F.array(*map(F.lit, steps))))).alias("cutoff"))
+        for rule, steps in steps_of.items()])
+    return found.where("steps is not null").select(
+        "stratum", F.map_from_entries(F.filter(strictest, lambda r: r["cutoff"].isNotNull())).alias("cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",

@@ -63,3 +63,23 @@ def test_no_cutoff_without_proof(spark, corpus):
     odd = judge_quality(documents(spark, ODD, lang=None), labels.limit(0)).collect()
     assert len(odd) == len(ODD) and all(r.kept == (r.key == 6 and not r.base_failed) for r in odd)
     assert judge_quality(documents(spark, []), labels).count() == 0
+
+
+def test_few_labels_prove_cutoffs(spark, corpus):
+    docs, labels = corpus
+    figures = document_figures(docs)
+    few = labels.where("doc_id between 1 and 240 or doc_id >= 9000")
+    assert [(r.stratum, list(r.cutoffs)) for r in choose_cutoffs(figures, few).collect()] == [("en", ["symbol_ratio"])]
+    assert choose_cutoffs(figures, labels.where("doc_id between 1 and 200 or doc_id >= 9000")).count() == 0
+
+
+def test_an_unsuited_rule_does_not_stop_the_others(spark):
+    """A twentieth of the good documents, and some bad ones, are in capitals; the other bad ones hold symbols."""
+    def row(i, good, symbols, upper):
+        return (i, "en", False, 100, 500, 0, 10, 0, symbols, upper), (i, good)
+    rows = [*(row(i, 1, 0, 490 if i % 20 == 0 else 0) for i in range(4000)), *(row(5000 + i, 0, 0, 490) for i in range(20)),
+            *(row(6000 + i, 0, 80, 0) for i in range(100))]
+    figures = spark.createDataFrame([r for r, _ in rows], "key long, stratum string, base_failed boolean, n_words long, word_chars long, "
+                                    "n_repeat_words long, n_lines long, n_dup_lines long, n_symbols long, n_upper long")
+    found = choose_cutoffs(figures, spark.createDataFrame([x for _, x in rows], "doc_id long, quality int")).collect()
+    assert [r.cutoffs for r in found] == [{"symbol_ratio": 0.5}]
