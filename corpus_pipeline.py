@@ -23,8 +23,8 @@ from riskloom.llm.similar import similar_groups
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The documents as ``doc``, beside ``row`` (key and text hash) and ``key``, which also compare when null."""
-    return docs.select(F.struct("*").alias("doc"), row_identity("doc_id", "text").alias("row"), F.struct(F.col("doc_id").alias("key")).alias("key"))
+    """The documents as ``doc``, beside their ``text`` and ``row``, which tells them apart also where ids are null or repeated."""
+    return docs.select(F.struct("*").alias("doc"), row_identity("doc_id", "text").alias("row"), "text")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +35,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-equal documents keep the one with the smallest id; of repeated rows keep one."""
-    first = similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct(F.col("doc_id").alias("key")).alias("key"))
-    return packed(docs).join(first, "key", "left_semi").dropDuplicates(["key", "row"]).select("doc.*")
+    first = similar_groups(packed(docs).select("row", "text"), key="row").where(F.col("row").eqNullSafe(F.col("component_id"))).select("row")
+    return packed(docs).join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.struct(F.col("doc_id").alias("key")).alias("key"))
-    return packed(docs).join(leaks, "key", "left_anti").select("doc.*")
+    leaks = find_leaks(packed(docs).select("row", "text"), table(spark, sf_dir, "benchmark"), key="row").select("row")
+    return packed(docs).join(leaks, "row", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,8 +85,8 @@ def document_figures(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
 
 
 def row_identity(key: str, text: str) -> Column:
-    """Key and text hash in a struct, which also compares where the key is null."""
-    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    """Key and text hash in a struct, which also compares where the key is null; null keys come last."""
+    return F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
 
 
 def ratios() -> dict[str, Column]:

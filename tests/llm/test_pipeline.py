@@ -25,3 +25,16 @@ def test_run(spark, scratch):
     assert kept[3] == set(range(200))  # one source takes one and a half times its words
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert 280 < len(rows) < 320 and {r.doc_id for r in rows} == set(range(200)) and {r.shard for r in rows} == set(range(16))
+
+
+def test_null_and_repeated_ids(spark, scratch):
+    """A document is judged by itself, whatever others have its id."""
+    leak, copied = prose(30, 7777), prose(80, 1)
+    texts = [(None, prose(80, 2)), (None, prose(60, 3) + " " + leak), (5, prose(80, 4)), (5, prose(60, 5) + " " + leak),
+             (None, copied), (None, copied + " end"), (7, copied + " stop")]
+    docs = documents(spark, texts)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert {r.text for r in clean.collect()} == {t for _, t in texts if leak not in t}
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert sorted(r.text for r in single.collect()) == sorted(t for _, t in texts if t not in (copied, copied + " end"))
