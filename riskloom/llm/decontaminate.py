@@ -1,13 +1,15 @@
 """Finding benchmark items inside long documents.
 
 A document leaks an item if it holds most of the item's five-word shingles, however long the
-document is. Items are partitioned by size. Each partition keeps so many of an item's smallest
+document is. An item of fewer words is one shingle of its own length. Items are partitioned by size. Each partition keeps so many of an item's smallest
 shingle hashes, its MinHash sketch, that a document with enough of the item must hold one of
 them. Documents that do are candidates, and only for these are all shingles compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,22 @@ WIDTH = 5
 BROADCAST_ROWS = 1_000_000
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the text's shingles, in order; punctuation and case do not count."""
-    words = F.filter(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != "")
-    hashed = F.transform(F.array(words), lambda w: F.when(F.size(w) >= WIDTH, F.transform(
-        F.sequence(F.lit(0), F.size(w) - WIDTH), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WIDTH)]))))
-    return hashed[0]
+#: Characters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
+
+
+def words_of(text: Column) -> Column:
+    """Words without punctuation and case; in scripts without blanks every character is one."""
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.filter(F.split(spaced, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != "")
+
+
+def shingles(words: Column, widths: Iterable[int] = (WIDTH,)) -> Column:
+    """Hashes of all runs of so many ``words``, for each of the ``widths``."""
+    def runs(w: Column, width: int) -> Column:
+        return F.when(F.size(w) >= width, F.transform(
+            F.sequence(F.lit(0), F.size(w) - width), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]))).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(F.array(words), lambda w: F.concat(*[runs(w, width) for width in widths]))[0]
 
 
 def small_enough(rows: DataFrame) -> DataFrame:
@@ -36,10 +48,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
 
     ``n_shared`` of the item's ``n_shingles`` distinct shingles are in the document, at least
     the share ``containment``. Each pair comes once, also where rows are repeated; null keys are
-    reported as null. Null texts, and items of under five words, match nothing.
+    reported as null. An item of under five words must be there as a whole. Texts without words
+    match nothing.
     """
-    sized = (items.select(F.col(item).alias("item"), F.array_distinct(shingles(F.col(item_text))).alias("h"))
-             .where(F.size("h") > 0).withColumn("n", F.size("h")))
+    worded = items.select(F.col(item).alias("item"), words_of(F.col(item_text)).alias("words")).where(F.size("words") > 0)
+    whole = F.when(F.size("words") < WIDTH, F.array(F.coalesce(*[F.when(F.size("words") == w, shingles(F.col("words"), [w])[0]) for w in range(1, WIDTH)])))
+    sized = (worded.select("item", F.coalesce(whole, F.array_distinct(shingles(F.col("words")))).alias("h"))
+             .withColumn("n", F.size("h")))
+    # Documents are only cut into runs of lengths that items have.
+    widths = sorted(r[0] for r in worded.select(F.least(F.size("words"), F.lit(WIDTH))).distinct().collect()) or [WIDTH]
     # Partitions by powers of two. A document may lack floor((1 - containment) * n) shingles.
     largest = F.pow(F.lit(2), F.ceil(F.log2("n")))
     sketch = F.slice(F.array_sort("h"), F.lit(1), F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1)
@@ -47,10 +64,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
     every = sized.select("item", "n", F.explode("h").alias("shingle")).distinct()
 
     rows = docs.select(F.struct(F.col(key).alias("key")).alias("doc"), F.col(text).alias("text"))
-    held = rows.select("doc", F.explode(shingles(F.col("text"))).alias("shingle"))
+    held = rows.select("doc", F.explode(shingles(words_of(F.col("text")), widths)).alias("shingle"))
     candidates = held.join(small_enough(minima), "shingle").select("doc", "item").distinct()
     suspects = rows.join(candidates.select("doc").distinct(), "doc", "left_semi")
-    shared = (suspects.select("doc", F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle"))
+    shared = (suspects.select("doc", F.explode(F.array_distinct(shingles(words_of(F.col("text")), widths))).alias("shingle"))
               .join(small_enough(every), "shingle"))
     counted = shared.groupBy("doc", "item", "n").agg(F.countDistinct("shingle").alias("shared"))
     return (counted.where(F.col("shared") >= F.col("n") * containment - 1e-9).join(candidates, ["doc", "item"], "left_semi")

@@ -93,3 +93,11 @@ def test_leaks(spark):
     assert got == want and {(10, 1), (12, 2), (13, 5), (None, 1)} <= {w[:2] for w in want} and (14, 5) not in {w[:2] for w in want}
     assert find_leaks(documents(spark, []), spark.createDataFrame(items, "item_id long, text string")).count() == 0
     assert find_leaks(documents(spark, texts), spark.createDataFrame([], "item_id long, text string")).select(F.count("*")).first()[0] == 0
+
+
+def test_short_benchmark_items_match_as_a_whole(spark):
+    items = [(1, "Boiling point?"), (2, "Lyon"), (3, "one two three four"), (4, "水的沸点"), (5, "水的沸点是多少度"), (6, "?!")]
+    texts = [(1, "The boiling point, of water"), (2, "point boiling"), (3, "in Lyon"), (4, "lyons"), (5, "zero one two three four five"),
+             (6, "one two three"), (7, "问：水的沸点是多少度？"), (8, "水的点"), (9, None), (10, "Lyon")]
+    rows = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.n_shingles) for r in rows} == {(1, 1, 1), (3, 2, 1), (10, 2, 1), (5, 3, 1), (7, 4, 1), (7, 5, 4)}
