@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -45,6 +46,12 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder for one run's files that does not exist yet, where :func:`durable` writes too."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared}/{name}-{uuid.uuid4().hex}"
+
+
 def cell_count(rows: int) -> int:
     """Cells for :func:`running_totals`: the square root of the row count, so that neither the
     rows of a cell nor the cells of a group grow faster than that."""

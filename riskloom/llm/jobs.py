@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontaminate, mixing, pii, quality, sharding, similar, token_counts, toxicity, urls, warc
+from riskloom.llm import decontaminate, lines, mixing, pii, quality, sharding, similar, token_counts, toxicity, urls, warc
 from riskloom.llm.common import durable, word_count
 
 #: Weight over training progress: sources of weight 3 fade out, those of weight 1 come in, those of 2 stay.
@@ -121,3 +121,9 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_file: str | None
     pieces = token_counts.read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
     return token_counts.count_tokens(docs, pieces).select("doc_id", "n_tokens", "n_bytes")
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them go because other documents hold them too, and a digest of the rest."""
+    left = lines.drop_shared_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "deduplicated.n_lines", "deduplicated.n_dropped", F.sha2("deduplicated.text", 256).alias("kept_sha256"))
