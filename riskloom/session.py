@@ -57,7 +57,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     try:
         return checkpoint_root(spark)
     except ValueError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
 
