@@ -312,6 +312,12 @@ def legacy_decision_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.legacy_decision_outcomes(_t(spark, tables_dir).legacy_decisions)
 
 
+def legacy_decision_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The express decision records of the old engine's policies, with a flag for rated and excluded cases."""
+    from riskloom.plans import decisions
+    return decisions.legacy_decision_flag(_t(spark, tables_dir).legacy_policy_decisions)
+
+
 def medical_request_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each insured life has a medical examination request that is not inactive."""
     from riskloom.plans import decisions
@@ -402,50 +408,29 @@ def _forest_settings():
     return ForestSettings()
 
 
-def model_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Where the forest trained on the present files of ``tables_dir`` is saved; other files, another folder."""
-    import hashlib
-    import os
-
-    from riskloom.session import work_dir
-    tag = hashlib.sha1(_inputs_state(spark, tables_dir).encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark, "risk_forest", out_dir), tag)
-
-
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _materialised(underwriting_model_table(spark, tables_dir))
 
 
 def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Fit the forest and its encoders on the training window and save them together."""
-    import os
-
+    """Fit the forest and its encoders on the training window and save them together, as the newest model."""
     from riskloom.plans import modelling as ml
+    from riskloom.sources.models import save_version
     rows = _model_rows(spark, tables_dir)
     train = ml.training_rows(rows)
     settings = _forest_settings()
     model = ml.fit_forest(train, settings)
-    folder = model_dir(spark, tables_dir, out_dir)
-    ml.save_model(model, os.path.join(folder, "model"))
+    save_version(spark, model, _store(spark, "risk_forest", tables_dir, out_dir))
     return model, rows, train, settings
 
 
 def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """The saved forest for ``tables_dir``, trained and saved first if absent or if the tables have
-    changed since, and the model table's rows."""
-    import os
+    """The forest that was last trained for ``tables_dir``; only the first use trains one.
 
-    from riskloom.plans import modelling as ml
-    folder = model_dir(spark, tables_dir, out_dir)
-    try:
-        model = ml.load_model(os.path.join(folder, "model"))
-    except Exception as exc:
-        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) \
-                and "Input path" not in str(exc):
-            raise
-        model, rows, _, _ = train_and_save_forest(spark, tables_dir, out_dir)
-        return model, rows
-    return model, _model_rows(spark, tables_dir)
+    It also serves when the tables have changed since. ``risk_forest_training`` fits a new one.
+    """
+    from riskloom.sources.models import load_newest
+    return load_newest(spark, _store(spark, "risk_forest", tables_dir, out_dir)) or train_and_save_forest(spark, tables_dir, out_dir)[0]
 
 
 def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,8 +443,8 @@ def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk probability, its complement and the predicted class for each test-window life."""
     from riskloom.plans import modelling as ml
-    model, rows = saved_forest(spark, tables_dir)
-    return ml.score(model, ml.test_rows(rows))
+    model = saved_forest(spark, tables_dir)
+    return ml.score(model, ml.test_rows(_model_rows(spark, tables_dir)))
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,7 +464,7 @@ def score_current_applicants(spark: SparkSession, tables_dir: str, since: str =
     scale, so a life's decile does not depend on who is scored with it.
     """
     from riskloom.plans import modelling as ml
-    model, rows = saved_forest(spark, tables_dir)
+    model, rows = saved_forest(spark, tables_dir), _model_rows(spark, tables_dir)
     tested = rank_by_position(_materialised(ml.score(model, ml.test_rows(rows))), "risk_pct", KEY)
     edges = decile_report(tested, label="label1", score="risk_pct").select("decile", "proba_min").collect()
     current = F.col("proposal_date") >= F.lit(since).cast("timestamp_ntz")
@@ -519,7 +504,7 @@ def forest_score_summary(spark: SparkSession, tables_dir: str, label: str = "lab
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskloom.plans.modelling import feature_importance
-    return feature_importance(spark, saved_forest(spark, tables_dir)[0])
+    return feature_importance(spark, saved_forest(spark, tables_dir))
 
 
 def forest_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -567,30 +552,50 @@ def _files_state(spark: SparkSession, tables_dir: str, *names: str) -> str:
     return fingerprint(spark, tables_dir, names)
 
 
-def _proposal_months(t: Tables) -> list[int]:
-    """Months (yyyyMM) in which proposals were made."""
+def _all_months(spark: SparkSession, t: Tables, path: str) -> list[int]:
+    """Months (yyyyMM) in which proposals were made, and those stored at ``path``, which may have lost their rows."""
     from riskloom.functions.columns import month_key
-    return sorted(r["ym"] for r in t.proposals.select(month_key("proposal_date").alias("ym")).distinct().collect())
+    from riskloom.sources.partitions import current_parts
+    made = {r["ym"] for r in t.proposals.where("proposal_date is not null").select(month_key("proposal_date").alias("ym")).distinct().collect()}
+    return sorted(made | {int(m) for m in current_parts(spark, path)[2]})
 
 
-def coverage_months(coverages: DataFrame) -> tuple[int, int]:
-    """First and last month (yyyyMM) of the coverage change times (small metadata)."""
+def coverage_months(coverages: DataFrame) -> tuple[int, int] | None:
+    """First and last month (yyyyMM) of the coverage change times (small metadata); None without changes."""
     from riskloom.functions.columns import month_key
     r = coverages.agg(F.min(month_key("datime")).alias("lo"), F.max(month_key("datime")).alias("hi")).first()
-    return int(r["lo"]), int(r["hi"])
+    return None if r["lo"] is None else (int(r["lo"]), int(r["hi"]))
+
+
+#: Stands for the newest month where there is none; no month is as early.
+NO_MONTH = 101
+
+
+def _newest_month(coverages: DataFrame) -> int:
+    return (coverage_months(coverages) or (NO_MONTH, NO_MONTH))[1]
 
 
 def coverage_snapshot_as_of(spark: SparkSession, tables_dir: str, month: int | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Write the coverage state at the end of ``month`` (default: newest month) as its partition."""
     from riskloom.plans import lapse
-    from riskloom.sources.partitions import overwrite_partitions, read_partitioned
+    from riskloom.sources.partitions import overwrite_partitions, read_months
     t = _t(spark, tables_dir)
-    month = month or coverage_months(t.coverages)[1]
+    month = month or _newest_month(t.coverages)
     path = _store(spark, "coverage_snapshot", tables_dir, out_dir)
     snap = lapse.coverage_snapshot_as_of(t.coverages, month)
     overwrite_partitions(snap, path, "snapshot_ym", [month])
-    return read_partitioned(spark, path, snap.schema).where(F.col("snapshot_ym") == month)
+    return read_months(spark, path, snap.schema, month, month, "snapshot_ym")
+
+
+def newest_coverage_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest snapshot that :func:`coverage_snapshot_as_of` has stored; it is taken first if there is none."""
+    from riskloom.plans import lapse
+    from riskloom.sources.partitions import current_parts, read_latest_partition
+    path = _store(spark, "coverage_snapshot", tables_dir, out_dir)
+    if not current_parts(spark, path)[2]:
+        coverage_snapshot_as_of(spark, tables_dir, out_dir=out_dir)
+    return read_latest_partition(spark, path, lapse.coverage_snapshot_as_of(_t(spark, tables_dir).coverages, NO_MONTH).schema)
 
 
 def product_info_monthly(spark: SparkSession, tables_dir: str, month: int | None = None,
@@ -602,7 +607,7 @@ def product_info_monthly(spark: SparkSession, tables_dir: str, month: int | None
     from riskloom.plans import lapse
     from riskloom.sources.partitions import overwrite_partitions, read_partitioned
     t = _t(spark, tables_dir)
-    month = month or coverage_months(t.coverages)[1]
+    month = month or _newest_month(t.coverages)
     path = _store(spark, "product_info", tables_dir, out_dir)
     snapshot = snapshot or lapse.coverage_snapshot_as_of(t.coverages, month)
     info = lapse.product_info_monthly(snapshot, t.product_codes)
@@ -616,7 +621,7 @@ def _month_bounds(coverages: DataFrame, first: int | None, last: int | None) ->
     """The given months; a bound that is left out is that of the data."""
     if first is not None and last is not None:
         return first, last
-    lo, hi = coverage_months(coverages)
+    lo, hi = coverage_months(coverages) or (NO_MONTH, NO_MONTH - 1)
     return (lo if first is None else first), (hi if last is None else last)
 
 
@@ -673,9 +678,8 @@ def lapse_month_backfill(spark: SparkSession, tables_dir: str, first: int | None
     """
     import os
     t = _t(spark, tables_dir)
-    lo, hi = coverage_months(t.coverages)
-    first, last = first or lo, last or hi
-    as_of = as_of or last
+    first, last = _month_bounds(t.coverages, first, last)
+    as_of = as_of or max(first, last)
     root = _store(spark, "lapse_backfill", tables_dir, out_dir)
     snapshot = coverage_snapshot_as_of(spark, tables_dir, as_of, os.path.join(root, "coverage_snapshot"))
     product_info_monthly(spark, tables_dir, as_of, os.path.join(root, "product_info"), snapshot)
@@ -702,7 +706,7 @@ def lapse_training_panel(spark: SparkSession, tables_dir: str, first: int | None
     def build(chunk):
         return lapse.lapse_training_panel(t.coverages, t.policies, chunk, horizon)
 
-    run_by_parts(spark, path, "ym", months, build, parts_per_job=60, inputs=_files_state(spark, tables_dir, "coverages", "policies"))
+    run_by_parts(spark, path, "ym", months, build, inputs=_files_state(spark, tables_dir, "coverages", "policies"))
     out = lapse.lapse_training_panel(t.coverages, t.policies, [200001], horizon)
     stored_schema = out.select(*[c for c in out.columns if c != "ym"], "ym").schema
     return read_partitioned(spark, path, stored_schema).where(F.col("ym").isin(months)).select(*out.columns)
@@ -714,15 +718,14 @@ def agent_month_claim_files(spark: SparkSession, tables_dir: str, months: list[i
     from riskloom.functions.columns import month_key
     from riskloom.sources.partitions import read_partitioned, run_by_parts
     t = _t(spark, tables_dir)
-    months = _proposal_months(t) if months is None else months
+    path = _store(spark, "agent_month_claims", tables_dir, out_dir)
+    months = _all_months(spark, t, path) if months is None else months
     state = _files_state(spark, tables_dir, "proposals", "lives", "applicants", "claims", "policies")
-    path = _store(spark, f"agent_month_claims/{state}", tables_dir, out_dir)
 
     def build(chunk):
         return uw.agent_month_claims(_base(t).where(F.col("ym").isin(chunk)), _labels(t).where(month_key("eventdate").isin(chunk)))
 
-    run_by_parts(spark, path, "ym", months, build, run_id=run_id, parts_per_job=60,
-                 inputs=state)
+    run_by_parts(spark, path, "ym", months, build, run_id=run_id, inputs=state)
     schema = build([]).select("agent_code", "claims", "ym").schema
     return read_partitioned(spark, path, schema).select("agent_code", "ym", "claims")
 
@@ -732,16 +735,16 @@ def incremental_model_table_refresh(spark: SparkSession, tables_dir: str, months
     """Replace the stored model-table rows of ``months`` with freshly computed rows.
 
     Only lives proposed in these months get features. Months are processed in chunks and
-    recorded as finished, so a stopped run resumes; months not listed keep their stored rows.
-    The default store belongs to the present input files; without ``months`` all are replaced.
+    recorded as finished, so a stopped run resumes; months not listed keep their stored rows, also
+    when the input files have changed. Without ``months`` all are replaced.
     """
     from riskloom.sources.partitions import read_partitioned, run_by_parts
     inputs = _inputs(spark, tables_dir)
-    months = _proposal_months(_t(spark, tables_dir)) if months is None else months
+    path = _store(spark, "model_table_store", tables_dir, store)
+    months = _all_months(spark, _t(spark, tables_dir), path) if months is None else months
     state = _inputs_state(spark, tables_dir)
-    path = _store(spark, f"model_table_store/{state}", tables_dir, store)
     run_by_parts(spark, path, "ym", months, lambda chunk: mt.underwriting_model_table(inputs, chunk), run_id=run_id,
-                 parts_per_job=60, inputs=state)
+                 inputs=state)
     schema = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in mt.MODEL_TYPES.items())).schema
     return read_partitioned(spark, path, schema).select(*mt.MODEL_COLUMNS)
 

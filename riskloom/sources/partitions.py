@@ -1,24 +1,29 @@
 """Month-partitioned Parquet tables that a job can rewrite one month at a time.
 
-A run replaces exactly the months it processes: months with rows are rewritten by
-Spark's dynamic partition overwrite, processed months without rows are rewritten
-empty, and every other month is left as stored. Finished months are recorded in a
-progress log beside the data (a folder starting with ``_``, which table readers
-skip), so a stopped run can resume where it stopped and a rerun converges to the
-same table.
+Every write puts its months into a folder of their own and then appends to the table's log, for
+each month, which folder now holds its rows. A run replaces exactly the months it processes, also
+those that are now empty; all others stay as stored. Nothing is overwritten, so results read
+before a rerun stay readable, and a write that stops halfway changes nothing. Finished months are
+recorded in a progress log, so a stopped run can resume where it stopped and a rerun converges to
+the same table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROGRESS_DIR = "_progress"
+VERSIONS_DIR = "_versions"
+VERSION_SCHEMA = "version long, part_column string, part string, run string"
 PROGRESS_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()),
                                 T.StructField("part", T.StringType())])
 
@@ -72,35 +77,42 @@ def record_finished(spark: SparkSession, path: str, run_id: str, parts: Iterable
              .parquet(os.path.join(path, PROGRESS_DIR))
 
 
-def overwrite_partitions(df: DataFrame, path: str, part_col: str, parts: Sequence,
-                         data_schema: T.StructType | None = None) -> list:
+def current_parts(spark: SparkSession, path: str) -> tuple[int, str | None, dict[str, str]]:
+    """The table's newest version (0 before the first), its partition column, and the run that last wrote each part with rows."""
+    try:
+        log = spark.read.schema(VERSION_SCHEMA).parquet(os.path.join(path, VERSIONS_DIR)).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = []
+    last = {r["part"]: r for r in sorted(log, key=lambda r: (r["version"], r["run"] or ""))}
+    return (max((r["version"] for r in log), default=0), log[0]["part_column"] if log else None,
+            {part: r["run"] for part, r in last.items() if r["run"] is not None})
+
+
+def overwrite_partitions(df: DataFrame, path: str, part_col: str, parts: Sequence) -> list:
     """Replace partitions ``part_col`` in ``parts`` of the table at ``path`` with ``df``'s rows.
 
-    Rows of ``df`` outside ``parts`` are not written. Returns the processed values that
-    had no rows (they are rewritten empty). One pass over ``df``: the set of values
-    written is observed during the write itself.
+    Rows of ``df`` outside ``parts`` are not written. Returns the processed values that had no rows.
+    Runs over different parts may work at the same time.
     """
     spark = df.sparkSession
-    parts = list(parts)
-    chunk = df.where(F.col(part_col).isin(parts))
-    seen = Observation(f"parts_{part_col}")
-    chunk = chunk.observe(seen, F.collect_set(F.col(part_col)).alias("parts"))
+    parts, run = list(parts), uuid.uuid4().hex
+    folder = os.path.join(path, f"run={run}")
     # Each part is gathered into few files; Spark splits a part that is large.
-    chunk = chunk.hint("rebalance", F.col(part_col))
-    (chunk.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(part_col).parquet(path))
-    written = set(seen.get.get("parts") or [])
-    empty = [p for p in parts if p not in written]
-    schema = data_schema or T.StructType([f for f in df.schema.fields if f.name != part_col])
-    for p in empty:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            os.path.join(path, f"{part_col}={p}"))
-    return empty
+    df.where(F.col(part_col).isin(parts)).hint("rebalance", F.col(part_col)).write.partitionBy(part_col).parquet(folder)
+    # The values are in the folders' names, so no column is read here.
+    written = {r[0] for r in spark.read.schema(T.StructType([df.schema[part_col]])).parquet(folder).distinct().collect()}
+    version = current_parts(spark, path)[0] + 1
+    rows = [(version, part_col, str(p), run if p in written else None) for p in parts]
+    if rows:
+        spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(path, VERSIONS_DIR))
+    return [p for p in parts if p not in written]
 
 
 def run_by_parts(spark: SparkSession, path: str, part_col: str, parts: Sequence,
                  build: Callable[[list], DataFrame], run_id: str | None = None,
-                 parts_per_job: int = 12, data_schema: T.StructType | None = None, inputs: str | None = None) -> None:
+                 parts_per_job: int = 60, inputs: str | None = None) -> None:
     """Write ``build(chunk)`` for ``parts`` in chunks, recording each finished chunk.
 
     With a ``run_id`` that already finished some chunks (a stopped run resumed), those
@@ -116,7 +128,7 @@ def run_by_parts(spark: SparkSession, path: str, part_col: str, parts: Sequence,
     todo = [p for p in parts if str(p) not in done]
     for i in range(0, len(todo), parts_per_job):
         chunk = todo[i:i + parts_per_job]
-        overwrite_partitions(build(chunk), path, part_col, chunk, data_schema)
+        overwrite_partitions(build(chunk), path, part_col, chunk)
         if run_id:
             record_finished(spark, path, run_id, chunk)
     if job:
@@ -124,13 +136,21 @@ def run_by_parts(spark: SparkSession, path: str, part_col: str, parts: Sequence,
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by these helpers with its full schema (partition column included)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    """The newest version of a table written by these helpers, with its full schema (partition column included).
+
+    What is returned stays readable, and the same, when the table is rewritten.
+    """
+    _, part_col, held = current_parts(spark, path)
+    if not held:
+        return spark.createDataFrame([], schema)
+    runs: dict[str, list[str]] = {}
+    for part, run in held.items():
+        runs.setdefault(run, []).append(part)
+    # Only folders of the parts that a run still stands for are read.
+    stands = reduce(Column.__or__, [(F.col("run") == run) & F.col(part_col).cast("string").isin(parts) for run, parts in runs.items()])
+    folders = [os.path.join(path, f"run={run}") for run in runs]
+    return (spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).option("basePath", path)
+            .parquet(*folders).where(stands).select(*schema.names))
 
 
 def read_months(spark: SparkSession, path: str, schema: T.StructType, first: int, last: int,

@@ -81,5 +81,6 @@ DECISION_SCHEMAS: dict[str, T.StructType] = {
     "legacy_decisions": _schema(
         ("proposal_num", L), ("underwriten_date", TS), ("decision_code", S), ("decision_data", S),
         *[(f"client_num{life}", S) for life in range(1, 6)]),
+    "legacy_policy_decisions": _schema(("policyid", L), ("datime", TS), ("xpressdcs", S)),
     "medical_requests": _schema(("la_info_id", L), ("status", S), ("me_it_date", TS)),
 }

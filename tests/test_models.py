@@ -155,3 +155,28 @@ def test_current_applicants_are_placed_on_the_holdout_scale(spark, small_tables)
     later = jobs.score_current_applicants(spark, small_tables, "2019-09-01").toPandas()
     both = later.merge(rows, on=ml.KEY)
     assert len(both) == len(later) and both["risk_pct_x"].equals(both["risk_pct_y"])
+
+
+def test_saved_forest_scores_a_new_applicant_without_fitting_again(spark, small_tables, scratch, monkeypatch):
+    import shutil
+    folder = os.path.join(scratch, "tables")
+    shutil.copytree(small_tables, folder, copy_function=shutil.copyfile)
+    before = {(r.proposal_number, r.life_seq): r.risk_pct for r in jobs.score_current_applicants(spark, folder).collect()}
+    # One more proposal: a copy of an applicant's newest one, under a number that no other has.
+    known = jobs.proposal_life_base(spark, folder).where("proposal_date >= '2019-06-01'").orderBy("proposal_id").first()
+    for name, ids in (("proposals", ["proposal_id", "proposal_num"]), ("lives", ["proposal_id"])):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        copied = table.where(F.col("proposal_id") == known.proposal_id)
+        for c in ids:
+            copied = copied.withColumn(c, F.lit("99999999" if c == "proposal_num" else 99_999_999).cast(table.schema[c].dataType))
+        table.union(copied).coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(n for n in os.listdir(f"{scratch}/{name}") if n.endswith(".parquet"))
+        shutil.copyfile(f"{scratch}/{name}/{part}", f"{folder}/{name}.parquet")
+
+    def no_fit(*_):
+        raise AssertionError("a model was fitted again")
+    monkeypatch.setattr(ml, "fit_forest", no_fit)
+    after = {(r.proposal_number, r.life_seq): r.risk_pct for r in jobs.score_current_applicants(spark, folder).collect()}
+    assert {k for k in after if k[0] == 99_999_999} and {k: v for k, v in after.items() if k[0] != 99_999_999} == before
+    monkeypatch.setattr(jobs, "underwriting_model_table", no_fit)
+    assert jobs.forest_feature_importance(spark, folder).count() == 20

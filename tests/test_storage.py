@@ -201,3 +201,57 @@ def test_lapse_panel_matches_snapshots(spark, small_tables, scratch):
         got = {r.policyid: [r.accident_r, r.ci_r, r.health_r, r.term_r, r.sumins, None if r.policy_months != r.policy_months else r.policy_months, r.lapsed]
                for r in panel[panel["ym"] == ym].itertuples()}
         assert got == want
+
+
+def test_unlisted_months_outlive_new_input_files(spark, small_tables, scratch):
+    import shutil
+    folder, stores = os.path.join(scratch, "tables"), [os.path.join(scratch, n) for n in ("agents", "model")]
+    shutil.copytree(small_tables, folder, copy_function=shutil.copyfile)
+    agents = jobs.agent_month_claim_files(spark, folder, out_dir=stores[0])
+    model = jobs.incremental_model_table_refresh(spark, folder, store=stores[1])
+    before = sorted(agents.collect()), sorted(model.collect())
+    months = sorted({r["ym"] for r in before[0]})
+    # Without any policy, no claim has a known age and no life a model-table row.
+    spark.createDataFrame([], spark.read.parquet(f"{small_tables}/policies.parquet").schema).coalesce(1).write.parquet(f"{scratch}/none")
+    part = next(n for n in os.listdir(f"{scratch}/none") if n.endswith(".parquet"))
+    shutil.copyfile(f"{scratch}/none/{part}", f"{folder}/policies.parquet")
+    fresh = sorted(jobs.agent_month_claims(spark, folder).collect())
+    after = sorted(jobs.agent_month_claim_files(spark, folder, months[:1], stores[0]).collect())
+    assert after == sorted([r for r in before[0] if r["ym"] != months[0]] + [r for r in fresh if r["ym"] == months[0]])
+    ym = before[1][0]["ym"]
+    rows = jobs.incremental_model_table_refresh(spark, folder, [ym], stores[1]).collect()
+    assert sorted(r for r in rows if r["ym"] != ym) == [r for r in before[1] if r["ym"] != ym]
+    # What was returned before the reruns still reads the same.
+    assert (sorted(agents.collect()), sorted(model.collect())) == before
+
+
+def test_earlier_snapshot_stays_readable(spark, small_tables, scratch):
+    first = jobs.coverage_snapshot_as_of(spark, small_tables, out_dir=scratch)
+    rows = sorted(first.collect())
+    jobs.coverage_snapshot_as_of(spark, small_tables, out_dir=scratch)
+    jobs.coverage_snapshot_as_of(spark, small_tables, 201801, scratch)
+    assert sorted(first.collect()) == rows == sorted(jobs.newest_coverage_snapshot(spark, small_tables, scratch).collect())
+
+
+def test_no_coverage_changes_give_empty_results(spark, small_tables, scratch):
+    import shutil
+    folder = os.path.join(scratch, "tables")
+    shutil.copytree(small_tables, folder, copy_function=shutil.copyfile)
+    spark.createDataFrame([], spark.read.parquet(f"{small_tables}/coverages.parquet").schema).coalesce(1).write.parquet(f"{scratch}/none")
+    part = next(n for n in os.listdir(f"{scratch}/none") if n.endswith(".parquet"))
+    shutil.copyfile(f"{scratch}/none/{part}", f"{folder}/coverages.parquet")
+    for job in (jobs.coverage_snapshot_as_of, jobs.newest_coverage_snapshot, jobs.product_info_monthly, jobs.monthly_change_extract,
+                jobs.rider_history_monthly, jobs.lapse_month_backfill, jobs.lapse_training_panel):
+        result = job(spark, folder, out_dir=os.path.join(scratch, job.__name__))
+        assert result.count() == 0 and result.schema.names == job(spark, small_tables, out_dir=os.path.join(scratch, job.__name__ + "-full")).schema.names
+
+
+def test_runs_over_other_months_do_not_undo_each_other(spark, scratch):
+    from riskloom.sources.partitions import overwrite_partitions
+    path = os.path.join(scratch, "t")
+    # The second run begins and ends while the first one is computed.
+    rows = _rows(spark, [(1, 201901)])
+    overwrite_partitions(rows, path, "ym", [201901])
+    overwrite_partitions(_rows(spark, [(2, 201902)]), path, "ym", [201902, 201903])
+    overwrite_partitions(_rows(spark, []), path, "ym", [201901])
+    assert _stored(spark, path) == [(201902, 2)]
