@@ -333,6 +333,28 @@ def decision_engine_migration(spark: SparkSession, tables_dir: str) -> DataFrame
                                                t.decision_outcomes, _labels(t), t.medical_requests)
 
 
+def early_claim_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every early claim beside what its insured declared and how the life was underwritten."""
+    from riskloom.plans import decisions
+    t = _t(spark, tables_dir)
+    return decisions.early_claim_review(_labels(t), _base(t), t.proposals, t.answers, t.decision_outcomes, t.medical_requests)
+
+
+def steady_group_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early-claim rates of agents and occupations, with those of small groups drawn towards the average."""
+    from riskloom.plans.group_risk import steady_group_risk as rates
+    t = _t(spark, tables_dir)
+    return rates(_base(t), _labels(t), t.client_jobs)
+
+
+def cover_combination_claims(spark: SparkSession, tables_dir: str, least_share: float = 0.01) -> DataFrame:
+    """Combinations of covers that applicants often buy together, and how often their holders claim early."""
+    from riskloom.plans.group_risk import cover_combination_claims as combinations
+    t = _t(spark, tables_dir)
+    base = _materialised(_base(t))
+    return combinations(base, _labels(t), _covers(t, base), least_share)
+
+
 # ---------------------------------------------------------------- stored model table
 
 
@@ -514,6 +536,24 @@ def forest_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.cross_validate(train, _forest_settings())
 
 
+def calibrated_risk_scores(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Test-window lives with the forest's score and the early-claim probability that it stands for.
+
+    What a score stands for is learned on the training window, from forests that had not seen the row.
+    """
+    from riskloom.plans import modelling as ml
+    rows = _model_rows(spark, tables_dir)
+    scored = ml.score(saved_forest(spark, tables_dir), ml.test_rows(rows))
+    known = _materialised(ml.held_out_scores(ml.training_rows(rows), _forest_settings(), folds))
+    return ml.calibrated(scored, known).select(*KEY, "label1", "risk_pct", "calibrated_pct")
+
+
+def decile_report_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain the forest's decile report is: a range for the risk that remains if the safest share is accepted."""
+    from riskloom.operators.gains import risk_intervals
+    return risk_intervals(holdout_decile_report(spark, tables_dir))
+
+
 def model_reload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the test window with the fitted forest and with its saved copy loaded in a new session."""
     from riskloom.plans import modelling as ml
@@ -712,6 +752,64 @@ def lapse_training_panel(spark: SparkSession, tables_dir: str, first: int | None
     return read_partitioned(spark, path, stored_schema).where(F.col("ym").isin(months)).select(*out.columns)
 
 
+LAPSE_HORIZON = 3
+
+
+def lapse_model_report(spark: SparkSession, tables_dir: str, test_from: int = 202001, out_dir: str | None = None) -> DataFrame:
+    """Train and save the lapse model, and report per decile how well it finds lapses from month ``test_from`` on."""
+    from riskloom.plans import lapse_model as lm
+    from riskloom.sources.models import load_newest, save_version
+    folder = _store(spark, "lapse_model", tables_dir, out_dir)
+    train, test = lm.split_panel(lapse_training_panel(spark, tables_dir, horizon=LAPSE_HORIZON), test_from, LAPSE_HORIZON)
+    save_version(spark, lm.fit_lapse_model(train), folder)
+    return lm.lapse_model_report(lm.score_lapse(load_newest(spark, folder), test))
+
+
+def lapse_watch_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every policy in force at the end of the newest month, with its chance of a lapse by the saved model.
+
+    Only the first use trains a model; :func:`lapse_model_report` fits a new one.
+    """
+    from riskloom.plans import lapse, lapse_model as lm
+    from riskloom.sources.models import load_newest
+    folder = _store(spark, "lapse_model", tables_dir, out_dir)
+    model = load_newest(spark, folder)
+    if model is None:
+        lapse_model_report(spark, tables_dir, out_dir=out_dir)
+        model = load_newest(spark, folder)
+    t = _t(spark, tables_dir)
+    today = lapse.lapse_training_panel(t.coverages, t.policies, [_newest_month(t.coverages)], 0)
+    return lm.lapse_watch_list(lm.score_lapse(model, today))
+
+
+def claim_covers_held(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claim with the covers that its insured held when the event happened."""
+    from riskloom.plans import exposure
+    t = _t(spark, tables_dir)
+    return exposure.claim_covers_held(_labels(t), t.coverages)
+
+
+def policy_exposure_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken periods in which each policy was in force."""
+    from riskloom.plans import exposure
+    t = _t(spark, tables_dir)
+    return exposure.policy_exposure_periods(t.coverages, t.policies, *(coverage_months(t.coverages) or (NO_MONTH, NO_MONTH)))
+
+
+def claim_experience_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims over the time that policies were exposed to them, by main cover and policy year."""
+    from riskloom.plans import exposure
+    t = _t(spark, tables_dir)
+    return exposure.claim_experience_study(policy_exposure_periods(spark, tables_dir), t.policies, t.claims, exposure.main_products(t.coverages))
+
+
+def lapse_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of policies free of lapse by months since issue, per main cover and issue year."""
+    from riskloom.plans import exposure
+    t = _t(spark, tables_dir)
+    return exposure.lapse_survival_curve(t.coverages, t.policies, *(coverage_months(t.coverages) or (NO_MONTH, NO_MONTH)))
+
+
 def agent_month_claim_files(spark: SparkSession, tables_dir: str, months: list[int] | None = None,
                             out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Store agent-month claim counts one partition per event month, replacing only processed months."""
@@ -777,3 +875,10 @@ def client_label_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     from riskloom.streaming.features import client_label_stream as labels
     return labels(spark, table_path(tables_dir, "claims"), _t(spark, tables_dir).policies,
                   _stream_root(spark, tables_dir, out_dir))
+
+
+def answers_after_decision_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers given after the decision engine had judged the life, found as both arrive (restartable)."""
+    from riskloom.sources.tables import table_path
+    from riskloom.streaming.late_answers import answers_after_decision_stream as late_answers
+    return late_answers(spark, table_path(tables_dir, "answers"), table_path(tables_dir, "decision_outcomes"), _stream_root(spark, tables_dir, out_dir))

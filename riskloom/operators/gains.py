@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +38,24 @@ def decile_report(ranked: DataFrame, label: str = "label", score: str = "score",
                       *[F.col(c).cast("double") for c in
                         ("risk_if_xpress", "pct_risk_covered", "decile_riskrate",
                          "proba_min", "proba_max")]).orderBy(F.col("decile").desc())
+
+
+def risk_intervals(report: DataFrame, draws: int = 20_000, within: tuple[float, float] = (0.05, 0.95), seed: int = 2019) -> DataFrame:
+    """How far ``risk_if_xpress`` of a decile report could differ if other rows had been tested.
+
+    The tested rows are drawn anew ``draws`` times, with replacement. As a row keeps its decile and
+    label, a draw only changes how many rows there are of each, so the report's counts are all that
+    is drawn from, and the result depends on nothing else.
+    """
+    rows = sorted(report.select("decile", "n_pos", "total").collect())
+    positives, total = np.array([r["n_pos"] for r in rows], np.int64), np.array([r["total"] for r in rows], np.int64)
+    cells = np.concatenate([positives, total - positives])
+    drawn = np.random.default_rng(seed).multinomial(cells.sum(), cells / cells.sum(), size=draws)
+    hits = drawn[:, :len(rows)].cumsum(axis=1)
+    accepted = hits + drawn[:, len(rows):].cumsum(axis=1)
+    # A draw may leave the safest deciles without rows; it says nothing about them.
+    rates = np.where(accepted > 0, hits / np.maximum(accepted, 1), np.nan)
+    low, high = np.nanquantile(rates, within, axis=0)
+    out = [(int(r["decile"]), int(n), int(p), float(p / n), float(a), float(b))
+           for r, n, p, a, b in zip(rows, total.cumsum(), positives.cumsum(), low, high)]
+    return report.sparkSession.createDataFrame(out, "decile int, accepted bigint, positives bigint, risk_if_xpress double, low double, high double")

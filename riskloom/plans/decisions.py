@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import flag, zero_pad
+from riskloom.functions.columns import digits_value, flag, zero_pad
 from riskloom.operators.latest import latest_per_key
+from riskloom.operators.reuse import reuse
 from riskloom.plans import underwriting as uw
 
 # Express decision codes of the legacy policy system that mark a rated or excluded case.
@@ -91,3 +92,22 @@ def decision_engine_migration(base: DataFrame, old: DataFrame, outcomes: DataFra
             .agg(F.count(F.lit(1)).alias("lives"), F.count_if(F.col("me_requested") == 1).alias("me_requested"),
                  F.count_if(F.col("label1") == 1).alias("positives"))
             .withColumn("positive_rate", F.col("positives") / F.col("lives")))
+
+
+def early_claim_review(labels: DataFrame, base: DataFrame, proposals: DataFrame, answers: DataFrame, outcomes: DataFrame,
+                       requests: DataFrame) -> DataFrame:
+    """Every claim within 24 months of issue, beside what the insured life declared and how it was underwritten.
+
+    The life is the insured client's own on the proposal that became the policy claimed on. Claims
+    without such a life stay in the list.
+    """
+    early = labels.where(F.col("claim24") == 1).select("polno", "la_num", "claimtype", "eventdate", "month_diff").distinct()
+    policies = proposals.select("proposal_id", digits_value("policy_num").alias("polno")).where(F.col("polno").isNotNull())
+    insured = base.join(policies, "proposal_id").withColumn("la_num", F.col("client_code")).join(early.select("polno", "la_num").distinct(), ["polno", "la_num"], "left_semi")
+    lives = reuse(latest_per_key(insured, ["polno", "la_num"], [F.col("proposal_id").desc(), F.col("life_seq").asc()], tiebreak_all=False))
+    declared = (lives.select("polno", "la_num", *uw.KEY, "uw_decision")
+                .join(uw.life_answer_features(lives, answers).distinct(), uw.KEY, "left")
+                .join(uw.latest_decision_outcome(outcomes), uw.KEY, "left")
+                .join(medical_request_flag(lives, requests).distinct(), uw.KEY, "left"))
+    return early.join(declared, ["polno", "la_num"], "left").select(
+        *early.columns, *uw.KEY, "uw_decision", "daily_alcohol_consumption", "l12m_smoked", "impairments_count", "p3_decision", "me_requested")

@@ -14,10 +14,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.quantiles import group_positions
+from riskloom.operators.reuse import reuse
 from riskloom.plans.reports import TEST_WINDOW, TRAIN_WINDOW, in_window
 
 KEY = ["proposal_number", "life_seq"]
@@ -152,6 +154,32 @@ def feature_importance(spark: SparkSession, model: PipelineModel, top: int = 20)
             .select(F.col("rank").cast("int"), "feature", "importance"))
 
 
+# ---------------------------------------------------------------- calibration
+
+
+def held_out_scores(train: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = 5, parallel_fits: int = 4) -> DataFrame:
+    """``risk_pct`` of every training row by a forest that was fitted without the row's fold."""
+    from concurrent.futures import ThreadPoolExecutor
+    from functools import reduce
+    assigned = reuse(stratified_folds(train, folds))
+
+    def one(k: int) -> DataFrame:
+        return score(fit_forest(assigned.where(F.col("fold") != k), settings), assigned.where(F.col("fold") == k))
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        return reduce(DataFrame.union, pool.map(one, range(1, folds + 1)))
+
+
+def calibrated(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``calibrated_pct``, the probability that a ``risk_pct`` has stood for among the ``known`` rows.
+
+    It is the non-decreasing function of the score that comes nearest to the known labels, with
+    straight lines between neighbouring scores. Equal scores are put together before the fit.
+    """
+    steps = known.groupBy("risk_pct").agg(F.avg(LABEL).alias("rate"), F.count(F.lit(1)).cast("double").alias("weight"))
+    curve = IsotonicRegression(featuresCol="risk_pct", labelCol="rate", weightCol="weight", predictionCol="calibrated_pct").fit(steps)
+    return curve.transform(scored)
+
+
 # ---------------------------------------------------------------- one-hot encoding as a table
 
 

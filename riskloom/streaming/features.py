@@ -33,7 +33,7 @@ def _coverage_aggs():
 def coverage_state_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None
                           ) -> DataFrame:
     """Current state of every coverage from the stream of coverage changes."""
-    store, checkpoint = state_folders(spark, source, os.path.join(root, "coverage_state"))
+    store, checkpoint = state_folders(spark, [source], os.path.join(root, "coverage_state"))
     keys = lapse.COVERAGE_KEY
     stream = read_stream(spark, source, SCHEMAS["coverages"], files_per_batch)
     run_keyed_aggregation(stream, keys, _coverage_aggs(), store, checkpoint)
@@ -64,7 +64,7 @@ def _answer_aggs():
 def answer_features_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None
                            ) -> DataFrame:
     """Questionnaire features per (proposal_number, client_id) from the stream of answers."""
-    store, checkpoint = state_folders(spark, source, os.path.join(root, "answer_state"))
+    store, checkpoint = state_folders(spark, [source], os.path.join(root, "answer_state"))
     keys = ["proposal_number", "client_id", "question_locator"]
     stream = _answer_rows(read_stream(spark, source, SCHEMAS["answers"], files_per_batch))
     run_keyed_aggregation(stream, keys, _answer_aggs(), store, checkpoint)
@@ -84,7 +84,7 @@ def _label_aggs():
 def client_label_stream(spark: SparkSession, source: str, policies: DataFrame, root: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Each client's early-claim labels from the stream of claims, joined to the static policies."""
-    store, checkpoint = state_folders(spark, source, os.path.join(root, "client_labels"))
+    store, checkpoint = state_folders(spark, [source], os.path.join(root, "client_labels"), policies.inputFiles())
     stream = read_stream(spark, source, SCHEMAS["claims"], files_per_batch)
     labelled = uw.claim_labels(stream, policies).where(F.col("la_num").isNotNull())
     run_keyed_aggregation(labelled, ["la_num"], _label_aggs(), store, checkpoint)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +41,16 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def state_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str]:
-    """Folders for the stored keys and the checkpoint of a stream from ``source``.
+def state_folders(spark: SparkSession, sources: Sequence[str], root: str, tables: Sequence[str] = ()) -> tuple[str, str]:
+    """Folders for the stored result and the checkpoint of a stream from ``sources``.
 
     The files that a stream has read are remembered. New ones only add to it; if one was replaced
-    or removed, its records can't be taken out of the state again, so a new state is begun.
+    or removed, its records can't be taken out of the state again, so a new state is begun. So it
+    is if any file of the static ``tables`` changes, which earlier records were joined with.
     """
     log = os.path.join(root, "sources")
-    present = file_list(spark, source)
+    streamed = reduce(DataFrame.union, [file_list(spark, path) for path in sources])
+    present = reduce(DataFrame.union, [file_list(spark, path).withColumn("static", F.lit(True)) for path in tables], streamed.withColumn("static", F.lit(False)))
     known = spark.createDataFrame([], T.StructType([*present.schema.fields, T.StructField("generation", T.LongType())]))
     try:
         known = spark.read.schema(known.schema).parquet(log)
@@ -56,11 +59,12 @@ def state_folders(spark: SparkSession, source: str, root: str) -> tuple[str, str
             raise
     generation = known.agg(F.max("generation")).first()[0] or 0
     known = known.where(F.col("generation") == generation).drop("generation")
-    if not known.join(present, present.columns, "left_anti").isEmpty():
+    added = present.join(known, present.columns, "left_anti")
+    gone = known.join(present, present.columns, "left_anti")
+    if not gone.isEmpty() or not (known.isEmpty() or added.where("static").isEmpty()):
         generation += 1
-        known = known.limit(0)
-    added = present.join(known, present.columns, "left_anti").withColumn("generation", F.lit(generation).cast("long"))
-    added.write.mode("append").parquet(log)
+        added = present
+    added.withColumn("generation", F.lit(generation).cast("long")).write.mode("append").parquet(log)
     return os.path.join(root, f"state-{generation}"), os.path.join(root, f"checkpoint-{generation}")
 
 

@@ -89,3 +89,63 @@ def test_replaced_file_starts_the_state_anew(spark, small_tables, scratch):
     claims.coalesce(1).write.mode("overwrite").parquet(source)
     out = client_label_stream(spark, source, policies, root)
     assert sorted(out.collect()) == sorted(jobs.client_claim_labels(spark, small_tables).collect())
+
+
+def _write(spark, rows, schema, folder, name):
+    """One Parquet file named ``name`` in ``folder``, as a source system would drop it there."""
+    import shutil
+    import tempfile
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(staged)
+    os.makedirs(folder, exist_ok=True)
+    part = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
+    shutil.copyfile(os.path.join(staged, part), os.path.join(folder, name))
+
+
+def test_late_answers_equal_a_batch_join_however_records_arrive(spark, small_tables, scratch):
+    import datetime as dt
+
+    from riskloom.sources.schemas import SCHEMAS
+    from riskloom.streaming.late_answers import answers_after_decision_stream
+    answers = spark.read.schema(SCHEMAS["answers"]).parquet(f"{small_tables}/answers.parquet").collect()
+    decisions = spark.read.schema(SCHEMAS["decision_outcomes"]).parquet(f"{small_tables}/decision_outcomes.parquet").collect()
+    # Added for the test: answers a day after each decision, at the very end of the time limit, and beyond it.
+    for d in decisions[:300]:
+        for after in (dt.timedelta(0), dt.timedelta(days=1), dt.timedelta(hours=720), dt.timedelta(hours=720, microseconds=1)):
+            answers += [(d.proposal_number, d.client_id, d.created_date + after, "Late.Answer", "Q", str(after))] * 2
+    by_life: dict = {}
+    for d in decisions:
+        by_life.setdefault((d.proposal_number, d.client_id), []).append(d)
+    want = {(a[0], a[1], d.created_date, d.final_decision, a[2], a[3], a[5]) for a in map(tuple, answers) if a[2] is not None
+            for d in by_life.get((a[0], a[1]), ()) if dt.timedelta(0) < a[2] - d.created_date <= dt.timedelta(hours=720)}
+    assert len(want) >= 600
+
+    def result(folder, **options):
+        return [tuple(r) for r in answers_after_decision_stream(spark, f"{folder}/answers", f"{folder}/decisions", f"{folder}/state", **options).collect()]
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    _write(spark, answers, SCHEMAS["answers"], f"{whole}/answers", "all.parquet")
+    _write(spark, decisions, SCHEMAS["decision_outcomes"], f"{whole}/decisions", "all.parquet")
+    found = result(whole)
+    assert len(found) == len(want) and set(found) == want
+    # In the order of their dates, in three parts each, with a restart before every part; all decisions of a part come first.
+    answers.sort(key=lambda a: a[2] or dt.datetime.min)
+    decisions.sort(key=lambda d: d.created_date)
+    cuts = [dt.datetime.min, dt.datetime(2017, 6, 1), dt.datetime(2018, 9, 1), dt.datetime.max]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        _write(spark, [d for d in decisions if a <= d.created_date < b], SCHEMAS["decision_outcomes"], f"{parts}/decisions", f"{i}.parquet")
+        _write(spark, [x for x in answers if a <= (x[2] or dt.datetime.min) < b], SCHEMAS["answers"], f"{parts}/answers", f"{i}.parquet")
+        found = result(parts)
+    assert len(found) == len(want) and set(found) == want
+
+
+def test_replaced_policies_begin_a_new_label_state(spark, small_tables, scratch):
+    import shutil
+    folder = os.path.join(scratch, "tables")
+    shutil.copytree(small_tables, folder, copy_function=shutil.copyfile)
+    jobs.client_label_stream(spark, folder, scratch)
+    shutil.copyfile(f"{small_tables}/policies.parquet", f"{scratch}/policies.parquet")
+    spark.read.parquet(f"{scratch}/policies.parquet").where("policyid % 2 = 0").coalesce(1).write.parquet(f"{scratch}/half")
+    part = next(n for n in os.listdir(f"{scratch}/half") if n.endswith(".parquet"))
+    shutil.copyfile(f"{scratch}/half/{part}", f"{folder}/policies.parquet")
+    assert sorted(jobs.client_label_stream(spark, folder, scratch).collect()) == sorted(
+        jobs.client_claim_labels(spark, folder).select(*jobs.client_label_stream(spark, folder, scratch).columns).collect())
