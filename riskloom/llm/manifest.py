@@ -24,14 +24,14 @@ from riskloom.operators.ranking import exact_positions
 FAN = 16
 
 #: ``parent`` is the run that holds the digest of a run, at ``place``; the root's run has none. The 16 leaves
-#: of a run share all that is above them, so they climb together. A subroot is what enters the top tree.
+#: of a run share all that is above them, so they climb together, with digests as bytes, which are half as long. A subroot is what enters the top tree.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT id AS leaf_run, parent, place, digest, folded, '' AS siblings, '' AS subroot FROM {leaf_runs}
+  SELECT id AS leaf_run, parent, place, digest, folded, X'' AS siblings, '' AS subroot FROM {leaf_runs}
   UNION ALL
   SELECT leaf_run, next_parent, next_place, next_digest,
-         IF(lone, folded, transform(folded, f -> sha2(concat(before, f, after), 256))),
-         concat(siblings, before, after), IF(holds_subroots, digest, subroot)
+         IF(lone, folded, transform(folded, f -> unhex(sha2(concat(before, lower(hex(f)), after), 256)))),
+         concat(siblings, unhex(concat(before, after))), IF(holds_subroots, digest, subroot)
   FROM (SELECT climb.*, run.parent AS next_parent, run.place AS next_place, run.digest AS next_digest, run.lone, run.holds_subroots,
                array_join(slice(run.members, 1, climb.place), '') AS before,
                array_join(slice(run.members, climb.place + 2, size(run.members)), '') AS after
@@ -135,13 +135,13 @@ def check_rows(spark: SparkSession, folder: str, docs: DataFrame, *, key: str =
     def folded(row: Column) -> Column:
         before, after = around(row["at"])
         return F.when(F.col("lone"), row["now"]).otherwise(F.sha2(F.concat(before, row["now"], after), 256))
-    start = durable(runs.join(stored.select("id", "parent", "place", "digest", "lone"), "id").withColumn("folded", F.transform("rows", folded)))
+    start = durable(runs.join(stored.select("id", "parent", "place", "digest", "lone"), "id").withColumn("folded", F.transform("rows", lambda row: F.unhex(folded(row)))))
     climbed = spark.sql(CLIMB, leaf_runs=start, runs=spark.read.parquet(f"{folder}/runs"))
 
     def outcome(row: Column) -> Column:
         before, after = around(row["at"])
         return F.struct(row["key"]["key"].alias(key), row["leaf"].alias("leaf"), "subroot", "root",
-                        F.sha2(F.concat(before, after, "siblings"), 256).alias("siblings_sha256"), F.get("top", row["at"]).alias("folded_root"))
+                        F.sha2(F.concat(before, after, F.lower(F.hex("siblings"))), 256).alias("siblings_sha256"), F.lower(F.hex(F.get("top", row["at"]))).alias("folded_root"))
     proofs = start.select("id", "rows").join(climbed.select(F.col("leaf_run").alias("id"), F.col("folded").alias("top"), "siblings", "subroot", "root"), "id")
     return proofs.select(F.inline(F.transform("rows", outcome))) \
         .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
