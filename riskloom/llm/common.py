@@ -52,23 +52,33 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared}/{name}-{uuid.uuid4().hex}"
 
 
+#: Rows of a narrow table up to which it is sent to all executors (at most some hundred bytes each).
+BROADCAST_ROWS = 1_000_000
+
+
+def small_enough(rows: DataFrame) -> DataFrame:
+    """``rows`` with a broadcast hint if they are few; else Spark joins them by a shuffle. They are counted first."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def cell_count(rows: int) -> int:
     """Cells for :func:`running_totals`: the square root of the row count, so that neither the
     rows of a cell nor the cells of a group grow faster than that."""
     return max(1, int(rows ** 0.5))
 
 
-def running_totals(rows: DataFrame, group: str, value: str, order: Sequence[str], cells: int,
+def running_totals(rows: DataFrame, group: str, value: str, order: Sequence[str], cells: int | str,
                    about_groups: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the earlier rows of the row's group, and ``total``.
 
     Rows of a group come in the order of a hash of ``order``, which is fixed but arbitrary.
     A group may hold any share of all rows: it is cut into ``cells``, each cell is summed
-    where its rows are, and only the cells' sums are put in sequence by group.
+    where its rows are, and only the cells' sums are put in sequence by group. ``cells`` may
+    instead name a column by which the rows lie in pieces; they then come by it and ``order``.
     ``about_groups`` may add columns to the table of cells, which holds ``group`` and ``total``.
     ``group`` must not be null.
     """
-    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)))
+    dealt = rows.withColumn("_cell", F.col(cells) if isinstance(cells, str) else F.pmod(F.xxhash64(*order), F.lit(cells)))
     sums = dealt.groupBy(group, "_cell").agg(F.sum(value).alias("_sum"))
     whole = Window.partitionBy(group)
     earlier = whole.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,16 +16,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import durable, ship_package
 from riskloom.llm.components import connect
-from riskloom.llm.counters import COUNTERS, counter_rows, summed
+from riskloom.llm.counters import counter_rows, summed
 from riskloom.llm.shingles import shingle_sets
 
-#: Shingle frequencies are kept by so many leading bits of the hash.
+#: Shingle frequencies are kept by so many leading bits of the hash. They only decide which shingles come
+#: first: the groups are the same in any order.
 SLOT_BITS = 22
+#: Keys up to which they are sent to all executors (about 50 bytes each there).
+BROADCAST_KEYS = 4_000_000
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -109,52 +112,26 @@ def shared_prefixes(docs: DataFrame, text: str, frequency: np.ndarray, percent:
     """``shingle``, ``node``, ``n``, ``place``, ``early`` for the rare shingles that several distinct sets share.
 
     A set of n shingles that is similar to another shares at least ``percent`` of its own, so one
-    of its first n - ceil(percent * n / 100) + 1 is shared, in any common order. The shingles are
-    counted first, alone; a table of bits then keeps most that occur once from being sent again.
+    of its first n - ceil(percent * n / 100) + 1 is shared, in any common order. These are sent
+    once, to where their equals are; what stands alone there goes no further. Of two similar sets,
+    the first shared shingle is ``early`` in at least one.
     """
-    context = docs.sparkSession.sparkContext
-    order = context.broadcast(frequency)
+    order = docs.sparkSession.sparkContext.broadcast(frequency)
 
-    def early(n: int, count: int) -> np.ndarray:
-        # Of two similar sets, the first shared shingle stands in this part of at least one.
-        return np.arange(count) <= n * (100 - percent) / (100 + percent)
-
-    def first_of(hashes: np.ndarray) -> np.ndarray:
+    def posting(node: int, hashes: np.ndarray) -> dict:
         n = len(hashes)
         rank = (order.value[slots(hashes)].astype(np.uint64) << np.uint64(34)) | (hashes >> np.uint64(30))
-        return hashes[np.argsort(rank, kind="stable")[:n + percent * -n // 100 + 1]]
-
-    def alone(_: int, hashes: np.ndarray) -> dict:
-        first = first_of(hashes)
-        return {"shingle": first.view(np.int64), "early": early(len(hashes), len(first))}
-    counted = over_texts(docs, text, alone, "shingle long, early boolean", {"shingle": pa.int64(), "early": pa.bool_()}) \
-        .groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
-    shared = durable(counted.where("sets > 1 and early").select("shingle"))
-    bits = context.broadcast(np.packbits(summed(shared.mapInArrow(mark_slots, COUNTERS), 1 << SLOT_BITS) > 0))
-
-    def posting(node: int, hashes: np.ndarray) -> dict | None:
-        first = first_of(hashes)
-        slot = other_slots(first)
-        place = np.flatnonzero(bits.value[slot >> 3] >> (7 - slot % 8).astype(np.uint8) & 1)
-        return {"shingle": first[place].view(np.int64), "node": np.full(len(place), node), "n": np.full(len(place), len(hashes)), "place": place, "early": early(len(hashes), len(first))[place]}
-
-    types = dict.fromkeys(("shingle", "node", "n", "place"), pa.int64()) | {"early": pa.bool_()}
-    postings = durable(over_texts(docs, text, posting, "shingle long, node long, n long, place long, early boolean", types).join(shared, "shingle").distinct())
-    several = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("shingle")
-    return durable(postings.join(several, "shingle"))
-
+        first = hashes[np.argsort(rank, kind="stable")[:n + percent * -n // 100 + 1]]
+        # Both numbers in one, which is shorter to send.
+        return {"shingle": first.view(np.int64), "node": np.full(len(first), node), "sizes": (n << 31) + np.arange(len(first))}
 
-def other_slots(hashes: np.ndarray) -> np.ndarray:
-    """Slots that do not follow the order of the hashes' leading bits."""
-    return slots(hashes * np.uint64(0x9FB21C651E98DF25))
-
-
-def mark_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters that are 1 where a shingle of the task falls."""
-    marks = np.zeros(1 << SLOT_BITS, np.uint8)
-    for batch in batches:
-        marks[other_slots(batch.column(0).to_numpy().view(np.uint64))] = 1
-    yield pa.RecordBatch.from_arrays(counter_rows(marks), names=["block", "counters"])
+    sent = over_texts(docs, text, posting, "shingle long, node long, sizes long", dict.fromkeys(("shingle", "node", "sizes"), pa.int64()))
+    here = Window.partitionBy("shingle")
+    n, place = F.shiftright("sizes", 31), F.col("sizes").bitwiseAND((1 << 31) - 1)
+    met = (sent.repartition("shingle").withColumn("least", F.min("node").over(here)).withColumn("most", F.max("node").over(here)).where("least != most")
+           .select("shingle", "node", n.alias("n"), place.alias("place")).dropDuplicates(["shingle", "node"]))
+    early = (100 + percent) * F.col("place") <= (100 - percent) * F.col("n")
+    return durable(met.withColumn("early", early))
 
 
 def may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -186,15 +163,17 @@ def overlap(a: np.ndarray, b: np.ndarray, least: float) -> int:
 
 
 def whole_sets(docs: DataFrame, key: str, text: str, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``set`` (its sorted hashes) for the distinct ``nodes``, and for a few others.
+    """``node`` and ``set`` (its sorted hashes) for the distinct ``nodes``.
 
-    One document stands for each node. A table of hashed keys, which never has more than 2^20
-    rows, drops most others where they are read; only those it lets through are hashed again.
+    One document stands for each node, and only the texts of these are hashed again. Their keys are
+    sent to all executors if they are few enough, else texts and keys are dealt by key.
     """
-    def slot(of: str) -> Column:
-        return F.pmod(F.xxhash64(of), F.lit(1 << 20)).alias("slot")
-    wanted = documents.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")).select(slot("key")).distinct()
-    near = docs.select(F.col(text).alias("text"), slot(key)).join(F.broadcast(wanted), "slot", "left_semi")
+    def hashed(of: str) -> Column:
+        return F.xxhash64(of).alias("hashed_key")
+    wanted = durable(documents.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")).select(hashed("key")).distinct())
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    near = docs.select(F.col(text).alias("text"), hashed(key)).join(wanted, "hashed_key", "left_semi")
     sets = over_texts(near, "text", lambda node, hashes: {"node": np.array([node]), "set": [hashes.tobytes()]},
                       "node long, set binary", {"node": pa.int64(), "set": pa.binary()})
     return durable(sets.dropDuplicates(["node"]))
@@ -230,6 +209,15 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         pairs = durable(alike_in_outline(pairs, documents, percent))
         return verified(pairs, whole_sets(docs, key, text, documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), percent)
 
+    # A set is named by its smallest key, so that the smallest name in a group tells the group's; keys may be null.
+    name = F.struct(F.col("key").isNull().alias("missing"), "key", "node")
+    names = durable(documents.where("n > 0").groupBy("node").agg(F.min(name).alias("name")))
+
+    def groups_of(links: DataFrame) -> DataFrame:
+        first, second = (names.select(F.col("node").alias(c), F.col("name").alias(f"name_{c}")) for c in "ab")
+        named = links.join(first, "a").join(second, "b").select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
+        return connect(named).select("node.node", "root")
+
     postings = shared_prefixes(docs, text, frequency, percent)
 
     # All are compared with the set that has the fewest rarer shingles: of near copies, the least edited.
@@ -239,11 +227,11 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     tried = met.where((F.col("q.node") != F.col("p.node")) & may_be_similar("q", "p", percent)) \
         .select(F.col("q.node").alias("a"), F.col("p.node").alias("b")).distinct()
     links = similar_pairs(tried)
-    groups = connect(links)
+    groups = groups_of(links)
 
     # What still lies in different groups though it shares a rare shingle. The largest group at a
     # shingle is not paired within itself: one side of each pair is from another group.
-    placed = postings.join(groups, "node", "left").select("shingle", "early", posting.alias("q"), F.coalesce("root", "node").alias("root"))
+    placed = postings.join(groups, "node", "left").select("shingle", "early", posting.alias("q"), F.coalesce("root.node", "node").alias("root"))
     sizes = placed.groupBy("shingle", "root").count()
     main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     open_ = durable(placed.join(main.drop("groups"), "shingle"))
@@ -254,11 +242,9 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             .select(F.least("q.node", "o.node").alias("a"), F.greatest("q.node", "o.node").alias("b")).distinct())
     more = similar_pairs(rest.join(tried.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")), ["a", "b"], "left_anti"))
     if not more.isEmpty():
-        groups = connect(links.union(more))
+        groups = groups_of(links.union(more))
 
-    linked = documents.where("n > 0").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = linked.groupBy("root").agg(F.min("key").alias("component_id"))
+    of_sets = names.join(groups, "node", "left").select("node", F.coalesce("root", "name")["key"].alias("component_id"))
     alone = documents.where("n = 0").select("key", "n", F.col("key").alias("component_id"))
-    return linked.join(smallest, "root").select("key", "n", "component_id").union(alone) \
+    return documents.where("n > 0").join(of_sets, "node").select("key", "n", "component_id").union(alone) \
         .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id")
-
