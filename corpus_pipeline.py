@@ -13,36 +13,49 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import word_count
-from riskloom.llm.decontaminate import find_leaks
+from riskloom.llm.common import durable, small_enough, word_count
+from riskloom.llm.decontaminate import find_leaks, words_of
 from riskloom.llm.jobs import SCHEDULES, SHARDS, table
 from riskloom.llm.mixing import mix_sources, training_order
 from riskloom.llm.quality import judge_quality, row_identity
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.similar import similar_groups
 
+#: Words of a benchmark item from which a document that contains it is dropped.
+LEAK_WORDS = 8
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """The documents as ``doc``, beside their ``text`` and ``row``, which tells them apart also where ids are null or repeated."""
     return docs.select(F.struct("*").alias("doc"), row_identity("doc_id", "text").alias("row"), "text")
 
 
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents but for those that ``rows`` names. While these are few, no text has to move."""
+    return packed(docs).join(small_enough(durable(rows.select("row"))), "row", "left_anti").select("doc.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = judge_quality(docs, table(spark, sf_dir, "labels")).where("not kept").select("row")
-    return packed(docs).join(rejected, "row", "left_anti").select("doc.*")
+    return without(docs, judge_quality(docs, table(spark, sf_dir, "labels")).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-equal documents keep the one with the smallest id; of repeated rows keep one."""
-    first = similar_groups(packed(docs).select("row", "text"), key="row").where(F.col("row").eqNullSafe(F.col("component_id"))).select("row")
-    return packed(docs).join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    groups = durable(similar_groups(packed(docs).select("row", "text"), key="row"))
+    repeated = durable(groups.groupBy("row").count().where("count > 1").select("row"))
+    single = without(docs, groups.where(~F.col("row").eqNullSafe(F.col("component_id"))).select("row").union(repeated))
+    first = groups.where(F.col("row").eqNullSafe(F.col("component_id"))).join(repeated, "row", "left_semi").select("row").distinct()
+    return single.union(packed(docs).join(small_enough(durable(first)), "row", "left_semi").dropDuplicates(["row"]).select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaks = find_leaks(packed(docs).select("row", "text"), table(spark, sf_dir, "benchmark"), key="row").select("row")
-    return packed(docs).join(leaks, "row", "left_anti").select("doc.*")
+    """Drop the documents that contain a benchmark item of at least ``LEAK_WORDS`` words.
+
+    Shorter items, such as "Yes", also stand in documents that have nothing to do with the benchmark.
+    """
+    items = table(spark, sf_dir, "benchmark").where(F.size(words_of(F.col("text"))) >= LEAK_WORDS)
+    return without(docs, find_leaks(packed(docs).select("row", "text"), items, key="row").select("row").distinct())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +65,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and slot; columns of these names are replaced."""
-    placed = assign_shards(docs.drop("shard", "slot"), SHARDS)
-    return placed.select("doc.*", "shard", "slot")
+    """Give every row its shard and slot; columns of these names are replaced.
+
+    The documents are stored in training order, and the slots of each shard keep it: the order is
+    that of the files and of the rows in them.
+    """
+    rows = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")).drop("shard", "slot")
+    placed = assign_shards(rows, SHARDS, stored=("_file", "_row"))
+    return placed.select("doc.*", "shard", "slot").drop("_file", "_row")
 
 
 STAGES = [

@@ -13,11 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.common import durable, small_enough
+
 #: Words of a shingle.
 WIDTH = 5
-#: Rows of benchmark shingles up to which they are sent to all executors (24 bytes each).
-BROADCAST_ROWS = 1_000_000
-
 
 #: Characters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
@@ -37,11 +36,6 @@ def shingles(words: Column, widths: Iterable[int] = (WIDTH,)) -> Column:
     return F.transform(F.array(words), lambda w: F.concat(*[runs(w, width) for width in widths]))[0]
 
 
-def small_enough(rows: DataFrame) -> DataFrame:
-    """``rows`` with a broadcast hint if they are few; else Spark joins them by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id",
                item_text: str = "text", containment: float = 0.8) -> DataFrame:
     """Pairs of a document and an item it holds: ``key``, ``item``, ``n_shingles``, ``n_shared``, ``containment``.
@@ -65,8 +59,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
 
     rows = docs.select(F.struct(F.col(key).alias("key")).alias("doc"), F.col(text).alias("text"))
     held = rows.select("doc", F.explode(shingles(words_of(F.col("text")), widths)).alias("shingle"))
-    candidates = held.join(small_enough(minima), "shingle").select("doc", "item").distinct()
-    suspects = rows.join(candidates.select("doc").distinct(), "doc", "left_semi")
+    # Kept, so that the documents are searched once; then only the texts of candidates are read again.
+    candidates = durable(held.join(small_enough(minima), "shingle").select("doc", "item").distinct())
+    suspects = rows.join(small_enough(candidates.select("doc").distinct()), "doc", "left_semi")
     shared = (suspects.select("doc", F.explode(F.array_distinct(shingles(words_of(F.col("text")), widths))).alias("shingle"))
               .join(small_enough(every), "shingle"))
     counted = shared.groupBy("doc", "item", "n").agg(F.countDistinct("shingle").alias("shared"))

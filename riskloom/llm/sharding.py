@@ -76,18 +76,21 @@ def shard_starts(groups: Column, total: Column, capacity: Column, shards: int) -
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, *, text: str = "text", key: str = "doc_id",
-                  carry: Sequence[str] = ("*",)) -> DataFrame:
+                  carry: Sequence[str] = ("*",), stored: tuple[str, str] | None = None) -> DataFrame:
     """Give each document its shard and its place in it.
 
     Returns ``doc`` (struct of the input's columns, or of those in ``carry``), ``size`` (UTF-8 bytes of the text and one
     for its end), ``shard`` (0 to ``shards`` - 1) and ``slot`` (0 onward in each shard, without
-    gaps). Equal texts share a shard, a null text counts as an empty one. With fewer texts than
+    gaps). Slots follow a hash of the key, or the order in which the rows are stored, if ``stored``
+    names two columns that tell it: the file, by whose name files are in order, and the row in it.
+    Equal texts share a shard, a null text counts as an empty one. With fewer texts than
     shards some shards stay empty; an empty input gives an empty result. Null and repeated keys
     are placed like any other row.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.struct(*carry).alias("doc"), F.col(key).alias("key"), F.xxhash64(content).alias("text_hash"),
-                       (F.octet_length(content) + 1).cast("long").alias("size"))
+                       (F.octet_length(content) + 1).cast("long").alias("size"),
+                       *[F.col(c).alias(name) for c, name in zip(stored or (), ("file", "row"))])
     rows = rows.withColumn("group", F.pmod("text_hash", F.lit(GROUPS)))
     sizes = rows.groupBy("group").agg(F.sum("size").alias("size"))
     table = sizes.agg(F.array_sort(F.collect_list(F.struct("group", "size"))).alias("groups"),
@@ -97,5 +100,6 @@ def assign_shards(docs: DataFrame, shards: int = 16, *, text: str = "text", key:
     shard_of = starts.select("starts", F.explode(F.sequence(*[F.lit(i).cast("long") for i in (0, GROUPS - 1)])).alias("group")) \
         .select("group", F.size(F.filter("starts", lambda first: first <= F.col("group"))).alias("shard"))
     placed = rows.join(F.broadcast(shard_of), "group").withColumn("one", F.lit(1))
-    slots = running_totals(placed, "shard", "one", ["key", "text_hash"], cell_count(docs.count()))
+    slots = running_totals(placed, "shard", "one", ["row"], "file") if stored else \
+        running_totals(placed, "shard", "one", ["key", "text_hash"], cell_count(docs.count()))
     return slots.select("doc", "size", "shard", F.col("before").cast("long").alias("slot"))
