@@ -24,7 +24,8 @@ from riskloom.operators.ranking import exact_positions
 FAN = 16
 
 #: ``parent`` is the run that holds the digest of a run, at ``place``; the root's run has none. The 16 leaves
-#: of a run share all that is above them, so they climb together, with digests as bytes, which are half as long. A subroot is what enters the top tree.
+#: of a run share all that is above them, so they climb together, with digests as bytes, which are half as
+#: long. A subroot is what enters the top tree.
 CLIMB = """
 WITH RECURSIVE climb AS (
   SELECT id AS leaf_run, parent, place, digest, folded, X'' AS siblings, '' AS subroot FROM {leaf_runs}
