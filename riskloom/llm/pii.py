@@ -1,8 +1,8 @@
 r"""Finding personal data in texts, also where it is written in disguise.
 
 Identifiers in plain writing are found in the text as it is. A transducer then rewrites
-disguises (look-alike letters, spelled digits, "(at)" and "dot") to plain characters and keeps
-for every rewritten piece where it stood. The same patterns run over the rewritten text, and
+disguises (look-alike letters, spelled digits, "(at)" and "dot", in English, German, Spanish and
+French) to plain characters and keeps for every rewritten piece where it stood. The same patterns run over the rewritten text, and
 what they find is mapped back to the characters of the source.
 """
 
@@ -31,20 +31,33 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Cyrillic and Greek letters, and the Latin letters that they look like.
 LOOK_ALIKE = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅοανιρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
                       "aeopcyxijsdhqwABEKMHOPCTXIJSoavipABEZHIKMNOPTYX", strict=True))
-DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
-_DIGIT = "|".join(DIGITS)
+# The digits from zero to nine as spelled in English, German, Spanish and French.
+DIGITS = {w: str(i) for words in ("zero one two three four five six seven eight nine",
+                                  "null eins zwei drei vier fünf sechs sieben acht neun",
+                                  "cero uno dos tres cuatro cinco seis siete ocho nueve",
+                                  "zéro un deux trois quatre cinq six sept huit neuf") for i, w in enumerate(words.split())}
+DOTS = ("dot", "punkt", "punto", "point")
+#: Names of the @ sign; unlike "at" they have no other meaning.
+SIGNS = ("arroba", "arobase", "klammeraffe")
+#: Words before "at" that speak of a place instead of naming a mailbox, as in "visit us at example dot com".
+PLACES = ("us", "me", "him", "her", "them", "it", "here", "online", "site", "website", "page", "blog", "store", "shop", "article",
+          "more", "live", "look", "looking", "available", "found", "hosted", "details", "information", "is", "are", "was", "were")
+_DIGIT, _DOT, _SIGN = "|".join(DIGITS), "|".join(DOTS), "|".join(SIGNS)
 DISGUISE = re.compile(
-    r"(?P<at>\s?[\[({<]\s?at\s?[\])}>]\s?|(?<=[a-z0-9])\sat\s(?=[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)+))"
-    r"|(?P<dot>\s?[\[({<]\s?dot\s?[\])}>]\s?|(?<=[a-z0-9])\sdot\s(?=[a-z0-9]))"
-    rf"|(?P<plus>\bplus[\s-]+(?=(?:{_DIGIT})\b))"
+    rf"(?P<at>\s?[\[({{<]\s?(?:at|ät|{_SIGN})\s?[\])}}>]\s?|(?<=[a-z0-9])\s(?:{_SIGN})\s(?=[a-z0-9])"
+    rf"|(?<=[a-z0-9])(?=\s[aä]t\s){''.join(rf'(?<!\b{w})' for w in PLACES)}\s[aä]t\s(?=[a-z0-9-]+(?:\s(?:{_DOT})\s[a-z0-9-]+)+))"
+    rf"|(?P<dot>\s?[\[({{<]\s?(?:{_DOT})\s?[\])}}>]\s?|(?<=[a-z0-9])\s(?:{_DOT})\s(?=[a-z0-9]))"
+    rf"|(?P<plus>\b(?:plus|más)[\s-]+(?=(?:{_DIGIT})\b))"
+    rf"|(?P<article>\b(?:uno|un)\b(?![\s.-]+(?:{_DIGIT}|{_DOT})\b))"
     rf"|(?P<digit>\b(?:{_DIGIT})\b(?:[\s-](?=(?:{_DIGIT})\b))?)"
     r"|(?P<letter>[Ͱ-ӿԀ-ԯ！-～])", re.IGNORECASE)
 
 # Where case is ignored, İ and ı also match an i, and ſ an s.
 FOREIGN = re.compile("[İıſͰ-ӿԀ-ԯ！-～]")
-# Patterns that begin with a fixed word are the fastest to look for.
-DIGIT_WORDS = {w: re.compile(rf"{w}(?<!\w{w})\b") for w in DIGITS}
-SIGN = re.compile(r"[\[({<]\s?at|\bdot\b")
+# Patterns that begin with a fixed word are the fastest to look for. The articles count only beside another of these or in a row.
+TELLING = {w: re.compile(rf"{w}(?<!\w{w})\b") for w in (*DIGITS, *DOTS, *SIGNS) if w not in ("un", "uno")}
+ONES = re.compile(r"un(?<!\wun)o?[\s.-]+uno?\b")
+BRACKETED = re.compile(r"[\[({<]\s?[aä]t")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -77,8 +90,8 @@ def may_be_disguised(text: str) -> bool:
     """False only if :data:`DISGUISE` rewrites nothing in ``text``; cheaper than looking for it."""
     lower = text.lower()
     return (not text.isascii() and bool(FOREIGN.search(text))
-            or any(w in lower and word.search(lower) for w, word in DIGIT_WORDS.items())
-            or bool(SIGN.search(lower)))
+            or any(w in lower and word.search(lower) for w, word in TELLING.items())
+            or bool(BRACKETED.search(lower) or ONES.search(lower)))
 
 
 def reveal(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | None:
@@ -86,6 +99,8 @@ def reveal(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] | Non
     out, at, length, places = [], 0, 0, [(0, 0, None)]
     for m in DISGUISE.finditer(text):
         kind, piece = m.lastgroup, m[0]
+        if kind == "article" and (not out or m.start() > at + 1):
+            continue  # "un" is a digit only beside other parts of a number
         if kind == "letter":
             new = LOOK_ALIKE.get(piece) or (chr(ord(piece) - 0xFEE0) if piece >= "！" else None)
             if new is None:
@@ -131,7 +146,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``spans``, the personal data of each text as :func:`find_spans` gives it.
 
-    An input column named ``spans`` is replaced. Every row is searched by itself, as a whole.
+    An input column named ``spans`` is replaced. Every row is searched by itself, as a whole;
+    a table without rows gives none.
     """
     ship_package(docs.sparkSession)
 

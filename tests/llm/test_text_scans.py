@@ -42,6 +42,13 @@ def test_plain_finds_equal_the_patterns(text):
     ("write to bоb@exаmple.com today", "email", "bоb@exаmple.com"),
     ("call plus one five five five zero one zero zero two two now", "phone", "plus one five five five zero one zero zero two two"),
     ("４111 1111 1111 1111", "card", "４111 1111 1111 1111"),
+    ("schreib an hans at beispiel punkt de bitte", "email", "hans at beispiel punkt de"),
+    ("schreib an hans [ät] beispiel.de bitte", "email", "hans [ät] beispiel.de"),
+    ("escribe a bob arroba example punto com hoy", "email", "bob arroba example punto com"),
+    ("contact : jean arobase exemple.fr, merci", "email", "jean arobase exemple.fr"),
+    ("Server null.fünf.acht.eins antwortet", "ip", "null.fünf.acht.eins"),
+    ("servidor cuatro punto tres punto dos punto uno caído", "ip", "cuatro punto tres punto dos punto uno"),
+    ("appelez le plus trois trois un quatre deux zéro un un neuf un vite", "phone", "plus trois trois un quatre deux zéro un un neuf un"),
 ])
 def test_disguised_finds_map_back_to_the_source(text, kind, found):
     assert [(k, text[s:e], d) for k, s, e, d in find_spans(text)] == [(kind, found, True)]
@@ -58,13 +65,18 @@ def test_a_disguise_that_reaches_beyond_a_plain_find_is_kept(text, plain):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from(["a", " ", "(", "]", "<", "at", "AT", "dot", "Dot", "one", "ſix", "NİNE", "plus", "-", ".", "о", "４", "é", "\n"]), max_size=8).map("".join))
+@given(st.lists(st.sampled_from(["a", " ", "(", "]", "<", "at", "AT", "dot", "Dot", "one", "ſix", "NİNE", "plus", "-", ".", "о", "４", "é", "\n", "ät", "un", "uno", "Fünf", "punkt", "arroba"]), max_size=8).map("".join))
 def test_every_disguise_is_looked_for(text):
     assert may_be_disguised(text) or reveal(text) is None
 
 
+def test_an_article_after_a_number_is_no_digit():
+    assert find_spans("appelez le +33 1 99 00 12 34 un soir") == [("phone", 11, 28, False)]  # a made-up number
+
+
 def test_neutral_texts_hold_nothing():
-    for text in ("We met at noon. One of two dots.", "look at example.com", "Привет, как дела", None, "", "1" * 100_000, "a" * 100_000):
+    for text in ("We met at noon. One of two dots.", "look at example.com", "Visit us at example dot com", "Read more at shop dot example dot com",
+                 "Un ami, un point de vue, uno de los dos", "Der Punkt ist um acht erreicht", "Привет, как дела", None, "", "1" * 100_000, "a" * 100_000):
         assert find_spans(text) == []
 
 
@@ -72,6 +84,7 @@ def test_personal_data_of_odd_rows(spark):
     rows = personal_data(documents(spark, [*ODD, (9, "é x@y.zz")])).collect()
     assert len(rows) == len(ODD) + 1
     assert [tuple(s) for r in rows for s in r.spans] == [("email", 2, 8, False)]
+    assert personal_data(documents(spark, [])).count() == 0
 
 
 RULES = [site_rule("allow", "com"), site_rule("block", "example.com", "/en/"), site_rule("allow", "www.example.com", "/en/"),
