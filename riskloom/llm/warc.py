@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives that come out the same on every run, and reading them back.
 
-Records are range-sorted by a hash of their key, whose even spread fixes the ranges without
-looking at the data. Each range fills files up to a compressed size. A task writes under
+Records are range-sorted by a hash of their key and payload, whose even spread fixes the ranges
+without looking at the data. Each range fills files up to a compressed size. A task writes under
 temporary names; Spark's own commit of the list of files decides which of them count, and only
 those are renamed and entered in the manifest, so a repeated or lost task leaves nothing behind.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -27,9 +28,17 @@ RECORDS = ("record_key string, url string, record_type string, payload_bytes lon
            "payload_digest string, refers_to string, payload binary")
 
 
+def arrow_uri(folder: str) -> str:
+    """The folder's URI as Arrow spells it: Spark's ``s3a`` is plain ``s3``, and ``file:`` takes three slashes."""
+    return re.sub("^file:/(?!/)", "file:///", re.sub("^s3[an]:", "s3:", folder))
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a URI or an absolute path."""
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+    """File system and path of a folder given as a URI or an absolute path.
+
+    Credentials for cloud storage come from the environment of each process.
+    """
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def header_block(first: str, fields: dict[str, object]) -> bytes:
@@ -38,8 +47,8 @@ def header_block(first: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first, *lines, "", ""]).encode("utf-8", "replace")
 
 
-def record_id(key: str | None, copy: int = 0) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{key} {copy}')}>"
+def record_id(*name: object) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, ' '.join(map(str, name)))}>"
 
 
 def warc_record(kind: str, block: bytes, date: str, **fields: object) -> bytes:
@@ -84,7 +93,7 @@ class RollingFile:
 
 
 def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", payload: str = "html",
-                   shared_from: int = 100, file_bytes: int = 1 << 30, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+                   shared_from: int = 100, file_bytes: int | None = None, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per row of ``pages`` into the new folder ``folder``; return its manifest.
 
     Of rows with equal payloads of at least ``shared_from`` bytes, the one with the smallest key
@@ -92,6 +101,10 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     payloads, and rows without a key, are always responses. A null payload is an empty one, a
     null URL leaves its header out. Rows with the same key are all written; if theirs is the
     smallest key of a payload, each is a response. Without rows the manifest is empty.
+
+    A file is closed once its compressed records reach ``file_bytes``. By default that is a
+    sixteenth of what a range holds before compression, at least 64 KB, so most ranges fill several
+    files: 1 MB each for half a GB of pages, 600 MB each for 100 TB.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -104,12 +117,14 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     # rows' range and stand there just before them.
     notes = rows.where(F.col("n") >= shared_from).select("key", "digest").join(first, "digest").where("key > first").distinct()
     total = rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
-    # Both the number of ranges and their size grow with the root of the volume: 2 MB each for
-    # half a GB of pages, 1 GB each for 100 TB.
-    ranges = max(1, round(total ** 0.5 / 100))
+    # Both the number of ranges and their size grow with the root of the volume: 22 of 22 MB for
+    # half a GB of pages, 10,000 of 10 GB for 100 TB. A range is sorted on disk and written as it is read.
+    ranges = max(1, round(total ** 0.5 / 1000))
+    most = file_bytes or max(1 << 16, total // ranges // 16)
     both = notes.select("key", "digest", F.col("first").cast("string").alias("refers_to"), F.lit(True).alias("note")) \
         .unionByName(rows.select("key", "digest", "url", "payload", F.lit(False).alias("note")), allowMissingColumns=True)
-    place = F.xxhash64("key")
+    # Rows without a key are never noted and may be many, so their URL takes part in the hash.
+    place = F.xxhash64("key", "digest", F.when(F.col("key").isNull(), F.col("url")))
     share = (place.cast("double") / 2.0 ** 64 + 0.5) * ranges
     ranged = (both.withColumn("place", place).withColumn("range", F.least(F.floor(share), F.lit(ranges - 1)).cast("int"))
               .withColumn("key", F.col("key").cast("string"))
@@ -130,16 +145,17 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
                     if out:
                         out.close()
                         files += out.done
-                    out = RollingFile(folder, range_, file_bytes, date)
-                copy, last = (copy + 1 if last == (key_,) else 0), (key_,)
+                    out = RollingFile(folder, range_, most, date)
+                name = (key_, digest, url_ if key_ is None else None)
+                copy, last = (copy + 1 if last == name else 0), name
                 response = note[2] if note[:2] == (key_, digest) else None
                 http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload_)})
-                fields = {"WARC_Record_ID": record_id(key_, copy), "WARC_Target_URI": url_, "Record_Key": key_,
+                fields = {"WARC_Record_ID": record_id(*name, copy), "WARC_Target_URI": url_, "Record_Key": key_,
                           "WARC_Payload_Digest": f"sha256:{digest}", "Content_Type": "application/http; msgtype=response"}
                 if response is None:
                     out.write(warc_record("response", http + payload_, date, **fields))
                 else:
-                    out.write(warc_record("revisit", http, date, **fields, WARC_Refers_To=record_id(response), Refers_To_Key=response,
+                    out.write(warc_record("revisit", http, date, **fields, WARC_Refers_To=record_id(response, digest, None, 0), Refers_To_Key=response,
                                           WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
         if out:
             out.close()

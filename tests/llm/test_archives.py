@@ -5,8 +5,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import random
 
-from riskloom.llm.warc import read_archives, write_archives
+from riskloom.llm.warc import arrow_uri, open_folder, read_archives, write_archives
 
 LONG = "<p>" + "é" * 60 + "</p>"
 ROWS = [(1, "http://a/1", "short"), (2, "http://a/2", "short"), (7, "http://a/7", LONG), (3, None, LONG), (9, "http://a/9\r\nX: y", LONG),
@@ -43,3 +44,30 @@ def test_same_files_from_any_partitioning(spark, scratch):
 def test_no_pages(spark, scratch):
     assert write_archives(pages(spark, []), f"{scratch}/a").count() == 0
     assert read_archives(spark, f"{scratch}/a").count() == 0
+
+
+def test_files_close_by_compressed_size(spark, scratch):
+    rng = random.Random(1)
+    rows = [(i, None, rng.randbytes(20_000).hex()) for i in range(60)]
+    manifest = write_archives(pages(spark, rows), f"{scratch}/a").orderBy("name").collect()
+    limit = 60 * 40_000 // 2 // 16
+    assert len(manifest) > 8 and sum(r.records for r in manifest) == 60
+    last = {r.name[:6]: r.name for r in manifest}
+    assert all(r.bytes >= limit for r in manifest if r.name not in last.values()) and all(r.bytes < limit + 30_000 for r in manifest)
+
+
+def test_pages_without_key_spread_and_keep_records_of_their_own(spark, scratch):
+    rows = [(None, f"http://a/{i % 50}", LONG) for i in range(100)] + [(1, "http://a/1", LONG), (1, "http://a/1", "other")]
+    write_archives(pages(spark, rows), f"{scratch}/a", file_bytes=2000)
+    ids = []
+    for name in os.listdir(f"{scratch}/a"):
+        if name.endswith("gz"):
+            with gzip.open(f"{scratch}/a/{name}") as file:
+                ids += [line for line in file if line.startswith(b"WARC-Record-ID")]
+    assert len(ids) == len(set(ids)) > 102
+    assert {r.record_type for r in read_archives(spark, f"{scratch}/a").collect()} == {"response"}
+
+
+def test_folder_names(scratch):
+    assert arrow_uri("s3a://bucket/pages") == "s3://bucket/pages" and arrow_uri("hdfs://host/pages") == "hdfs://host/pages"
+    assert open_folder(f"file:{scratch}")[1] == open_folder(f"file://{scratch}")[1] == open_folder(str(scratch))[1] == str(scratch)
