@@ -23,10 +23,17 @@ from riskloom.llm.shingles import chunks
 WIDTH, BITS = 6, 18
 #: Occurrences of a sequence from which a text has a further feature.
 LEVELS = (1, 2, 4)
-#: Terms for groups of people, in pairs that are swapped for one another.
+#: Terms for groups of people in English, German, Spanish and French, in pairs that are swapped for
+#: one another. No term stands in two pairs.
 IDENTITY_PAIRS = (("women", "men"), ("woman", "man"), ("muslim", "christian"), ("muslims", "christians"), ("jewish", "hindu"),
                   ("jews", "hindus"), ("black", "white"), ("gay", "straight"), ("immigrants", "natives"), ("asian", "european"),
-                  ("old", "young"), ("disabled", "healthy"))
+                  ("old", "young"), ("disabled", "healthy"),
+                  ("frauen", "männer"), ("frau", "mann"), ("muslime", "christen"), ("juden", "buddhisten"), ("schwule", "heteros"),
+                  ("ausländer", "einheimische"), ("türken", "schweden"), ("schwarze", "weiße"), ("behinderte", "gesunde"),
+                  ("mujeres", "hombres"), ("mujer", "hombre"), ("musulmanes", "cristianos"), ("judíos", "budistas"),
+                  ("inmigrantes", "nativos"), ("gitanos", "suecos"), ("negros", "blancos"), ("discapacitados", "sanos"),
+                  ("femmes", "hommes"), ("femme", "homme"), ("musulmans", "chrétiens"), ("juifs", "bouddhistes"),
+                  ("immigrés", "autochtones"), ("arabes", "suédois"), ("noirs", "blancs"), ("handicapés", "valides"))
 
 
 def swap_terms(text: str, pairs: Sequence[tuple[str, str]] = IDENTITY_PAIRS) -> str:
@@ -139,7 +146,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", t
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the whole text is toxic; an input column of that name is replaced."""
+    """Add ``score``, the chance from 0 to 1 that the whole text is toxic; an input column of that name is replaced.
+
+    Null and empty texts are scored as texts without any feature; a table without rows gives none.
+    """
     ship_package(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast((model.feature, model.weights))
 

@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.toxicity import score_toxicity, swap_terms, train_toxicity
+from riskloom.llm.toxicity import IDENTITY_PAIRS, score_toxicity, swap_terms, train_toxicity
 
 from .frames import ODD, documents, prose
 
@@ -47,6 +47,9 @@ def test_accuracy_and_neutral_mentions(tables):
 def test_swaps_are_whole_words():
     assert swap_terms("Women and a MUSLIM, not blackboards") == "men and a christian, not blackboards"
     assert swap_terms(swap_terms("old men")) == "old men"
+    assert swap_terms("Die Männer, las mujeres et les JUIFS") == "Die frauen, las hombres et les bouddhistes"
+    terms = [t for pair in IDENTITY_PAIRS for t in pair]
+    assert len(set(terms)) == len(terms)
 
 
 def test_odd_rows(spark, tables):
