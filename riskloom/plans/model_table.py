@@ -68,24 +68,23 @@ def raw_features(inp: UnderwritingInputs, months: Sequence[int] | None = None) -
     flat = uw.factor_alias_expansion(inp.product_codes)
     baskets = lapse.client_coverage_baskets(inp.coverages)
 
-    kept = base.join(uw.body_build(base), KEY, "inner")
     # Every feature is a narrow frame keyed on the life, so the wide row is shuffled
     # once on that key and keeps its partitioning through the whole chain of joins.
+    # Features that are grouped by life come as they are, without the lives that lack them.
     feats = [
         base.select(*KEY, "client_code").join(client, "client_code", "inner").select(*KEY, "label1"),
         uw.total_sum_assured(base, inp.components),
-        uw.life_answer_features(base, inp.answers),
-        uw.product_mix_flag(base, covers).select(*KEY, "ds_ps_ismedci"),
-        uw.agent_month_quality(base, inp.policies),
-        uw.agent_risk_score(base, uw.agent_month_claims(base, labels)),
-        uw.weighted_exposure(base, covers, curve, flat),
+        uw.answer_features(inp.answers).withColumnRenamed("client_id", "life_seq"),
+        uw.cover_types(covers).select(*KEY, "ds_ps_ismedci"),
+        uw.agent_features(base, inp.policies, uw.agent_month_claims(base, labels)),
+        uw.cover_exposure(covers, curve, flat),
         uw.product_basket_risk(base, covers, labels, baskets).select(*KEY, "productline_risk_score"),
         uw.occupation_risk(base, labels, inp.client_jobs).select(*KEY, "job_historical_riskscore"),
     ]
-    j = kept
+    j = uw.with_body_build(base)
     for f in feats:
         j = j.join(f, KEY, "left")
-    return j
+    return j.withColumn("impairments_count", F.coalesce("impairments_count", F.lit(0)).cast("bigint"))
 
 
 def clean_features(raw: DataFrame) -> DataFrame:

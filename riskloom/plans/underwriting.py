@@ -187,15 +187,17 @@ def _contains_any(text: Column, markers) -> Column:
     return cond
 
 
-def product_mix_flag(base: DataFrame, covers: DataFrame) -> DataFrame:
-    """Sorted distinct marketing types of a life's covers and whether any is CI or health."""
+def cover_types(covers: DataFrame) -> DataFrame:
+    """Per life with typed covers: their sorted distinct marketing types and whether any is CI or health."""
     types = (covers.where(F.col("component_type").isNotNull()).groupBy(*KEY)
              .agg(F.array_sort(F.collect_set("component_type")).alias("_types")))
     medci = F.exists("_types", lambda t: _contains_any(t, MEDCI_TYPE_MARKERS))
-    return (base.select(*KEY).join(types, KEY, "left")
-            .select(*KEY, F.array_join("_types", ",").alias("component_types"),
-                    F.when(F.col("_types").isNull(), F.lit(None)).otherwise(flag(medci))
-                    .cast("int").alias("ds_ps_ismedci")))
+    return types.select(*KEY, F.array_join("_types", ",").alias("component_types"), flag(medci).alias("ds_ps_ismedci"))
+
+
+def product_mix_flag(base: DataFrame, covers: DataFrame) -> DataFrame:
+    """:func:`cover_types` of every life; nulls for one without typed covers."""
+    return base.select(*KEY).join(cover_types(covers), KEY, "left")
 
 
 def factor_curve_extension(term_factors: DataFrame, first_new: int = 48, last_new: int = 77) -> DataFrame:
@@ -237,13 +239,12 @@ def factor_alias_expansion(product_codes: DataFrame) -> DataFrame:
                     F.when(F.col("_observed").isNotNull(), "observed").otherwise("alias").alias("source")))
 
 
-def weighted_exposure(base: DataFrame, covers: DataFrame, term_curve: DataFrame,
-                      flat_factors: DataFrame) -> DataFrame:
-    """``manually_uab``: factor-weighted sum assured over a life's covers.
+def cover_exposure(covers: DataFrame, term_curve: DataFrame, flat_factors: DataFrame) -> DataFrame:
+    """``manually_uab`` per life with covers: their factor-weighted sum assured.
 
     Special plans (OPW/UCW/DSR plus a digit) use the premium-term factor times the
     payment frequency times the sum assured; other codes use the flat factor times the
-    sum assured. Missing factors add 0; a life without covers gets null.
+    sum assured. Missing factors add 0.
     """
     special = F.col("component_code").rlike(SPECIAL_PLAN_PATTERN)
     curve = term_curve.select(F.col("benefit_term").alias("premium_term"), "factor_pow7", "factor_others")
@@ -252,8 +253,13 @@ def weighted_exposure(base: DataFrame, covers: DataFrame, term_curve: DataFrame,
     term_factor = F.when(F.col("component_code") == "OPW7", F.col("factor_pow7")).otherwise(F.col("factor_others"))
     exposure = F.when(special, term_factor * F.col("frequence") * F.col("sum_assured")) \
                 .otherwise(F.col("flat_factor") * F.col("sum_assured"))
-    per_life = (j.groupBy(*KEY).agg(F.coalesce(F.sum(exposure), F.lit(0.0)).alias("manually_uab")))
-    return base.select(*KEY).join(per_life, KEY, "left")
+    return j.groupBy(*KEY).agg(F.coalesce(F.sum(exposure), F.lit(0.0)).alias("manually_uab"))
+
+
+def weighted_exposure(base: DataFrame, covers: DataFrame, term_curve: DataFrame,
+                      flat_factors: DataFrame) -> DataFrame:
+    """:func:`cover_exposure` of every life; null for one without covers."""
+    return base.select(*KEY).join(cover_exposure(covers, term_curve, flat_factors), KEY, "left")
 
 
 # ---------------------------------------------------------------- questionnaire
@@ -373,16 +379,21 @@ def birth_date(dob: str | Column) -> Column:
     return F.when(d.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd"))
 
 
-def body_build(base: DataFrame, earliest_birth_year: int = 1900) -> DataFrame:
-    """Age at proposal (365-day years) and BMI; lives without a credible birth date are dropped."""
-    b = base.select(*KEY, "dob", "proposal_date", "height", "weight").withColumn("_dob", birth_date("dob"))
+def with_body_build(base: DataFrame, earliest_birth_year: int = 1900) -> DataFrame:
+    """Add age at proposal (365-day years) and BMI; lives without a credible birth date are dropped."""
+    b = base.withColumn("_dob", birth_date("dob"))
     b = b.where(F.col("_dob").isNotNull() & (F.year("_dob") >= earliest_birth_year))
     days = whole_days(F.col("_dob").cast("timestamp_ntz"), "proposal_date")
     height_m = F.col("height") / 100
-    return b.select(*KEY, F.floor(days / 365).cast("bigint").alias("attended_age"),
+    return b.select(*base.columns, F.floor(days / 365).cast("bigint").alias("attended_age"),
                     F.try_divide(F.col("weight"), height_m * height_m).alias("bmi"))
 
 
+def body_build(base: DataFrame) -> DataFrame:
+    """Age at proposal and BMI of each life with a credible birth date."""
+    return with_body_build(base).select(*KEY, "attended_age", "bmi")
+
+
 # ---------------------------------------------------------------- agents
 
 
@@ -418,6 +429,14 @@ def agent_risk_score(base: DataFrame, agent_claims: DataFrame) -> DataFrame:
             .select(*KEY, F.col("claims").cast("bigint").alias("agsale_risk_score")))
 
 
+def agent_features(base: DataFrame, policies: DataFrame, agent_claims: DataFrame) -> DataFrame:
+    """Both agent features of each life; the lives meet the two agent-month tables in one shuffle."""
+    by_month = ["agent_code", "ym"]
+    return (base.select(*KEY, *by_month)
+            .join(agent_month_policy_quality(policies), by_month, "left").join(agent_claims, by_month, "left")
+            .select(*KEY, "agsale_pol_bad", F.col("claims").cast("bigint").alias("agsale_risk_score")))
+
+
 # ---------------------------------------------------------------- flags and labels
 
 
