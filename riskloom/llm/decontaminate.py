@@ -1,9 +1,13 @@
 """Finding benchmark items inside long documents.
 
 A document leaks an item if it holds most of the item's five-word shingles, however long the
-document is. An item of fewer words is one shingle of its own length. Items are partitioned by size. Each partition keeps so many of an item's smallest
-shingle hashes, its MinHash sketch, that a document with enough of the item must hold one of
-them. Documents that do are candidates, and only for these are all shingles compared.
+document is. An item of fewer words is one shingle of its own length.
+
+Items are partitioned by size, and the partition decides how they are searched: how many of an
+item's smallest shingle hashes are its MinHash sketch, and how many of these a document must
+hold to be a candidate. A short item is found by a single hash. A long one needs several, so
+that a phrase it shares with many documents makes none of them a candidate. Only for candidates
+are all shingles compared.
 """
 
 from __future__ import annotations
@@ -36,6 +40,17 @@ def shingles(words: Column, widths: Iterable[int] = (WIDTH,)) -> Column:
     return F.transform(F.array(words), lambda w: F.concat(*[runs(w, width) for width in widths]))[0]
 
 
+def search_plan(n: Column, containment: float) -> tuple[Column, Column]:
+    """For items of ``n`` shingles: the length of the sketch, and how many of it a candidate holds.
+
+    Partitions end at powers of two. A document with enough of an item lacks at most
+    floor((1 - containment) * n) of its shingles, so it holds all but as many of the sketch.
+    """
+    largest = F.pow(F.lit(2), F.ceil(F.log2(n)))
+    needed = (F.floor(largest * containment / 16) + 1).cast("int")
+    return F.floor(largest * (1 - containment) + 1e-9).cast("int") + needed, needed
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id",
                item_text: str = "text", containment: float = 0.8) -> DataFrame:
     """Pairs of a document and an item it holds: ``key``, ``item``, ``n_shingles``, ``n_shared``, ``containment``.
@@ -43,7 +58,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
     ``n_shared`` of the item's ``n_shingles`` distinct shingles are in the document, at least
     the share ``containment``. Each pair comes once, also where rows are repeated; null keys are
     reported as null. An item of under five words must be there as a whole. Texts without words
-    match nothing.
+    match nothing; if either table is empty, so is the result.
     """
     worded = items.select(F.col(item).alias("item"), words_of(F.col(item_text)).alias("words")).where(F.size("words") > 0)
     whole = F.when(F.size("words") < WIDTH, F.array(F.coalesce(*[F.when(F.size("words") == w, shingles(F.col("words"), [w])[0]) for w in range(1, WIDTH)])))
@@ -51,20 +66,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
              .withColumn("n", F.size("h")))
     # Documents are only cut into runs of lengths that items have.
     widths = sorted(r[0] for r in worded.select(F.least(F.size("words"), F.lit(WIDTH))).distinct().collect()) or [WIDTH]
-    # Partitions by powers of two. A document may lack floor((1 - containment) * n) shingles.
-    largest = F.pow(F.lit(2), F.ceil(F.log2("n")))
-    sketch = F.slice(F.array_sort("h"), F.lit(1), F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1)
-    minima = sized.select("item", "n", F.explode(sketch).alias("shingle")).distinct()
+    length, needed = search_plan(F.col("n"), containment)
+    minima = sized.select("item", "n", needed.alias("needed"), F.explode(F.slice(F.array_sort("h"), F.lit(1), length)).alias("shingle")).distinct()
     every = sized.select("item", "n", F.explode("h").alias("shingle")).distinct()
 
     rows = docs.select(F.struct(F.col(key).alias("key")).alias("doc"), F.col(text).alias("text"))
-    held = rows.select("doc", F.explode(shingles(words_of(F.col("text")), widths)).alias("shingle"))
+    held = rows.select("doc", F.explode(F.array_distinct(shingles(words_of(F.col("text")), widths))).alias("shingle"))
     # Kept, so that the documents are searched once; then only the texts of candidates are read again.
-    candidates = durable(held.join(small_enough(minima), "shingle").select("doc", "item").distinct())
-    suspects = rows.join(small_enough(candidates.select("doc").distinct()), "doc", "left_semi")
+    candidates = durable(held.join(small_enough(minima), "shingle").groupBy("doc", "item", "n", "needed").count()
+                         .where("count >= needed").select("doc").distinct())
+    suspects = rows.join(small_enough(candidates), "doc", "left_semi")
     shared = (suspects.select("doc", F.explode(F.array_distinct(shingles(words_of(F.col("text")), widths))).alias("shingle"))
               .join(small_enough(every), "shingle"))
     counted = shared.groupBy("doc", "item", "n").agg(F.countDistinct("shingle").alias("shared"))
-    return (counted.where(F.col("shared") >= F.col("n") * containment - 1e-9).join(candidates, ["doc", "item"], "left_semi")
+    return (counted.where(F.col("shared") >= F.col("n") * containment - 1e-9)
             .select(F.col("doc.key").alias(key), F.col("item").alias(item), F.col("n").cast("long").alias("n_shingles"),
                     F.col("shared").alias("n_shared"), (F.col("shared") / F.col("n")).alias("containment")))

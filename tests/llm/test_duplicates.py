@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connect
-from riskloom.llm.decontaminate import find_leaks
+from riskloom.llm.decontaminate import find_leaks, search_plan
 from riskloom.llm.similar import similar_groups
 
 from .frames import ODD, documents, prose
@@ -95,6 +95,20 @@ def test_leaks(spark):
     assert find_leaks(documents(spark, texts), spark.createDataFrame([], "item_id long, text string")).select(F.count("*")).first()[0] == 0
 
 
+def test_no_document_with_enough_of_an_item_escapes_the_sketch(spark):
+    for containment in (0.5, 0.8, 1.0):
+        plan = search_plan(F.col("id"), containment)
+        for n, length, needed in spark.range(1, 3000).select("id", *plan).collect():
+            assert min(length, n) - int((1 - containment) * n + 1e-9) >= needed >= 1
+
+
+def test_items_without_id_and_documents_that_share_a_phrase(spark):
+    item, phrase = prose(200, 1), " ".join(prose(200, 1).split()[:12])
+    rows = find_leaks(documents(spark, [(1, "see " + item), (2, phrase + " " + prose(90, 2))]),
+                      spark.createDataFrame([(None, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.containment) for r in rows] == [(1, None, 1.0)]
+
+
 def test_short_benchmark_items_match_as_a_whole(spark):
     items = [(1, "Boiling point?"), (2, "Lyon"), (3, "one two three four"), (4, "水的沸点"), (5, "水的沸点是多少度"), (6, "?!")]
     texts = [(1, "The boiling point, of water"), (2, "point boiling"), (3, "in Lyon"), (4, "lyons"), (5, "zero one two three four five"),
