@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import WORD, durable
+from riskloom.llm.common import WORD, durable, small_enough
 
 #: Candidate cutoffs by figure, the strictest first. A document is rejected above its cutoff.
 CUTOFFS = {
@@ -28,8 +28,6 @@ CUTOFFS = {
 #: Part of the risk that is kept for testing each rule by itself, which helps where one rule
 #: loses too many good documents for a joint test.
 ALONE = 0.15
-#: Languages with cutoffs of their own; all others share one set.
-LANGUAGES = ("de", "en", "es", "fr")
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,7 +75,7 @@ def document_figures(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     ``base_failed`` marks documents of under 50 words and those with more than half of their
     words in repeated windows.
     """
-    stratum = F.when(F.col(language).isin(*LANGUAGES), F.col(language)).otherwise(F.lit("other"))
+    stratum = F.coalesce(F.col(language).cast("string"), F.lit(""))
     rows = docs.select(row_identity(key, text).alias("row"), F.col(key).alias("key"), stratum.alias("stratum"),
                        *[c.alias(name) for name, c in text_figures(F.col(text)).items()])
     rows = rows.select("row", "key", "stratum", "of_words.*", "of_lines.*", "n_symbols", "n_upper")
@@ -117,8 +115,9 @@ def choose_cutoffs(figures: DataFrame, labels: DataFrame, *, key: str = "doc_id"
     """One row per stratum: ``stratum`` and ``cutoffs``, a map from rule to cutoff.
 
     With a chance of at least 1 - ``risk``, no stratum loses more than the share ``tolerated``
-    of its good documents to all rules together. With the defaults that takes 236 good labelled
-    documents in a stratum, if none of them is lost. Of the allowed cutoffs those are taken that
+    of its good documents to all rules together. The strata that have enough labelled good
+    documents to prove anything share the risk: with the defaults, one stratum needs 157 of them
+    and each of four 225, if none is lost. Of the allowed cutoffs those are taken that
     reject the most labelled bad documents, less the good ones, and the laxest of those. A
     stratum for which the labels prove no cutoffs, or reject nothing bad, is left out; documents
     whose label is null do not count.
@@ -137,6 +136,8 @@ def choose_cutoffs(figures: DataFrame, labels: DataFrame, *, key: str = "doc_id"
     seen = (rows.select("stratum", (F.col("good") == 1).alias("good"), hits.alias("hits")).groupBy("stratum", "good", "hits")
             .agg(F.count("*").alias("n")).groupBy("stratum")
             .agg(F.collect_list(F.struct("good", "hits", "n")).alias("seen"), F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("n")))
+    # Which strata are tested depends on their number of good documents alone, not on what these lose.
+    seen = durable(seen.where(F.col("n") >= math.log(risk * (1 - ALONE)) / math.log(1 - tolerated)))
 
     def outcome(tried: Column) -> Column:
         """The steps ``tried`` with the good documents they lose and ``gain``, the bad ones they reject less those."""
@@ -155,7 +156,7 @@ def choose_cutoffs(figures: DataFrame, labels: DataFrame, *, key: str = "doc_id"
         """The most useful of the outcomes ``tried`` that lose at most ``rate``; null if there is none."""
         return F.array_max(F.filter(tried, lambda t: (t["gain"] > 0) & (t["lost"] < F.col("n") * rate)
                                     & (log_binomial_cdf(F.col("n"), t["lost"], rate) <= math.log(level))))
-    level = risk / (len(LANGUAGES) + 1)
+    level = risk / max(1, seen.count())
     # Steps that reject no further bad document are passed over. Only bad documents decide on
     # that, so the tests on the good ones keep their guarantee.
     useful = F.array_compact(F.array_distinct(F.transform(F.filter("seen", lambda g: ~g["good"]), lambda g: F.array_min(g["hits"]))))
@@ -177,11 +178,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", te
     """Every document's figures and ``kept``, the verdict of the base rules and the chosen cutoffs.
 
     Null and empty texts have no words and fail the base rules. Repeated rows are judged alike,
-    a null language belongs to the shared stratum. Without labels only the base rules act.
+    documents without a language are a stratum of their own. Where labels are missing or too few,
+    only the base rules act. An empty table gives an empty result.
     """
     figures = durable(document_figures(docs, key=key, text=text, language=language))
-    # One row for each of a fixed set of strata.
-    chosen = F.broadcast(choose_cutoffs(figures, labels))
+    chosen = small_enough(durable(choose_cutoffs(figures, labels)))
     passed = F.lit(True)
     for rule, value in ratios().items():
         passed = passed & F.coalesce(value <= F.try_element_at("cutoffs", F.lit(rule)), F.lit(True))

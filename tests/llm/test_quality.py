@@ -6,8 +6,10 @@ import math
 import random
 import re
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.quality import choose_cutoffs, document_figures, judge_quality, log_binomial_cdf
@@ -68,9 +70,20 @@ def test_no_cutoff_without_proof(spark, corpus):
 def test_few_labels_prove_cutoffs(spark, corpus):
     docs, labels = corpus
     figures = document_figures(docs)
-    few = labels.where("doc_id between 1 and 240 or doc_id >= 9000")
+    few = labels.where("doc_id between 1 and 157 or doc_id >= 9000")
     assert [(r.stratum, list(r.cutoffs)) for r in choose_cutoffs(figures, few).collect()] == [("en", ["symbol_ratio"])]
-    assert choose_cutoffs(figures, labels.where("doc_id between 1 and 200 or doc_id >= 9000")).count() == 0
+    assert choose_cutoffs(figures, labels.where("doc_id between 1 and 155 or doc_id >= 9000")).count() == 0
+
+
+def test_every_language_is_judged_by_its_own_labels(spark):
+    """Polish has enough labels, Czech too few, and documents without a language have enough again."""
+    def texts(first, good):
+        return [(first + i, prose(60, i)) for i in range(good)] + [(first + 5000 + i, prose(60, i).replace(" ", " ### ")) for i in range(40)]
+    parts = {"pl": texts(0, 300), "cs": texts(10_000, 100), None: texts(20_000, 300)}
+    docs = reduce(DataFrame.union, [documents(spark, rows, lang=lang) for lang, rows in parts.items()])
+    labels = spark.createDataFrame([(i, int(i % 10_000 < 5000)) for rows in parts.values() for i, _ in rows], "doc_id long, quality int")
+    lost = Counter(r.key // 10_000 for r in judge_quality(docs, labels).where("not kept").collect())
+    assert lost == {0: 40, 2: 40}
 
 
 def test_an_unsuited_rule_does_not_stop_the_others(spark):
