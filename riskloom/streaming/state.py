@@ -86,6 +86,17 @@ def run_keyed_aggregation(updates: DataFrame, keys: Sequence[str], aggs: Sequenc
     query.awaitTermination()
 
 
+def stored_before(spark: SparkSession, store: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """The rows that batches before ``batch_id``, or all, have written to ``store``; none if there was no batch."""
+    try:
+        stored = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(store)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return (stored if batch_id is None else stored.where(F.col(BATCH_COLUMN) < batch_id)).drop(BATCH_COLUMN)
+
+
 def current_state(spark: SparkSession, store: str, state_schema: T.StructType, keys: Sequence[str]
                   ) -> DataFrame:
     """The newest stored row of every key."""

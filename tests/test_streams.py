@@ -138,6 +138,28 @@ def test_late_answers_equal_a_batch_join_however_records_arrive(spark, small_tab
     assert len(found) == len(want) and set(found) == want
 
 
+def test_late_answers_keep_only_records_that_can_still_match(spark, scratch):
+    import datetime as dt
+
+    from riskloom.sources.schemas import SCHEMAS
+    from riskloom.streaming.late_answers import answers_after_decision_stream
+    # Made up for the test: a life judged and asked again every day for 400 days, each record twice.
+    days = [dt.datetime(2018, 1, 1) + dt.timedelta(days=d) for d in range(400)]
+    _write(spark, [(1, 1, d + dt.timedelta(hours=1), "Late.Answer", "Q", "yes") for d in days] * 2, SCHEMAS["answers"], f"{scratch}/answers", "0.parquet")
+    _write(spark, [(1, 1, d, "STD", code, None, None, None, None) for d in days for code in "AB"], SCHEMAS["decision_outcomes"], f"{scratch}/decisions", "0.parquet")
+
+    def found():
+        return answers_after_decision_stream(spark, f"{scratch}/answers", f"{scratch}/decisions", f"{scratch}/state").collect()
+    first = found()
+    assert len(first) == len(set(first)) == sum(min(30, 400 - d) for d in range(400))
+    kept = [os.path.join(folder, name) for folder, _, names in os.walk(f"{scratch}/state") for name in names if "/recent/" in folder and name.endswith(".parquet")]
+    assert 0 < spark.read.parquet(*kept).count() <= 4 * 61
+    assert not any(name.endswith((".delta", ".snapshot")) for _, _, names in os.walk(f"{scratch}/state") for name in names)
+    # An answer that is repeated later brings no row a second time.
+    _write(spark, [(1, 1, days[-1] + dt.timedelta(hours=1), "Late.Answer", "Q", "yes")], SCHEMAS["answers"], f"{scratch}/answers", "1.parquet")
+    assert sorted(found()) == sorted(first)
+
+
 def test_replaced_policies_begin_a_new_label_state(spark, small_tables, scratch):
     import shutil
     folder = os.path.join(scratch, "tables")
