@@ -41,6 +41,13 @@ def test_lapse_model_finds_lapses_in_months_it_has_not_seen(spark):
     assert sorted(lm.score_lapse(again, test).collect(), key=repr) == sorted(lm.score_lapse(model, test).collect(), key=repr)
 
 
+def test_lapse_training_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    panel = made_panel(spark, [201909, 201910], 3)
+    monkeypatch.setattr(lm, "ROWS_PER_TASK", 10)
+    parts = lm.spread(panel, 800).rdd.glom().map(len).collect()
+    assert len(parts) == 80 and sum(parts) == 800 and max(parts) < 40
+
+
 def test_watch_list_uses_the_saved_lapse_model(spark, small_tables, scratch, monkeypatch):
     report = jobs.lapse_model_report(spark, small_tables, out_dir=scratch).collect()
     assert len(report) == 10 and len({r["base_rate"] for r in report}) == 1
