@@ -292,8 +292,12 @@ def merge_locator_state(state: DataFrame) -> DataFrame:
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
-    """One current answer per life and question, and how often the question was answered."""
-    s = answer_locator_state(answers)
+    """One current answer per life and question, and how often the question was answered.
+
+    Grouping sorts the rows of a task, and a file of answers unpacks to many times its size. So the
+    rows are first dealt out, by all columns, which also spreads a life with very many answers.
+    """
+    s = answer_locator_state(answers.repartition(*answers.columns))
     return s.select("proposal_number", "client_id", "question_locator",
                     F.col("by_answer.question_code").alias("question_code"),
                     F.col("by_answer.answer").alias("answer"),

@@ -9,6 +9,7 @@ from riskloom.operators.gains import decile_report
 from riskloom.operators.ranking import rank_deciles
 from riskloom.plans import lapse
 from riskloom.plans import underwriting as uw
+from riskloom.sources.tables import Tables
 
 from .tables import frame, ts
 
@@ -326,3 +327,9 @@ def test_one_month_bound_is_enough(spark, small_tables, scratch):
     from riskloom import jobs
     found = jobs.monthly_change_extract(spark, small_tables, first=201901, out_dir=scratch)
     assert found.agg(F.min("ym")).first()[0] >= 201901
+
+
+def test_latest_answers_spread_a_file_before_they_sort_it(spark, small_tables):
+    plan = uw.latest_answers(Tables(spark, small_tables).answers)._jdf.queryExecution().executedPlan().toString()
+    # The plan's text begins with the result and ends with the scan.
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate(")
