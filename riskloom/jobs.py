@@ -419,7 +419,7 @@ def model_table_from_export(spark: SparkSession, tables_dir: str, out_dir: str |
 def one_hot_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary position of each categorical model feature, vocabularies from the training window."""
     from riskloom.plans.modelling import one_hot_positions
-    return one_hot_positions(underwriting_model_table(spark, tables_dir))
+    return one_hot_positions(_model_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- risk forest

@@ -31,6 +31,12 @@ def test_one_hot_vocabulary_from_training_rows_only(spark):
     assert out[10] == ("12", 1, 3) and out[11] == ("4", None, 3)
 
 
+def test_one_hot_encoding_builds_the_model_table_once(spark, small_tables):
+    # The vocabularies and the encoded rows come from one stored table, so the inputs are not read again.
+    assert jobs.underwriting_model_table(spark, small_tables).inputFiles()
+    assert not jobs.one_hot_encoding(spark, small_tables).inputFiles()
+
+
 def test_forest_scores_reload_and_importances(spark, small_tables, scratch):
     table = _model_table(spark, small_tables)
     train = table.where(F.col("proposal_date") < F.lit("2019-01-01 00:00:00").cast("timestamp_ntz"))
