@@ -1,23 +1,24 @@
 """Early-claim risk model: one-hot encoding, random forest, scoring and cross-validation.
 
 The model is an MLlib pipeline (string indexers and one-hot encoders fitted on the
-training window only, a vector assembler, a random forest), saved and loaded as one
+training window only, a vector assembler, the random forest of ``operators.forest``), saved and loaded as one
 ``PipelineModel`` so encoders always travel with the forest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.forest import Forest
 from riskloom.operators.quantiles import group_positions
 from riskloom.operators.reuse import reuse
 from riskloom.plans.reports import TEST_WINDOW, TRAIN_WINDOW, in_window
@@ -38,9 +39,11 @@ class ForestSettings:
     min_rows_per_leaf: int = 5
     max_depth: int = 8
     max_bins: int = 32
-    max_memory_mb: int = 256
     seed: int = 20170101
-    feature_subset: str = "sqrt"
+
+
+#: Each level of the trees reads all rows, so a task gets no more than about so many.
+ROWS_PER_TASK = 1_000_000
 
 
 def training_rows(model: DataFrame, window: tuple[str, str] = TRAIN_WINDOW) -> DataFrame:
@@ -70,11 +73,8 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
                             handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True)
     assembler = VectorAssembler(inputCols=NUMERIC + vec, outputCol="features")
-    forest = RandomForestClassifier(
-        labelCol=LABEL, featuresCol="features", numTrees=settings.num_trees,
-        minInstancesPerNode=settings.min_rows_per_leaf, maxDepth=settings.max_depth,
-        maxBins=settings.max_bins, featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
-        maxMemoryInMB=settings.max_memory_mb)
+    forest = Forest(LABEL, trees=settings.num_trees, depth=settings.max_depth, least=settings.min_rows_per_leaf,
+                    bins=settings.max_bins, seed=settings.seed)
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
@@ -83,18 +83,16 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
 
     The rows are hash-partitioned on the entity key over the cluster's parallelism
     first: the forest makes many passes over its input, and a small, coalesced input
-    would otherwise train on one core. Hashing on the key also makes the partitioning,
-    and so the bagging, independent of the input's order.
+    would otherwise train on one core. Hashing on the key and sorting also make the
+    bagging independent of the input's order.
     """
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    keys = [k for k in KEY if k in train.columns]
-    spread = train.repartition(parallelism, *keys) if keys else train.repartition(parallelism)
+    features = train.select(*KEY, LABEL, *(c for c in [*NUMERIC, *CATEGORICAL] if c not in KEY))
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / ROWS_PER_TASK))
+    spread = features.repartition(tasks, *KEY).sortWithinPartitions(*features.columns)
     # Indexers, encoders and the forest each read the input; keep it for the fit only.
     rows = with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double")).persist()
     try:
-        # A copy drops the training summary, which holds the session and cannot be
-        # shipped to executors when the fitted model scores.
-        return forest_pipeline(settings).fit(rows).copy()
+        return forest_pipeline(settings).fit(rows)
     finally:
         rows.unpersist()
 
