@@ -434,11 +434,14 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _materialised(underwriting_model_table(spark, tables_dir))
 
 
-def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Fit the forest and its encoders on the training window and save them together, as the newest model."""
+def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows: DataFrame | None = None):
+    """Fit the forest and its encoders on the training window and save them together, as the newest model.
+
+    ``rows`` is the model table, if the caller has built it already.
+    """
     from riskloom.plans import modelling as ml
     from riskloom.sources.models import save_version
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir) if rows is None else rows
     train = ml.training_rows(rows)
     settings = _forest_settings()
     model = ml.fit_forest(train, settings)
@@ -446,13 +449,13 @@ def train_and_save_forest(spark: SparkSession, tables_dir: str, out_dir: str | N
     return model, rows, train, settings
 
 
-def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
+def saved_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows: DataFrame | None = None):
     """The forest that was last trained for ``tables_dir``; only the first use trains one.
 
     It also serves when the tables have changed since. ``risk_forest_training`` fits a new one.
     """
     from riskloom.sources.models import load_newest
-    return load_newest(spark, _store(spark, "risk_forest", tables_dir, out_dir)) or train_and_save_forest(spark, tables_dir, out_dir)[0]
+    return load_newest(spark, _store(spark, "risk_forest", tables_dir, out_dir)) or train_and_save_forest(spark, tables_dir, out_dir, rows)[0]
 
 
 def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,8 +468,8 @@ def risk_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk probability, its complement and the predicted class for each test-window life."""
     from riskloom.plans import modelling as ml
-    model = saved_forest(spark, tables_dir)
-    return ml.score(model, ml.test_rows(_model_rows(spark, tables_dir)))
+    rows = _model_rows(spark, tables_dir)
+    return ml.score(saved_forest(spark, tables_dir, rows=rows), ml.test_rows(rows))
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,7 +489,8 @@ def score_current_applicants(spark: SparkSession, tables_dir: str, since: str =
     scale, so a life's decile does not depend on who is scored with it.
     """
     from riskloom.plans import modelling as ml
-    model, rows = saved_forest(spark, tables_dir), _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir)
+    model = saved_forest(spark, tables_dir, rows=rows)
     tested = rank_by_position(_materialised(ml.score(model, ml.test_rows(rows))), "risk_pct", KEY)
     edges = decile_report(tested, label="label1", score="risk_pct").select("decile", "proba_min").collect()
     current = F.col("proposal_date") >= F.lit(since).cast("timestamp_ntz")
@@ -543,7 +547,7 @@ def calibrated_risk_scores(spark: SparkSession, tables_dir: str, folds: int = 5)
     """
     from riskloom.plans import modelling as ml
     rows = _model_rows(spark, tables_dir)
-    scored = ml.score(saved_forest(spark, tables_dir), ml.test_rows(rows))
+    scored = ml.score(saved_forest(spark, tables_dir, rows=rows), ml.test_rows(rows))
     known = _materialised(ml.held_out_scores(ml.training_rows(rows), _forest_settings(), folds))
     return ml.calibrated(scored, known).select(*KEY, "label1", "risk_pct", "calibrated_pct")
 

@@ -163,6 +163,14 @@ def test_current_applicants_are_placed_on_the_holdout_scale(spark, small_tables)
     assert len(both) == len(later) and both["risk_pct_x"].equals(both["risk_pct_y"])
 
 
+def test_first_scoring_builds_the_model_table_once(spark, small_tables, scratch, monkeypatch):
+    built, build = [], jobs.underwriting_model_table
+    monkeypatch.setattr(jobs, "underwriting_model_table", lambda *a: built.append(a) or build(*a))
+    monkeypatch.setattr(jobs, "_forest_settings", lambda: SMALL)
+    monkeypatch.setattr(jobs, "_store", lambda *_: scratch)
+    assert jobs.score_current_applicants(spark, small_tables).count() and len(built) == 1
+
+
 def test_saved_forest_scores_a_new_applicant_without_fitting_again(spark, small_tables, scratch, monkeypatch):
     import shutil
     folder = os.path.join(scratch, "tables")
