@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How often a row is drawn when as many rows are drawn as there are (Poisson with mean 1), by a random 16-bit number.
-DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(65536) + 0.5) / 65536).astype(float)
+DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
+#: Blocks of rows that are counted together: enough for long runs of rows in a node, few enough for a processor's cache.
+TOGETHER = 20
 RANKS = 1001
 TREES = "tree int, feature array<int>, threshold array<double>, share array<double>"
 SPLITS = "tree int, node int, choice int, bin int, gain double, left0 long, left1 long, all0 long, all1 long"
@@ -61,7 +63,7 @@ def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
         return evenly(np.concatenate([p for _, p in parts]), np.concatenate([np.full(len(p), n / len(p)) for n, p in parts]))
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(len(x), evenly(x, np.ones(len(x)))) for x in (matrix(b.column("x")) for b in batches if b.num_rows)]
+        parts = [(len(x), np.sort(x.T).T[np.ceil(np.linspace(0, 1, RANKS) * len(x)).astype(int).clip(1) - 1]) for x in (matrix(b.column("x")) for b in batches if b.num_rows)]
         if parts:
             yield pa.RecordBatch.from_pydict({"n": [sum(n for n, _ in parts)], "ranked": [merged(parts).tobytes()]})
     found = rows.select("x").mapInArrow(summary, "n long, ranked binary").collect()
@@ -76,42 +78,58 @@ def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
     return edges
 
 
-def binned(rows: DataFrame, edges: list[np.ndarray]) -> DataFrame:
-    """Blocks of rows, each feature value as the number of its bin."""
+def code_type(bins: int) -> np.dtype:
+    return np.min_scalar_type(2 * bins - 1)
+
+
+def binned(rows: DataFrame, edges: list[np.ndarray], bins: int) -> DataFrame:
+    """Blocks of rows, feature by feature: twice the number of each value's bin, plus the row's label."""
+    kind = code_type(bins)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for i, batch in enumerate(batches):
-            x = matrix(batch.column("x"))
-            bins = np.stack([np.searchsorted(e, x[:, f]) for f, e in enumerate(edges)], axis=1).astype(np.uint8)
-            label = batch.column("label").to_numpy().astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"part": [part], "block": [i], "bins": [bins.tobytes()], "label": [label.tobytes()]})
-    return rows.mapInArrow(pack, "part long, block long, bins binary, label binary")
+            x, label = matrix(batch.column("x")), batch.column("label").to_numpy().astype(kind)
+            codes = np.stack([2 * np.searchsorted(e, x[:, f]).astype(kind) + label for f, e in enumerate(edges)])
+            yield pa.RecordBatch.from_pydict({"part": [part], "block": [i], "size": [len(label)], "codes": [codes.tobytes()]})
+    return rows.mapInArrow(pack, "part long, block long, size long, codes binary")
+
+
+def rows_by_node(codes: np.ndarray, drawn: np.ndarray, feature: np.ndarray, split: np.ndarray, level: int) -> list[np.ndarray]:
+    """The rows drawn, for each node of a level; a node that was not split hands all its rows to its left child."""
+    node = np.zeros(len(drawn), np.min_scalar_type(2 ** level - 1))
+    for depth in range(level):
+        right = np.zeros(len(drawn), bool)
+        for n in range(2 ** depth):
+            at = 2 ** depth - 1 + n
+            if split[at] >= 0:
+                right |= (codes[feature[at]] > 2 * int(split[at]) + 1) & (node == n)
+        node += node + right
+    rows = np.flatnonzero(drawn > 0)
+    node = node.take(rows)
+    return np.split(rows.take(node.argsort(kind="stable")), np.bincount(node, minlength=2 ** level).cumsum()[:-1])
 
 
 def label_counts(blocks: DataFrame, level: int, feature: np.ndarray, split: np.ndarray, slot: np.ndarray, subset: np.ndarray,
                  bins: int, seed: int) -> DataFrame:
-    """Per task and tree: the rows drawn by node to split, candidate feature, label and bin."""
-    trees, _, tried = subset.shape
-    cell = np.arange(tried) * 2 * bins
+    """Per task and tree: the rows drawn by node to split, candidate feature, bin and label."""
+    tried, width, kind = subset.shape[2], 2 * bins, code_type(bins)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = (slot.max(axis=1) + 1) * tried * 2 * bins
-        counts = [np.zeros(n, np.int32) for n in sizes]
-        for batch in batches:
-            for part, block, packed, labels in zip(*(batch.column(c).to_pylist() for c in ("part", "block", "bins", "label"))):
-                values, label = np.frombuffer(packed, np.uint8), np.frombuffer(labels, np.uint8)
-                for t in np.flatnonzero(sizes):
-                    drawn = DRAWS.take(np.random.default_rng([seed, t, part, block]).integers(0, 65536, len(label), np.uint16))
-                    row = np.flatnonzero(drawn)
-                    start = row * (len(values) // len(label))
-                    node = descend(values, start, feature[t], split[t], level) - (2 ** level - 1)
-                    place = slot[t].take(node)
-                    if (place < 0).any():
-                        kept = np.flatnonzero(place >= 0)
-                        row, start, node, place = row[kept], start[kept], node[kept], place[kept]
-                    code = values.take(start[:, None] + subset[t].take(node, axis=0)) + (place * (tried * 2 * bins) + label[row] * np.int64(bins))[:, None] + cell
-                    counts[t] += np.bincount(code.ravel(), np.repeat(drawn[row], tried), sizes[t]).astype(np.int32)
-        for t in np.flatnonzero(sizes):
+        counts = [np.zeros((n, tried, width), np.int32) for n in slot.max(axis=1) + 1]
+        growing = [t for t, c in enumerate(counts) if len(c)]
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, b.num_rows, TOGETHER)):
+            part, block, size, packed = (batch.column(c).to_pylist() for c in ("part", "block", "size", "codes"))
+            codes = np.concatenate([np.frombuffer(p, kind).reshape(-1, n) for p, n in zip(packed, size)], axis=1)
+            for t in growing:
+                drawn = DRAWS.take(np.concatenate([np.random.default_rng([seed, t, *at]).integers(0, 65536, n, np.uint16)
+                                                   for *at, n in zip(part, block, size)]))
+                for rows, place, tries in zip(rows_by_node(codes, drawn, feature[t], split[t], level), slot[t], subset[t]):
+                    if place >= 0 and len(rows):
+                        times = drawn.take(rows).astype(float)
+                        for i, f in enumerate(tries):
+                            counts[t][place, i] += np.bincount(codes[f].take(rows, mode="clip"), times, width).astype(np.int32)
+        for t in growing:
             yield pa.RecordBatch.from_pydict({"tree": pa.array([t], pa.int32()), "counts": [counts[t].tobytes()]})
     return blocks.mapInArrow(count, "tree int, counts binary")
 
@@ -125,7 +143,7 @@ def best_splits(counts: DataFrame, tried: int, bins: int, least: int) -> DataFra
 
     def best(group: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in group["counts"])
-        left = np.moveaxis(total.reshape(-1, tried, 2, bins).cumsum(axis=3), 2, 3)
+        left = total.reshape(-1, tried, bins, 2).cumsum(axis=2)
         whole = left[:, :, -1:]
         right = whole - left
         gain = impurity(whole) - impurity(left) - impurity(right)
@@ -148,7 +166,7 @@ class Forest(Estimator):
     def _fit(self, dataset: DataFrame) -> "ForestModel":
         rows = dataset.select(vector_to_array("features").alias("x"), F.col(self.label).cast("double").alias("label"))
         edges = bin_edges(rows, self.bins)
-        blocks = binned(rows, edges).persist()
+        blocks = binned(rows, edges, self.bins).persist()
         try:
             return self._grow(blocks, edges)
         finally:
@@ -157,7 +175,7 @@ class Forest(Estimator):
     def _grow(self, blocks: DataFrame, edges: list[np.ndarray]) -> "ForestModel":
         width = len(edges)
         nodes, tried = 2 ** (self.depth + 1) - 1, math.ceil(math.sqrt(width))
-        feature, split = np.zeros((self.trees, nodes), np.int64), np.full((self.trees, nodes), 255, np.uint8)
+        feature, split = np.zeros((self.trees, nodes), np.int64), np.full((self.trees, nodes), -1)
         threshold, share = np.full((self.trees, nodes), np.inf), np.zeros((self.trees, nodes))
         importance = np.zeros((self.trees, width))
         growing = np.ones((self.trees, 1), bool)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskloom.operators.forest import Forest, ForestModel, bin_edges
+from riskloom.operators.forest import Forest, ForestModel, bin_edges, rows_by_node
 from riskloom.plans import modelling as ml
 
 
@@ -59,3 +59,11 @@ def test_forest_counts_labels_in_one_pass_a_level(spark, monkeypatch):
     assert passes == [0, 1, 2, 3]
     again = ml.score(ml.fit_forest(table.orderBy(F.desc("proposal_number")), settings), table).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_rows_are_counted_node_by_node():
+    # Two features with four bins each; the root splits on the first, its right child on the second.
+    bins, label = np.array([[0, 1, 2, 3, 3, 2], [3, 0, 1, 2, 0, 3]]), np.array([0, 1, 0, 1, 1, 0])
+    drawn = np.array([1, 2, 1, 0, 3, 1], np.uint8)
+    found = rows_by_node((2 * bins + label).astype(np.uint8), drawn, np.array([0, 0, 1]), np.array([1, -1, 1]), 2)
+    assert [rows.tolist() for rows in found] == [[0, 1], [], [2, 4], [5]]
