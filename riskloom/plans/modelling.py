@@ -78,19 +78,24 @@ def forest_pipeline(settings: ForestSettings = ForestSettings()) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    """Fit encoders and forest on ``train``.
+def spread_rows(train: DataFrame, *also: str) -> DataFrame:
+    """What encoders and forest read of ``train``, and the columns ``also``, dealt out for the fit.
 
     The rows are hash-partitioned on the entity key over the cluster's parallelism
     first: the forest makes many passes over its input, and a small, coalesced input
     would otherwise train on one core. Hashing on the key and sorting also make the
     bagging independent of the input's order.
     """
-    features = train.select(*KEY, LABEL, *(c for c in [*NUMERIC, *CATEGORICAL] if c not in KEY))
+    columns = [*KEY, LABEL, *(c for c in [*NUMERIC, *CATEGORICAL] if c not in KEY)]
     tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / ROWS_PER_TASK))
-    spread = features.repartition(tasks, *KEY).sortWithinPartitions(*features.columns)
+    spread = train.select(*columns, *also).repartition(tasks, *KEY).sortWithinPartitions(*columns)
+    return with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double"))
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
+    """Fit encoders and forest on ``train``."""
     # Indexers, encoders and the forest each read the input; keep it for the fit only.
-    rows = with_category_text(spread).withColumn(LABEL, F.col(LABEL).cast("double")).persist()
+    rows = spread_rows(train).persist()
     try:
         return forest_pipeline(settings).fit(rows)
     finally:
@@ -232,21 +237,24 @@ def cross_validate(train: DataFrame, settings: ForestSettings = ForestSettings()
         assigned = assigned.checkpoint(eager=True)
     else:
         assigned = assigned.persist()
+    # Every fit reads most of the rows, so they are dealt out once for all fits.
+    rows = spread_rows(assigned, "fold").persist()
     try:
-        results = _fold_metrics(assigned, settings, folds, parallel_fits)
+        results = _fold_metrics(rows, settings, folds, parallel_fits)
     finally:
+        rows.unpersist()
         assigned.unpersist()
     return spark.createDataFrame(results, "fold int, test_rows bigint, test_positives bigint, "
                                           "accuracy double, f1 double")
 
 
-def _fold_metrics(assigned: DataFrame, settings: ForestSettings, folds: int, parallel_fits: int
+def _fold_metrics(rows: DataFrame, settings: ForestSettings, folds: int, parallel_fits: int
                   ) -> list[tuple]:
     from concurrent.futures import ThreadPoolExecutor
 
     def one(k: int) -> tuple:
-        model = fit_forest(assigned.where(F.col("fold") != k), settings)
-        pred = score(model, assigned.where(F.col("fold") == k))
+        model = forest_pipeline(settings).fit(rows.where(F.col("fold") != k))
+        pred = score(model, rows.where(F.col("fold") == k))
         m = pred.agg(
             F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col(LABEL) == 1).alias("test_positives"),
             F.count_if(F.col(LABEL) == F.col("prediction")).alias("correct"),

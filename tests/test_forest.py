@@ -67,3 +67,19 @@ def test_rows_are_counted_node_by_node():
     drawn = np.array([1, 2, 1, 0, 3, 1], np.uint8)
     found = rows_by_node((2 * bins + label).astype(np.uint8), drawn, np.array([0, 0, 1]), np.array([1, -1, 1]), 2)
     assert [rows.tolist() for rows in found] == [[0, 1], [], [2, 4], [5]]
+
+
+def test_cross_validation_deals_out_the_rows_once(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, 1, int(rng.random() < 0.4), *[rng.random() for _ in ml.NUMERIC[1:]]) for i in range(300)]
+    table = spark.createDataFrame(rows, "proposal_number bigint, life_seq bigint, label1 int, " + ", ".join(f"{c} double" for c in ml.NUMERIC[1:]))
+    table = table.withColumns({c: F.lit("x") for c in ml.CATEGORICAL}).withColumn("proposal_date", F.lit("2017-01-01").cast("timestamp_ntz"))
+    settings = ml.ForestSettings(num_trees=5, max_depth=3)
+    dealt, spread = [], ml.spread_rows
+    monkeypatch.setattr(ml, "spread_rows", lambda *args: dealt.append(args) or spread(*args))
+    found = {r["fold"]: r["accuracy"] for r in ml.cross_validate(table, settings, folds=2).collect()}
+    assert len(dealt) == 1
+    assigned = ml.stratified_folds(table, 2)
+    for k in (1, 2):
+        scored = ml.score(ml.fit_forest(assigned.where(F.col("fold") != k), settings), assigned.where(F.col("fold") == k))
+        assert found[k] == scored.where("label1 = prediction").count() / scored.count()
