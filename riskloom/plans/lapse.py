@@ -41,13 +41,16 @@ def coverage_snapshot_as_of(coverages: DataFrame, month: int) -> DataFrame:
     return latest_coverage_state(upto).withColumn("snapshot_ym", F.lit(month).cast("int"))
 
 
-def client_coverage_baskets(coverages: DataFrame) -> DataFrame:
+def client_coverage_baskets(coverages: DataFrame, clients: DataFrame | None = None) -> DataFrame:
     """Basket of cover codes each insured client holds in the newest coverage snapshot.
 
     The snapshot as of the newest month of change times contains every change, so it
-    is the latest state of each coverage over the whole table.
+    is the latest state of each coverage over the whole table. With ``clients`` (a column
+    ``lifcnum``) only their baskets are put together.
     """
     snapshot = latest_coverage_state(coverages)
+    if clients is not None:
+        snapshot = snapshot.join(clients, "lifcnum", "left_semi")
     return sorted_code_list(snapshot.where(F.col("lifcnum").isNotNull()), ["lifcnum"], "crtable") \
         .select("lifcnum", "basket", F.col("n_codes").cast("bigint"))
 

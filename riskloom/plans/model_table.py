@@ -59,14 +59,14 @@ def raw_features(inp: UnderwritingInputs, months: Sequence[int] | None = None) -
 
     With ``months`` (yyyyMM) only lives proposed then get features; the histories behind them stay whole.
     """
-    base = uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants)
-    base = reuse(base if months is None else base.where(F.col("ym").isin(list(months))))
+    base = reuse(uw.proposal_life_base(inp.proposals, inp.lives, inp.applicants, months))
     labels = reuse(uw.claim_labels(inp.claims, inp.policies))
-    covers = reuse(uw.component_rows(base, inp.components, inp.product_codes))
     client = (uw.client_claim_labels(labels).select(F.col("la_num").alias("client_code"), "label1"))
     curve = uw.factor_curve_extension(inp.term_factors)
     flat = uw.factor_alias_expansion(inp.product_codes)
-    baskets = lapse.client_coverage_baskets(inp.coverages)
+    covers = reuse(uw.life_covers(uw.component_rows(base, inp.components, inp.product_codes), curve, flat))
+    # Only claims look up what their clients hold.
+    baskets = lapse.client_coverage_baskets(inp.coverages, labels.select(F.col("la_num").alias("lifcnum")).distinct())
 
     # Every feature is a narrow frame keyed on the life, so the wide row is shuffled
     # once on that key and keeps its partitioning through the whole chain of joins.
@@ -75,10 +75,10 @@ def raw_features(inp: UnderwritingInputs, months: Sequence[int] | None = None) -
         base.select(*KEY, "client_code").join(client, "client_code", "inner").select(*KEY, "label1"),
         uw.total_sum_assured(base, inp.components),
         uw.answer_features(inp.answers).withColumnRenamed("client_id", "life_seq"),
-        uw.cover_types(covers).select(*KEY, "ds_ps_ismedci"),
+        covers.select(*KEY, "ds_ps_ismedci", "manually_uab"),
         uw.agent_features(base, inp.policies, uw.agent_month_claims(base, labels)),
-        uw.cover_exposure(covers, curve, flat),
-        uw.product_basket_risk(base, covers, labels, baskets).select(*KEY, "productline_risk_score"),
+        uw.basket_risk(base.select(*KEY, "ym").join(covers.select(*KEY, "basket"), KEY, "left"), labels, baskets)
+        .select(*KEY, "productline_risk_score"),
         uw.occupation_risk(base, labels, inp.client_jobs).select(*KEY, "job_historical_riskscore"),
     ]
     j = uw.with_body_build(base)

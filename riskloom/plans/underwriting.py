@@ -8,6 +8,8 @@ all on one key and Spark keeps that partitioning from join to join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,15 +108,18 @@ BASE_COLUMNS = [
     "ym", "is_po"]
 
 
-def proposal_life_base(proposals: DataFrame, lives: DataFrame, applicants: DataFrame) -> DataFrame:
+def proposal_life_base(proposals: DataFrame, lives: DataFrame, applicants: DataFrame,
+                       months: Sequence[int] | None = None) -> DataFrame:
     """One row per insured life on each current proposal version: the grain of every feature.
 
     Lives without a life sequence are dropped; a sequence listed twice on a version
     keeps the higher la_info_id. Customer attributes and the owner flag come from the
-    customer record (nulls when it is missing).
+    customer record (nulls when it is missing). With ``months`` (yyyyMM) only lives proposed then.
     """
     versions = latest_proposal_versions(proposals).drop("office_code", "updated_date",
                                                         "proposal_num_padded", "po_id")
+    if months is not None:
+        versions = versions.where(month_key("proposal_date").isin(list(months)))
     l = lives.where(F.col("life_seq").isNotNull())
     j = versions.join(l, "proposal_id", "inner")
     # Partitioned by proposal_id from the join, so this window adds no shuffle.
@@ -239,12 +244,12 @@ def factor_alias_expansion(product_codes: DataFrame) -> DataFrame:
                     F.when(F.col("_observed").isNotNull(), "observed").otherwise("alias").alias("source")))
 
 
-def cover_exposure(covers: DataFrame, term_curve: DataFrame, flat_factors: DataFrame) -> DataFrame:
-    """``manually_uab`` per life with covers: their factor-weighted sum assured.
+def with_exposure(covers: DataFrame, term_curve: DataFrame, flat_factors: DataFrame) -> DataFrame:
+    """Add ``exposure``, the factor-weighted sum assured of each cover; null when its factor is missing.
 
     Special plans (OPW/UCW/DSR plus a digit) use the premium-term factor times the
     payment frequency times the sum assured; other codes use the flat factor times the
-    sum assured. Missing factors add 0.
+    sum assured.
     """
     special = F.col("component_code").rlike(SPECIAL_PLAN_PATTERN)
     curve = term_curve.select(F.col("benefit_term").alias("premium_term"), "factor_pow7", "factor_others")
@@ -253,7 +258,27 @@ def cover_exposure(covers: DataFrame, term_curve: DataFrame, flat_factors: DataF
     term_factor = F.when(F.col("component_code") == "OPW7", F.col("factor_pow7")).otherwise(F.col("factor_others"))
     exposure = F.when(special, term_factor * F.col("frequence") * F.col("sum_assured")) \
                 .otherwise(F.col("flat_factor") * F.col("sum_assured"))
-    return j.groupBy(*KEY).agg(F.coalesce(F.sum(exposure), F.lit(0.0)).alias("manually_uab"))
+    return j.select(*covers.columns, exposure.alias("exposure"))
+
+
+def cover_exposure(covers: DataFrame, term_curve: DataFrame, flat_factors: DataFrame) -> DataFrame:
+    """``manually_uab`` per life with covers: their exposure in all. Missing factors add 0."""
+    return (with_exposure(covers, term_curve, flat_factors).groupBy(*KEY)
+            .agg(F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("manually_uab")))
+
+
+def life_covers(covers: DataFrame, term_curve: DataFrame, flat_factors: DataFrame) -> DataFrame:
+    """``ds_ps_ismedci``, ``manually_uab`` and ``basket`` of each life with covers, as the functions for each give them.
+
+    The covers are brought together by life once for all three.
+    """
+    typed = F.col("component_type").isNotNull()
+    by_code = (with_exposure(covers, term_curve, flat_factors).repartition(*KEY)
+               .groupBy(*KEY, "component_code", "component_type").agg(F.count(F.lit(1)).alias("_n"), F.sum("exposure").alias("_exposure")))
+    return by_code.groupBy(*KEY).agg(
+        F.max(F.when(typed, flag(_contains_any(F.col("component_type"), MEDCI_TYPE_MARKERS)))).alias("ds_ps_ismedci"),
+        F.coalesce(F.sum("_exposure"), F.lit(0.0)).alias("manually_uab"),
+        joined_codes(F.collect_list(F.struct(F.col("component_code").alias("c"), F.col("_n").alias("n")))).alias("basket"))
 
 
 def weighted_exposure(base: DataFrame, covers: DataFrame, term_curve: DataFrame,
@@ -345,14 +370,21 @@ def answer_features_from_state(state: DataFrame) -> DataFrame:
         .alias("impairments_count"))
 
 
-FEATURE_LOCATOR_PATTERN = ("ConsumptionDaysPerWeek|ConsumptionAmount|TobaccoUse|CigarettesPerDay"
-                           "|mpairmentsGroup2|.type")
+FEATURE_LOCATORS = ("ConsumptionDaysPerWeek", "ConsumptionAmount", "TobaccoUse", "CigarettesPerDay", "mpairmentsGroup2")
+
+
+def is_feature_locator(locator: Column) -> Column:
+    """Whether a feature reads the answers at ``locator``. Few do, and plain text search rules out the others fastest."""
+    return _contains_any(locator, FEATURE_LOCATORS) | (locator.contains("type") & locator.rlike(".type"))
 
 
 def answer_features(answers: DataFrame) -> DataFrame:
-    """Questionnaire features for every answered (proposal_number, client_id)."""
-    relevant = answers.where(F.col("question_locator").rlike(FEATURE_LOCATOR_PATTERN))
-    return answer_features_from_state(answer_locator_state(relevant))
+    """Questionnaire features for every answered (proposal_number, client_id).
+
+    A life's answers are brought together once, so that both groupings and a join on the life need one shuffle and one sort.
+    """
+    relevant = answers.where(is_feature_locator(F.col("question_locator")))
+    return answer_features_from_state(answer_locator_state(relevant.repartition("proposal_number", "client_id")))
 
 
 def life_answer_features(base: DataFrame, answers: DataFrame) -> DataFrame:
@@ -537,6 +569,11 @@ def occupation_claim_history(labels: DataFrame, client_jobs: DataFrame) -> DataF
     return claim_history(claim_occupations(labels, client_occupations(client_jobs)), "occupation")
 
 
+def joined_codes(counted: Column) -> Column:
+    """The codes of an array of (``c`` code, ``n`` times), sorted by byte order, each as often as counted, joined with ','."""
+    return F.array_join(F.flatten(F.transform(F.array_sort(counted), lambda x: F.array_repeat(x["c"], x["n"].cast("int")))), ",")
+
+
 def sorted_code_list(rows: DataFrame, keys: list[str], code: str) -> DataFrame:
     """Per key: non-null codes sorted by byte order, repeats kept, joined with ','.
 
@@ -546,10 +583,9 @@ def sorted_code_list(rows: DataFrame, keys: list[str], code: str) -> DataFrame:
     counted = (rows.where(F.col(code).isNotNull()).groupBy(*keys, code)
                .agg(F.count(F.lit(1)).alias("_n")))
     per_key = counted.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(code).alias("c"), F.col("_n").alias("n")))).alias("_codes"),
+        F.collect_list(F.struct(F.col(code).alias("c"), F.col("_n").alias("n"))).alias("_codes"),
         F.sum("_n").alias("n_codes"))
-    expanded = F.flatten(F.transform("_codes", lambda x: F.array_repeat(x["c"], x["n"].cast("int"))))
-    return per_key.select(*keys, F.array_join(expanded, ",").alias("basket"), "n_codes")
+    return per_key.select(*keys, joined_codes(F.col("_codes")).alias("basket"), "n_codes")
 
 
 def life_baskets(base: DataFrame, covers: DataFrame) -> DataFrame:
@@ -563,8 +599,11 @@ def claim_baskets(labels: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def product_basket_risk(base: DataFrame, covers: DataFrame, labels: DataFrame, baskets: DataFrame) -> DataFrame:
+    return basket_risk(life_baskets(base, covers).join(base.select(*KEY, "ym"), KEY, "inner"), labels, baskets)
+
+
+def basket_risk(lives: DataFrame, labels: DataFrame, baskets: DataFrame) -> DataFrame:
     """Sum of label1 of earlier claims whose client basket equals the life's proposed basket."""
-    lives = life_baskets(base, covers).join(base.select(*KEY, "ym"), KEY, "inner")
     claims = claim_baskets(labels, baskets).where(F.col("basket").isNotNull())
     prior = prior_label_score(lives.select("basket", "ym"), claims, "basket")
     return (lives.join(prior, ["basket", "ym"], "left")

@@ -51,8 +51,7 @@ def _answer_rows(stream: DataFrame) -> DataFrame:
     # Locators no feature reads share one null slot, so a key with only such answers
     # still has state and still appears in the result.
     loc = F.col("question_locator")
-    return stream.withColumn("question_locator",
-                             F.when(loc.rlike(uw.FEATURE_LOCATOR_PATTERN), loc))
+    return stream.withColumn("question_locator", F.when(uw.is_feature_locator(loc), loc))
 
 
 def _answer_aggs():

@@ -333,3 +333,22 @@ def test_latest_answers_spread_a_file_before_they_sort_it(spark, small_tables):
     plan = uw.latest_answers(Tables(spark, small_tables).answers)._jdf.queryExecution().executedPlan().toString()
     # The plan's text begins with the result and ends with the scan.
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate(")
+
+
+def test_answer_features_shuffle_the_answers_once(spark, small_tables):
+    plan = uw.answer_features(Tables(spark, small_tables).answers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_life_covers_agree_with_each_feature_by_itself(spark):
+    life = "proposal_number bigint, life_seq bigint"
+    rows = [(1, 1, "HCR", 10.0, 5, "Health", 1), (1, 1, "HCR", 20.0, 5, "Health", 1), (1, 1, "ADD", None, 5, "Accident", 1),
+            (2, 1, "OPW7", 30.0, 7, "Investment", 2), (3, 1, "XYZ", 40.0, None, None, 4)]
+    covers = spark.createDataFrame(rows, f"{life}, component_code string, sum_assured double, premium_term int, component_type string, frequence int")
+    factors = (spark.createDataFrame([(7, 0.5, 0.25)], "benefit_term int, factor_pow7 double, factor_others double"),
+               spark.createDataFrame([("HCR", 0.1), ("ADD", 0.2)], "code string, flat_factor double"))
+    found = sorted(uw.life_covers(covers, *factors).select(*uw.KEY, "ds_ps_ismedci", "manually_uab", "basket").collect())
+    assert [tuple(r) for r in found] == [(1, 1, 1, 3.0, "ADD,HCR,HCR"), (2, 1, 0, 30.0, "OPW7"), (3, 1, None, 0.0, "XYZ")]
+    apart = (uw.cover_exposure(covers, *factors).join(uw.product_mix_flag(covers.select(*uw.KEY).distinct(), covers), uw.KEY)
+             .join(uw.life_baskets(covers.select(*uw.KEY).distinct(), covers), uw.KEY))
+    assert found == sorted(apart.select(*uw.KEY, "ds_ps_ismedci", "manually_uab", "basket").collect())
