@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import elapsed_average_months, month_key
 from riskloom.operators.quantiles import group_positions, quantile_aggs, summary_with_quantiles
 from riskloom.plans import underwriting as uw
+from riskloom.sources.partitions import next_month
 from riskloom.sources.schemas import FILLED
 
 KEY = uw.KEY
@@ -23,6 +24,17 @@ def in_window(ts: str, window: tuple[str, str]):
     return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
+def window_months(*windows: tuple[str, str]) -> list[int]:
+    """The months (yyyyMM) that any of the windows touches."""
+    months = set()
+    for first, end in windows:
+        month = int(first[:4]) * 100 + int(first[5:7])
+        while f"{month // 100:04}-{month % 100:02}-01" < end:
+            months.add(month)
+            month = next_month(month)
+    return sorted(months)
+
+
 def office_month_volume(versions: DataFrame) -> DataFrame:
     """New-business volume per cleaned office code and proposal month."""
     return (versions.groupBy(F.upper(F.trim("office_code")).alias("office"),

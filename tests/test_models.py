@@ -171,6 +171,24 @@ def test_first_scoring_builds_the_model_table_once(spark, small_tables, scratch,
     assert jobs.score_current_applicants(spark, small_tables).count() and len(built) == 1
 
 
+def test_forest_queries_build_only_the_months_they_read(spark, small_tables, scratch, monkeypatch):
+    built, build = [], jobs.underwriting_model_table
+
+    def table(*args):
+        built.append(args[2])
+        return build(*args)
+    monkeypatch.setattr(jobs, "underwriting_model_table", table)
+    monkeypatch.setattr(jobs, "_forest_settings", lambda: SMALL)
+    monkeypatch.setattr(jobs, "_store", lambda *_: scratch)
+    train, test = [*range(201701, 201713), *range(201801, 201813)], [*range(201901, 201906)]
+    assert jobs.forest_feature_importance(spark, small_tables).count() == 20 and built == [train]
+    scored = jobs.forest_batch_scoring(spark, small_tables)
+    assert built == [train, test]
+    assert sorted(scored.select(*ml.KEY).collect()) == sorted(ml.test_rows(build(spark, small_tables)).select(*ml.KEY).collect())
+    check = jobs.model_reload_check(spark, small_tables).first()
+    assert built == [train, test, train + test] and tuple(check) == (scored.count(), 0)
+
+
 def test_saved_forest_scores_a_new_applicant_without_fitting_again(spark, small_tables, scratch, monkeypatch):
     import shutil
     folder = os.path.join(scratch, "tables")
